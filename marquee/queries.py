@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import star, views
+from .plans import reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
 from .sources.tables import read_feed
@@ -117,3 +117,187 @@ def agg_decade_stats(spark: SparkSession, root: str) -> DataFrame:
 def load_summary_wide(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the seven core tables, side by side in one row."""
     return star.summary_counts(_current(spark, root))
+
+
+# ---- reports -----------------------------------------------------------------------------------
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Films over ten rating bins of width one, empty bins included."""
+    return reports.rating_histogram(_star(spark, root))
+
+
+def votes_vs_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Film counts on a grid of rating bin and vote magnitude."""
+    return reports.votes_vs_rating(_star(spark, root))
+
+
+def search_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose title contains 'an', with a cast member containing 'ra' and a genre containing 'dr'."""
+    return reports.search_movies(_star(spark, root), title="an", actor="ra", genre="dr")
+
+
+def movie_details(spark: SparkSession, root: str) -> DataFrame:
+    """One detail card per film."""
+    return reports.movie_details(_star(spark, root))
+
+
+def related_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Ten related films for each of the five most-voted films."""
+    films = _star(spark, root)
+    return reports.related_movies(films, reports.top_voted_seeds(films, 5), 10)
+
+
+def actor_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Each actor's films in release order."""
+    return reports.actor_filmography(_star(spark, root))
+
+
+def actor_collaborations(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted collaboration edges between actors."""
+    return reports.actor_collaborations(_star(spark, root))
+
+
+def actor_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Standard measures per actor."""
+    return reports.actor_stats(_star(spark, root))
+
+
+def filter_by_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Films with any, or all, of the two actors with the most films."""
+    films = _star(spark, root)
+    return reports.filter_by_actors(films, reports.top_actors(films, 2))
+
+
+def certificate_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Films, share and mean gross per certificate."""
+    return reports.certificate_stats(_star(spark, root))
+
+
+def movie_vs_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Each film's rating against the mean rating of each of its genres."""
+    return reports.movie_vs_genre(_star(spark, root))
+
+
+def percentile_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile rank of every film by rating."""
+    return reports.percentile_rankings(_star(spark, root))
+
+
+def director_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Top directors by revenue, number of films and mean rating."""
+    return reports.director_leaderboard(_star(spark, root))
+
+
+def top_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-grossing and the ten most-voted films."""
+    return reports.top_movies(_star(spark, root))
+
+
+def top_per_decade(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-grossing films of each decade."""
+    return reports.top_per_decade(_star(spark, root))
+
+
+def genre_decade_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Films per genre and decade."""
+    return reports.genre_decade_heatmap(_star(spark, root))
+
+
+def genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Standard measures per genre and release year."""
+    return reports.genre_trends(_star(spark, root))
+
+
+def yearly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Gross per year and its change from the previous year present."""
+    return reports.yearly_revenue(_star(spark, root))
+
+
+def director_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly output and running film count per director."""
+    return reports.director_timeline(_star(spark, root))
+
+
+def compare_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The 1990s, 2000s and 2010s side by side on each standard measure."""
+    return reports.compare_decades(_star(spark, root), (1990, 2000, 2010))
+
+
+def decade_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Gross per decade with running totals before and after."""
+    return reports.decade_waterfall(_star(spark, root))
+
+
+def certificate_box_plot(spark: SparkSession, root: str) -> DataFrame:
+    """Rating spread per certificate."""
+    return reports.certificate_box_plot(_star(spark, root))
+
+
+def approx_certificate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate vote quartiles per certificate."""
+    return reports.approx_certificate_quantiles(_star(spark, root))
+
+
+def approx_distinct_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct films and actors per genre."""
+    return reports.approx_distinct_by_genre(_star(spark, root))
+
+
+def preview_top_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of the director view."""
+    return reports.preview_top_rows(_star(spark, root), 5)
+
+
+def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline film count, mean rating and totals."""
+    return reports.kpi_summary(_star(spark, root))
+
+
+def director_genre_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Standard measures per director and genre."""
+    return reports.director_genre_stats(_star(spark, root))
+
+
+def genre_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often two genres are listed on one film."""
+    return reports.genre_pairs(_star(spark, root))
+
+
+def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often each actor works with each director."""
+    return reports.actor_director_pairs(_star(spark, root))
+
+
+def revenue_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Years whose gross exceeds twice the mean of the three previous years."""
+    return reports.revenue_spikes(_star(spark, root))
+
+
+def revenue_per_vote(spark: SparkSession, root: str) -> DataFrame:
+    """Gross per vote for each current film."""
+    return reports.revenue_per_vote(_current(spark, root))
+
+
+def runtime_category(spark: SparkSession, root: str) -> DataFrame:
+    """Short, medium or long label per current film."""
+    return reports.runtime_category(_current(spark, root))
+
+
+# Salt for masking people's names in shared extracts.
+MASK_SALT = "k7-film-salt"
+
+
+def mask_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Director and cast replaced by salted SHA-256 digests."""
+    return reports.mask_columns(_current(spark, root), MASK_SALT)
+
+
+def rating_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Films rated more than three standard deviations from the mean."""
+    return reports.rating_outliers(_current(spark, root))
+
+
+def runtime_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose runtime is beyond 1.5 interquartile ranges outside the quartiles."""
+    return reports.runtime_outliers(_current(spark, root))
