@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import reports, star, views
+from .plans import quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
-from .sources.tables import read_feed
+from .sources.tables import (
+    read_catalog,
+    read_certificates,
+    read_feed,
+    read_landing_files,
+    read_versions,
+)
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -301,3 +307,64 @@ def rating_outliers(spark: SparkSession, root: str) -> DataFrame:
 def runtime_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Films whose runtime is beyond 1.5 interquartile ranges outside the quartiles."""
     return reports.runtime_outliers(_current(spark, root))
+
+
+# ---- quality checks ------------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Missing natural keys among current films."""
+    return quality.check_not_null(_current(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Films delivered more than once on one day: exact repeats against conflicting versions."""
+    return quality.check_unique(read_feed(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """History versions without a stored film and feed lines from unlisted files."""
+    return quality.check_foreign_keys(
+        read_versions(spark, root), read_catalog(spark, root), read_feed(spark, root), read_landing_files(spark, root)
+    )
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Current films whose text exceeds the warehouse column limits."""
+    return quality.check_type_bounds(_current(spark, root))
+
+
+def validate_source(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and row count of every expected landing file."""
+    return quality.validate_source(read_landing_files(spark, root), read_feed(spark, root))
+
+
+def validate_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of the feed's columns and types against the declared schema."""
+    return quality.validate_schema(spark, read_feed(spark, root))
+
+
+def validate_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the required film fields."""
+    return quality.validate_completeness(_current(spark, root))
+
+
+def validate_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Current films breaking each documented value rule."""
+    return quality.validate_rules(_current(spark, root))
+
+
+def validate_dimension_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Unused certificate codes and film codes missing from the code list."""
+    return quality.validate_dimension_usage(read_certificates(spark, root), _current(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The rule suite on the raw feed and on the current films."""
+    feed = read_feed(spark, root)
+    return quality.quality_report(feed, current_films(feed))
+
+
+def quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files ranked by lines breaking a quality rule."""
+    return quality.quality_by_file(read_feed(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -41,7 +42,9 @@ def _norm(value):
         except (ValueError, AttributeError):
             pass
     if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime().replace(tzinfo=None)
+        value = value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.datetime) and value.time() == datetime.time(0):
+        return value.date()
     return value
 
 
