@@ -229,10 +229,11 @@ def quality_report(feed: DataFrame, current: DataFrame) -> DataFrame:
     return _stage_report("feed", feed).unionByName(_stage_report("current", current))
 
 
-def violations(current: DataFrame) -> DataFrame:
+def violations(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Rows to keep in the warehouse's quality table: missing keys, over-long text, repeats.
 
-    (check, movie_id, column_name, detail) rows for every current film that breaks a load check.
+    (check, movie_id, column_name, detail) rows: current films with a missing natural key or
+    over-long text, and films delivered on several lines of one day (detail: the line count).
     """
     missing = F.array(
         *[
@@ -245,11 +246,11 @@ def violations(current: DataFrame) -> DataFrame:
     bounds = check_type_bounds(current).select(
         F.lit("type_bounds").alias("check"), "movie_id", "column_name", F.col("value_length").alias("detail")
     )
-    repeats = (
-        current.groupBy("movie_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("detail"))
-        .filter(F.col("detail") > 1)
-        .select(F.lit("unique").alias("check"), "movie_id", F.lit("movie_id").alias("column_name"), "detail")
+    repeats = check_unique(feed).select(
+        F.lit("unique").alias("check"),
+        "movie_id",
+        F.lit("movie_id").alias("column_name"),
+        F.col("row_count").cast("int").alias("detail"),
     )
     return nulls.unionByName(bounds).unionByName(repeats)
 

@@ -7,10 +7,12 @@ Every function takes ``(spark, root)``, where ``root`` is the folder (or URI) ho
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import quality, reports, star, views
+from .plans import incremental, jobs, quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
+from .session import scratch_path
 from .sources.tables import (
     read_catalog,
     read_certificates,
@@ -368,3 +370,94 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Landing files ranked by lines breaking a quality rule."""
     return quality.quality_by_file(read_feed(spark, root))
+
+
+# ---- warehouse jobs ------------------------------------------------------------------------------
+# Jobs write to a fresh warehouse folder under the session's shared checkpoint folder.
+
+
+def _warehouse(spark: SparkSession) -> jobs.Warehouse:
+    return jobs.Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse from the feed; row counts of every table."""
+    return jobs.full_refresh(_warehouse(spark), read_feed(spark, root))
+
+
+def load_staging_and_dims(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the feed and load the four dimensions; row counts of the eight tables."""
+    return jobs.load_staging_and_dims(_warehouse(spark), read_feed(spark, root))
+
+
+def load_fact_and_bridges(spark: SparkSession, root: str) -> DataFrame:
+    """Load staging and dimensions, then reload the fact and both bridges; their row counts."""
+    wh = _warehouse(spark)
+    jobs.load_staging_and_dims(wh, read_feed(spark, root))
+    return jobs.load_fact_and_bridges(wh)
+
+
+def data_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    """Load the core tables, then count them and fail unless each has rows."""
+    wh = _warehouse(spark)
+    jobs.load_staging_and_dims(wh, read_feed(spark, root))
+    jobs.load_fact_and_bridges(wh)
+    return jobs.data_quality_check(wh)
+
+
+def export_views(spark: SparkSession, root: str) -> DataFrame:
+    """Compute, store and export the four views as headed CSV files; exported row counts."""
+    films = _star(spark, root).withColumnRenamed("director", "director_name")
+    genres = views.film_genres(films)
+    wh = _warehouse(spark)
+    return jobs.export_views(wh, films, genres, scratch_path(spark, "exports"))
+
+
+# ---- incremental loads ------------------------------------------------------------------------
+
+# Run time of the incremental loads, fixed so their results repeat.
+RUN_TS = "2026-12-01 00:00:00"
+# Delivery day read by the dated landing scan.
+SCAN_DAY = "2026-10-15"
+
+
+def dated_landing_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line delivered for one day; an empty result for a day without files."""
+    from .sources.landing import day_rows
+
+    return day_rows(read_feed(spark, root), SCAN_DAY)
+
+
+def detect_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Insert, update, delete or unchanged for every film of the catalog or the feed."""
+    return incremental.detect_changes(read_catalog(spark, root), _current(spark, root))
+
+
+def incremental_append(spark: SparkSession, root: str) -> DataFrame:
+    """Films not yet in the catalog, appended with keys after the largest stored key."""
+    return jobs.append_new_films(read_catalog(spark, root), _current(spark, root), scratch_path(spark, "append"))
+
+
+def upsert_scd1(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog merged with the current feed, keys kept stable."""
+    return jobs.upsert_scd1(read_catalog(spark, root), _current(spark, root), scratch_path(spark, "scd1"), RUN_TS)
+
+
+def dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The film history after closing changed versions and opening new ones."""
+    return jobs.dimension_scd2(
+        read_versions(spark, root), _current(spark, root), scratch_path(spark, "scd2"), RUN_TS
+    ).select("movie_id", "title", "year", "certificate", "runtime_minutes", "rating", "metascore",
+             "valid_from", "valid_to", "is_current")
+
+
+def changes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Films inserted, updated and unchanged per delivery day, applied in date order."""
+    return incremental.changes_by_day(read_catalog(spark, root), read_feed(spark, root))
+
+
+def daily_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog after applying every delivery day in date order, with recorded progress."""
+    return jobs.daily_incremental_load(
+        spark, read_feed(spark, root), read_catalog(spark, root), scratch_path(spark, "daily")
+    )
