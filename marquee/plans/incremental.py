@@ -18,9 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.latest import latest_per_key
+from ..functions.text import split_list
+from ..operators.latest import earliest_per_key, latest_per_key
 from ..operators.numbering import dense_keys
 from ..schemas import HISTORY_TRACKED_COLUMNS, MOVIE_COLUMNS, TRACKED_COLUMNS
+from ..session import reliable_checkpoint
+from . import star as star_plan
 from .star import run_timestamp
 
 
@@ -192,3 +195,52 @@ def apply_days(stored: DataFrame, day_rows: DataFrame, run_ts: str | None = None
         "movie_key", *MOVIE_COLUMNS, ts.alias("created_at"), ts.alias("updated_at")
     )
     return kept.unionByName(inserted)
+
+
+# ---- refreshing the whole star from one delivery day ----------------------------------------
+
+_NAME_DIMENSIONS = {
+    "dim_directors": ("director", "director_key", "director_name"),
+    "dim_genres": ("genre", "genre_key", "genre_name"),
+    "dim_actors": ("stars", "actor_key", "actor_name"),
+}
+
+
+def append_names(dim: DataFrame, batch: DataFrame, table: str, run_ts: str | None = None) -> DataFrame:
+    """A name dimension with the batch's unseen names appended, keyed after the largest key
+    in order of first appearance (films by movie_id, lists left to right)."""
+    column, key, name = _NAME_DIMENSIONS[table]
+    if column == "director":
+        seen = batch.filter(F.col("director").isNotNull()).select(
+            "movie_id", F.lit(0).alias("pos"), F.col("director").alias(name)
+        )
+    else:
+        seen = batch.select("movie_id", F.posexplode(split_list(column)).alias("pos", name))
+    firsts = earliest_per_key(seen, [name], ["movie_id", "pos"]).join(dim.select(name), name, "left_anti")
+    added = dense_keys(firsts, ["movie_id", "pos"], key, start=_next_key(dim, key)).select(
+        key, name, run_timestamp(run_ts).alias("created_at")
+    )
+    return dim.select(key, name, "created_at").unionByName(added)
+
+
+def refresh_star_from_day(
+    core: dict[str, DataFrame], day_rows: DataFrame, run_ts: str | None = None
+) -> dict[str, DataFrame]:
+    """The seven core tables after one delivery day, every existing surrogate key kept.
+
+    Films of the day are upserted into the film dimension; unseen directors, genres and
+    actors are appended to their dimensions; the fact and bridge rows of the day's films are
+    replaced and all other rows kept. Only the day's films are re-resolved, so the work grows
+    with the delivery, not with the warehouse.
+    """
+    batch = reliable_checkpoint(latest_per_key(day_rows, ["movie_id"], ["received_at", "source_file", "line_no"]))
+    movies = reliable_checkpoint(upsert_scd1(core["dim_movies"], batch, run_ts))
+    dims = {t: reliable_checkpoint(append_names(core[t], batch, t, run_ts)) for t in _NAME_DIMENSIONS}
+    keyed = batch.join(movies.select("movie_key", "movie_id"), "movie_id")
+    links = star_plan.build_links(keyed, {t: d.drop("created_at") for t, d in dims.items()}, run_ts)
+    touched = keyed.select("movie_key")
+    out = {"dim_movies": movies, **dims}
+    for table in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
+        kept = core[table].join(touched, "movie_key", "left_anti")
+        out[table] = kept.unionByName(links[table].select(*core[table].columns))
+    return out

@@ -30,6 +30,7 @@ from ..functions.measures import (
     total_gross,
 )
 from ..functions.text import contains_ignore_case, distinct_tokens, salted_sha256, split_list
+from ..operators.graph import connected_components, hops_from
 from ..operators.numbering import number_within_groups
 from .views import director_stats, film_actors, film_genres
 
@@ -552,3 +553,24 @@ def runtime_outliers(current: DataFrame, k: float = 1.5) -> DataFrame:
     return fenced.filter(
         (F.col("runtime_minutes") < F.col("lower_fence")) | (F.col("runtime_minutes") > F.col("upper_fence"))
     )
+
+
+# ---- collaboration network ------------------------------------------------------------------
+
+
+def cast_membership(star: DataFrame) -> DataFrame:
+    """(movie_id, actor_name) edges: each distinct cast token once per film."""
+    return star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor_name"))
+
+
+def actor_components(star: DataFrame) -> DataFrame:
+    """Connected groups of actors linked by shared films, named by their smallest actor."""
+    return connected_components(cast_membership(star), "movie_id", "actor_name")
+
+
+def actor_separation(star: DataFrame) -> DataFrame:
+    """Least number of shared-film links from the actor with the most films to every actor."""
+    seed = top_actors(star, 1).select("actor_name")
+    return hops_from(cast_membership(star), "movie_id", "actor_name", seed).select(
+        "actor_name", F.col("hops").cast("int")
+    )

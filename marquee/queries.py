@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import incremental, jobs, quality, reports, star, views
+from .plans import incremental, jobs, prediction, quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
 from .session import scratch_path
@@ -277,6 +277,16 @@ def actor_director_pairs(spark: SparkSession, root: str) -> DataFrame:
     return reports.actor_director_pairs(_star(spark, root))
 
 
+def actor_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of the actor collaboration network."""
+    return reports.actor_components(_star(spark, root))
+
+
+def actor_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Degrees of separation from the most prolific actor."""
+    return reports.actor_separation(_star(spark, root))
+
+
 def revenue_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Years whose gross exceeds twice the mean of the three previous years."""
     return reports.revenue_spikes(_star(spark, root))
@@ -461,3 +471,38 @@ def daily_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.daily_incremental_load(
         spark, read_feed(spark, root), read_catalog(spark, root), scratch_path(spark, "daily")
     )
+
+
+def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the seven core tables from the last delivery day, keeping existing keys.
+
+    The warehouse before that day holds the stored film catalog merged with the films
+    delivered earlier, and the other core tables built from those films. Returns per table
+    the rows before and after, and how many earlier members changed key (always 0).
+    """
+    feed = read_feed(spark, root)
+    last_day = feed.select(F.max("load_date")).first()[0]
+    before = current_films(feed.filter(F.col("load_date") < last_day))
+    movies = incremental.upsert_scd1(read_catalog(spark, root), before, RUN_TS)
+    keyed, dims = star.build_dimensions(before, RUN_TS)
+    core = {"dim_movies": movies, **{t: dims[t] for t in ["dim_directors", "dim_genres", "dim_actors"]}}
+    keyed = before.join(movies.select("movie_key", "movie_id"), "movie_id")
+    core.update(star.build_links(keyed, {t: core[t].drop("created_at") for t in ["dim_directors", "dim_genres", "dim_actors"]}, RUN_TS))
+    after = incremental.refresh_star_from_day(core, feed.filter(F.col("load_date") == last_day), RUN_TS)
+    keys = {"dim_movies": ("movie_key", "movie_id"), "dim_directors": ("director_key", "director_name"),
+            "dim_genres": ("genre_key", "genre_name"), "dim_actors": ("actor_key", "actor_name")}
+    rows = []
+    for table in ["dim_movies", "dim_directors", "dim_genres", "dim_actors",
+                  "fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
+        moved = 0
+        if table in keys:
+            key, name = keys[table]
+            old = core[table].select(name, F.col(key).alias("_old"))
+            moved = after[table].join(old, name).filter(F.col(key) != F.col("_old")).count()
+        rows.append((table, core[table].count(), after[table].count(), moved))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, keys_changed bigint")
+
+
+def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted rating of every rated film, with its training or held-out split."""
+    return prediction.rating_predictions(_star(spark, root))

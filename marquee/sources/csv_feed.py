@@ -29,6 +29,8 @@ def read_feed_csv(
 ) -> DataFrame:
     """Feed rows from headed CSV files, typed and bound by header name, with their file path.
 
+    Columns outside the feed's thirteen, such as ``key=value`` folder partitions, are kept.
+
     The header names of the files decide which text column feeds which declared column, so a
     file may list the columns in any order (all files of one read share one header layout).
     ``multi_line`` allows quoted line breaks; it makes each file one split, so turn it off for
@@ -54,22 +56,31 @@ def read_feed_csv(
         else F.col(f"`{by_name[c.lower()]}`").alias(c)
         for c in columns
     ]
+    extra = [c for c in raw.columns if c.lower() not in {x.lower() for x in columns}]
     cleaned = raw.select(
         *[null_tokens(F.col(f"`{by_name[c.lower()]}`"), list(missing)).alias(by_name[c.lower()]) for c in columns],
+        *extra,
         F.col("_metadata.file_path").alias("file_path"),
     )
-    return cleaned.select(*typed, "file_path")
+    return cleaned.select(*typed, *extra, "file_path")
+
 
+def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as headed, quoted CSV: inner quotes doubled, null as an empty field.
 
-def write_feed_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Write rows as headed, quoted CSV; null becomes an empty field."""
-    out = df.select(*columns) if columns else df
-    (
-        out.write.mode("overwrite")
+    Spaces at either end of a value are kept (Spark trims them on write by default).
+    ``partition_by`` writes one folder per value, read back as a column by ``read_feed_csv``.
+    """
+    writer = (
+        df.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
