@@ -11,12 +11,13 @@ written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import CORE_TABLES, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
+from ..schemas import CORE_TABLES, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of
 from ..session import reliable_checkpoint
 from ..sources import store
 from . import incremental, quality, star, views
@@ -60,18 +61,28 @@ class Warehouse:
         log.info("wrote %s rows to %s", self.written[table], table)
         return stored
 
+    def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish independent tables as concurrent Spark jobs sharing the cluster."""
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 4))) as pool:
+            futures = {name: pool.submit(self.publish, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def declare(self) -> None:
         """Create the eleven typed warehouse tables, empty, where they do not exist yet."""
-        for tables in WAREHOUSE_SCHEMAS.values():
-            for table, schema in tables.items():
-                if not self.exists(table):
-                    store.publish(
-                        self.spark.createDataFrame([], schema),
-                        self._layer_root(table),
-                        table,
-                        "r0",
-                        self._database(table),
-                    )
+        absent = [
+            (table, schema)
+            for tables in WAREHOUSE_SCHEMAS.values()
+            for table, schema in tables.items()
+            if not self.exists(table)
+        ]
+
+        def create(table, schema):
+            empty = self.spark.createDataFrame([], schema)
+            store.publish(empty, self._layer_root(table), table, "r0", self._database(table))
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(create, t, s) for t, s in absent]:
+                f.result()
 
     def counts(self, tables: list[str]) -> DataFrame:
         """(table_name, row_count) for tables written by this run, in the given order."""
@@ -96,14 +107,10 @@ def load_staging_and_dims(wh: Warehouse, feed: DataFrame, run_ts: str | None = N
     """Stage the current films and load the four keyed dimensions; returns the eight counts."""
     current, checks = _checked_current(feed)
     wh.declare()
-    staged = star.build_staging(current, run_ts)
-    for table in STAGING_TABLES:
-        wh.publish(table, staged[table])
+    wh.publish_all(star.build_staging(current, run_ts))
     stg = wh.read("stg_movies")
-    _, dims = star.build_dimensions(stg, run_ts)
-    for table in ["dim_movies", "dim_directors", "dim_genres", "dim_actors"]:
-        wh.publish(table, dims[table])
-    wh.publish(QUALITY_TABLE, checks.withColumn("checked_at", star.run_timestamp(run_ts)))
+    dims = star.build_dimensions_concurrently(stg, run_ts)
+    wh.publish_all({**dims, QUALITY_TABLE: checks.withColumn("checked_at", star.run_timestamp(run_ts))})
     return wh.counts([*STAGING_TABLES, "dim_movies", "dim_directors", "dim_genres", "dim_actors"])
 
 
@@ -120,9 +127,7 @@ def load_fact_and_bridges(wh: Warehouse, run_ts: str | None = None) -> DataFrame
     """
     keyed = keyed_from_warehouse(wh)
     dims = {t: wh.read(t) for t in ["dim_directors", "dim_genres", "dim_actors"]}
-    links = star.build_links(keyed, dims, run_ts)
-    for table in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
-        wh.publish(table, links[table])
+    wh.publish_all(star.build_links(keyed, dims, run_ts))
     return wh.counts(["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"])
 
 
@@ -144,8 +149,7 @@ def star_frames(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 def build_views(wh: Warehouse) -> DataFrame:
     """Compute the four views from the stored star, store them and register them by name."""
     films, genres = star_frames(wh)
-    for name, view in views.all_views(films, genres, director="director_name").items():
-        wh.publish(name, view)
+    wh.publish_all(views.all_views(films, genres, director="director_name"))
     return wh.counts(VIEW_NAMES)
 
 

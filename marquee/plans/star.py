@@ -12,6 +12,7 @@ make distinct names.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -161,6 +162,24 @@ def build_dimensions(current: DataFrame, run_ts: str | None = None) -> tuple[Dat
     return keyed, dims
 
 
+def build_dimensions_concurrently(current: DataFrame, run_ts: str | None = None) -> dict[str, DataFrame]:
+    """The four dimensions, their key numbering run as concurrent Spark jobs.
+
+    Each numbering materialises a checkpoint, so the four run side by side instead of one
+    after another; the returned frames read those checkpoints.
+    """
+    ts = run_timestamp(run_ts)
+    builders = {
+        "dim_movies": lambda: dim_movies(keyed_films(current), run_ts),
+        "dim_directors": lambda: dim_directors(current).withColumn("created_at", ts),
+        "dim_genres": lambda: dim_tokens(current, "genre").withColumn("created_at", ts),
+        "dim_actors": lambda: dim_tokens(current, "stars").withColumn("created_at", ts),
+    }
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_links(
     keyed: DataFrame, dims: dict[str, DataFrame], run_ts: str | None = None
 ) -> dict[str, DataFrame]:
