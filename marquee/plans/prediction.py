@@ -2,8 +2,8 @@
 
 Features come from the star films: release year, runtime, log votes, metascore (missing as
 0), log gross, certificate (one-hot), genres (multi-hot over the distinct tokens) and the
-director's mean rating over the training films (a smoothed target encoding, so a director
-seen only in the held-out films falls back to the overall mean). Films are split into
+director's mean rating over the other training films (a smoothed, leave-one-out target
+encoding, so a director seen only in the held-out films falls back to the overall mean). Films are split into
 training and held-out sets by a hash of movie_id, so the split is stable across runs and
 cluster sizes. Training is a distributed linear regression with elastic-net regularisation.
 """
@@ -43,11 +43,19 @@ def _with_director_mean(rows: DataFrame, smoothing: float) -> DataFrame:
     overall = train.select(F.avg("label")).scalar()
     per_director = train.groupBy("director").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
     encoded = rows.join(per_director, "director", "left")
-    mean = (F.coalesce("_s", F.lit(0.0)) + F.lit(smoothing) * overall) / (F.coalesce("_n", F.lit(0)) + smoothing)
+    # A training film leaves itself out of its director's mean, so its own label never
+    # leaks into its features.
+    own = F.when(F.col("split") == "train", F.col("label")).otherwise(F.lit(0.0))
+    own_n = F.when(F.col("split") == "train", F.lit(1)).otherwise(F.lit(0))
+    total = F.coalesce("_s", F.lit(0.0)) - own
+    count = F.coalesce("_n", F.lit(0)) - own_n
+    mean = (total + F.lit(smoothing) * overall) / (count + smoothing)
     return encoded.withColumn("director_mean", mean).drop("_s", "_n")
 
 
-def rating_predictions(star: DataFrame, holdout_percent: int = 20, smoothing: float = 5.0) -> DataFrame:
+def rating_predictions(
+    star: DataFrame, holdout_percent: int = 20, smoothing: float = 20.0, reg_param: float = 0.05
+) -> DataFrame:
     """(movie_id, split, rating, prediction) for every star film with a 0-10 rating."""
     rows = _with_director_mean(_base(star, holdout_percent), smoothing)
     pipeline = Pipeline(
@@ -61,7 +69,7 @@ def rating_predictions(star: DataFrame, holdout_percent: int = 20, smoothing: fl
                 outputCol="features",
                 handleInvalid="keep",
             ),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.5),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.5),
         ]
     )
     model = pipeline.fit(rows.filter(F.col("split") == "train"))
