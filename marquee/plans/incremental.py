@@ -75,6 +75,7 @@ def upsert_scd1(
     replaying a batch changes nothing.
     """
     ts = run_timestamp(run_ts)
+    current = reliable_checkpoint(current.select(*MOVIE_COLUMNS))
     batch = with_stored_metascore(current).select(*MOVIE_COLUMNS).alias("n")
     old = stored.select("movie_key", *MOVIE_COLUMNS, "created_at", "updated_at").alias("o")
     joined = batch.join(old, F.col("n.movie_id") == F.col("o.movie_id"), "full_outer")
@@ -102,6 +103,7 @@ def dimension_scd2(
     new versions opened; films new to the history get their first version."""
     at = F.lit(as_of).cast("timestamp_ntz")
     cols = ["movie_id", *tracked]
+    current = reliable_checkpoint(current.select(*cols))
     feed = with_stored_metascore(current).select(*cols).alias("n")
     history = versions.select(*cols, "valid_from", "valid_to", "is_current")
     open_versions = history.filter(F.col("is_current")).alias("o")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import split_list
 from ..schemas import DELIVERY_COLUMNS, FEED_COLUMNS, FEED_TYPES, TEXT_LIMITS, TOKEN_LIMITS
+from ..session import reliable_checkpoint
 
 # The documented value rules: rule name -> (column, test a non-null value must pass).
 VALUE_RULES: dict[str, tuple[str, Callable[[Column], Column]]] = {
@@ -225,7 +226,13 @@ def _stage_report(stage: str, rows: DataFrame) -> DataFrame:
 
 
 def quality_report(feed: DataFrame, current: DataFrame) -> DataFrame:
-    """The whole rule suite on every feed line and on the current films: 13 rules per stage."""
+    """The whole rule suite on every feed line and on the current films: 13 rules per stage.
+
+    Each stage is read twice (rule counts, repeated ids), so the current films, which cost a
+    shuffle to derive, are materialised once with only the columns the rules need.
+    """
+    needed = ["movie_id", *REPORT_NOT_NULL[1:], *[c for c, _ in VALUE_RULES.values()]]
+    current = reliable_checkpoint(current.select(*dict.fromkeys(needed)))
     return _stage_report("feed", feed).unionByName(_stage_report("current", current))
 
 

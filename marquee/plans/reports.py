@@ -32,7 +32,8 @@ from ..functions.measures import (
 from ..functions.text import contains_ignore_case, distinct_tokens, salted_sha256, split_list
 from ..operators.graph import connected_components, hops_from
 from ..operators.numbering import number_within_groups
-from .views import director_stats, film_actors, film_genres
+from ..session import reliable_checkpoint
+from .views import FILM_MEASURES, director_stats, film_actors, film_genres
 
 DEC = "decimal(20,2)"
 
@@ -73,12 +74,13 @@ def votes_vs_rating(star: DataFrame) -> DataFrame:
 
 def certificate_stats(star: DataFrame) -> DataFrame:
     """Films, share of all star films and exact mean gross per exact certificate value."""
-    total = star.select(F.count(F.lit(1))).scalar()
-    return star.groupBy("certificate").agg(
+    per_code = star.groupBy("certificate").agg(
         F.count(F.lit(1)).alias("films"),
-        (F.count(F.lit(1)) / total).cast("double").alias("share"),
         exact_mean_of_decimal(_gross(), 2, 20).alias("avg_gross_millions"),
     )
+    # One row per distinct certificate value, so the total is a window over a small aggregate.
+    total = F.sum("films").over(Window.partitionBy())
+    return per_code.select("certificate", "films", (F.col("films") / total).cast("double").alias("share"), "avg_gross_millions")
 
 
 def certificate_box_plot(star: DataFrame) -> DataFrame:
@@ -112,16 +114,12 @@ def approx_certificate_quantiles(star: DataFrame, accuracy: int = 10000) -> Data
 def approx_distinct_by_genre(star: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct films and distinct actors per exact genre (HyperLogLog++ sketches)."""
     genres = star.select("movie_id", F.explode(distinct_tokens("genre")).alias("genre_name"), "stars")
-    films = genres.groupBy("genre_name").agg(F.approx_count_distinct("movie_id", rsd).alias("films_estimate"))
-    actors = (
-        genres.select("genre_name", F.explode(split_list("stars")).alias("actor"))
-        .groupBy("genre_name")
-        .agg(F.approx_count_distinct("actor", rsd).alias("actors_estimate"))
-    )
-    return films.join(actors, "genre_name", "left").select(
-        "genre_name",
-        F.col("films_estimate").cast("double"),
-        F.coalesce("actors_estimate", F.lit(0)).cast("double").alias("actors_estimate"),
+    # One pass: a row per (genre, cast token), or one row with a null token for a film
+    # without cast; both sketches ignore nulls and repeats.
+    rows = genres.select("genre_name", "movie_id", F.explode_outer(split_list("stars")).alias("actor"))
+    return rows.groupBy("genre_name").agg(
+        F.approx_count_distinct("movie_id", rsd).cast("double").alias("films_estimate"),
+        F.approx_count_distinct("actor", rsd).cast("double").alias("actors_estimate"),
     )
 
 
@@ -130,19 +128,17 @@ def percentile_rankings(star: DataFrame) -> DataFrame:
 
     Counts per distinct rating are cumulated over at most 1,999 rows, then joined back.
     """
-    rated = star.filter(F.col("rating").isNotNull())
-    per_rating = rated.groupBy("rating").agg(F.count(F.lit(1)).alias("_n"))
-    n = rated.select(F.count(F.lit(1))).scalar()
+    films = reliable_checkpoint(star.select("movie_id", "rating"))
+    per_rating = films.filter(F.col("rating").isNotNull()).groupBy("rating").agg(F.count(F.lit(1)).alias("_n"))
     lower = F.coalesce(
         F.sum("_n").over(Window.orderBy("rating").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
+    n = F.sum("_n").over(Window.partitionBy())
     ranks = per_rating.select(
         "rating",
         F.when(n == 1, F.lit(0.0)).otherwise(lower / (n - 1)).cast("double").alias("pct_rank"),
     )
-    return star.select("movie_id", "rating").join(F.broadcast(ranks), "rating", "left").select(
-        "movie_id", "rating", "pct_rank"
-    )
+    return films.join(F.broadcast(ranks), "rating", "left").select("movie_id", "rating", "pct_rank")
 
 
 # ---- rankings ------------------------------------------------------------------------------
@@ -150,10 +146,12 @@ def percentile_rankings(star: DataFrame) -> DataFrame:
 
 def director_leaderboard(star: DataFrame, top_revenue: int = 10, top_prolific: int = 10, top_rating: int = 20):
     """Top directors by total gross, by film count and by rounded mean rating."""
-    per_director = star.groupBy(F.col("director").alias("director_name")).agg(
-        total_gross().alias("revenue"),
-        F.count(F.lit(1)).alias("films"),
-        exact_mean_of_decimal("rating", 2, 20).alias("rating"),
+    per_director = reliable_checkpoint(
+        star.groupBy(F.col("director").alias("director_name")).agg(
+            total_gross().alias("revenue"),
+            F.count(F.lit(1)).alias("films"),
+            exact_mean_of_decimal("rating", 2, 20).alias("rating"),
+        )
     )
     boards = []
     for board, measure, k in [
@@ -171,6 +169,7 @@ def director_leaderboard(star: DataFrame, top_revenue: int = 10, top_prolific: i
 
 def top_movies(star: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-grossing films (missing gross as 0) and the k most-voted films."""
+    star = reliable_checkpoint(star.select("movie_id", "title", "gross_millions", "votes"))
     gross = star.select("movie_id", "title", _gross().cast(DEC).alias("value"))
     votes = star.filter(F.col("votes").isNotNull()).select("movie_id", "title", F.col("votes").cast(DEC).alias("value"))
     order = [F.col("value").desc(), F.col("movie_id").asc()]
@@ -336,7 +335,7 @@ def actor_stats(star: DataFrame) -> DataFrame:
 
 def movie_vs_genre(star: DataFrame) -> DataFrame:
     """Each rated film against the exact mean rating of each of its genres."""
-    genres = film_genres(star)
+    genres = reliable_checkpoint(film_genres(star.select("movie_id", "genre", *FILM_MEASURES)))
     means = genres.groupBy("genre_name").agg((F.sum("rating") / F.count("rating")).cast("double").alias("genre_avg"))
     return (
         genres.filter(F.col("rating").isNotNull())
@@ -399,14 +398,24 @@ def top_actors(star: DataFrame, k: int) -> DataFrame:
     return counts.orderBy(F.col("films").desc(), F.col("actor_name").asc()).limit(k)
 
 
-def filter_by_actors(star: DataFrame, chosen: DataFrame) -> DataFrame:
+def filter_by_actors(star: DataFrame, chosen: DataFrame | None = None, top_n: int = 2) -> DataFrame:
     """Films with any, and films with all, of the chosen actors (one row per mode and film).
 
-    ``chosen`` holds a short, user-picked list of names in ``actor_name``, so it is broadcast.
+    ``chosen`` holds a short, user-picked list of names in ``actor_name``, so it is broadcast;
+    without it the ``top_n`` actors with the most films are chosen.
     """
-    wanted = chosen.select("actor_name").distinct()
+    cast_rows = reliable_checkpoint(
+        star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor_name"))
+    )
+    if chosen is None:
+        chosen = (
+            cast_rows.groupBy("actor_name")
+            .agg(F.count(F.lit(1)).alias("films"))
+            .orderBy(F.col("films").desc(), F.col("actor_name").asc())
+            .limit(top_n)
+        )
+    wanted = reliable_checkpoint(chosen.select("actor_name").distinct())
     n = wanted.select(F.count(F.lit(1))).scalar()
-    cast_rows = star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor_name"))
     hits = cast_rows.join(F.broadcast(wanted), "actor_name").groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
     any_mode = hits.select(F.lit("any").alias("mode"), "movie_id")
     all_mode = hits.filter(F.col("_n") == n).select(F.lit("all").alias("mode"), "movie_id")
@@ -456,13 +465,19 @@ def features(star: DataFrame) -> DataFrame:
     return star.select("movie_id", "director", "stars", F.array_distinct(F.concat(g, a, d)).alias("features"))
 
 
-def related_movies(star: DataFrame, seeds: DataFrame, k: int = 10) -> DataFrame:
+def related_movies(star: DataFrame, seeds: DataFrame | None = None, k: int = 10, n_seeds: int = 5) -> DataFrame:
     """For each seed film, the k candidates with the highest Jaccard score over features.
 
     Candidates share a cast token or the director with the seed. ``seeds`` (a column
     movie_id) is a short list, so its features are broadcast; candidate lookup is a join on
-    the shared cast token or director, never a pairing of all films.
+    the shared cast token or director, never a pairing of all films. Without ``seeds`` the
+    ``n_seeds`` most-voted films are the seeds. The films are materialised once, since every
+    branch below reads them.
     """
+    star = reliable_checkpoint(star.select("movie_id", "director", "genre", "stars", "votes"))
+    if seeds is None:
+        seeds = top_voted_seeds(star, n_seeds)
+    seeds = reliable_checkpoint(seeds.select("movie_id"))
     feats = features(star)
     seed_feats = feats.join(F.broadcast(seeds.select("movie_id").distinct()), "movie_id").select(
         F.col("movie_id").alias("seed_id"),
@@ -531,9 +546,14 @@ def mask_columns(current: DataFrame, salt: str, columns: Sequence[str] = ("direc
 
 def rating_outliers(current: DataFrame, limit: float = 3.0) -> DataFrame:
     """Films whose rating is more than ``limit`` sample deviations from the mean."""
-    rated = current.filter(F.col("rating").isNotNull())
-    mean = rated.select(F.avg(F.col("rating").cast("double"))).scalar()
-    sd = rated.select(F.stddev_samp(F.col("rating").cast("double"))).scalar()
+    rated = reliable_checkpoint(current.filter(F.col("rating").isNotNull()).select("movie_id", "rating"))
+    stats = rated.select(
+        F.struct(
+            F.avg(F.col("rating").cast("double")).alias("mean"),
+            F.stddev_samp(F.col("rating").cast("double")).alias("sd"),
+        )
+    ).scalar()
+    mean, sd = stats["mean"], stats["sd"]
     z = (F.col("rating").cast("double") - mean) / sd
     return (
         rated.select("movie_id", "rating", F.when(sd.isNotNull() & (sd != 0), z).alias("z_score"))
@@ -543,6 +563,7 @@ def rating_outliers(current: DataFrame, limit: float = 3.0) -> DataFrame:
 
 def runtime_outliers(current: DataFrame, k: float = 1.5) -> DataFrame:
     """Films whose runtime lies more than ``k`` interquartile ranges outside the quartiles."""
+    current = reliable_checkpoint(current.filter(F.col("runtime_minutes").isNotNull()).select("movie_id", "runtime_minutes"))
     quartiles = current.select(F.percentile(F.col("runtime_minutes").cast("double"), [0.25, 0.75])).scalar()
     q1, q3 = quartiles[0], quartiles[1]
     lower = q1 - F.lit(k) * (q3 - q1)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.text import distinct_tokens, split_list
 from ..operators.latest import earliest_per_key
 from ..operators.numbering import dense_keys
+from ..session import reliable_checkpoint
 from ..schemas import FEED_COLUMNS, MOVIE_COLUMNS
 
 # Dimension layout for the two list-valued feed fields: feed column -> (key, name).
@@ -205,6 +206,7 @@ def summary_counts(current: DataFrame) -> DataFrame:
     Counting needs no surrogate keys: each count is a distinct count over natural values,
     computed by its own aggregation and joined as scalar subqueries into one row.
     """
+    current = reliable_checkpoint(current.select("movie_id", "director", "genre", "stars"))
     genres = current.select("movie_id", F.explode(distinct_tokens("genre")).alias("t"))
     actors = current.select("movie_id", F.explode(distinct_tokens("stars")).alias("t"))
     one = current.sparkSession.range(1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .plans import incremental, jobs, prediction, quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
+from .schemas import MOVIE_COLUMNS
 from .session import scratch_path
 from .sources.tables import (
     read_catalog,
@@ -63,7 +64,7 @@ def staged_actor_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_movies(spark: SparkSession, root: str) -> DataFrame:
     """The film dimension, keyed 1..N by ascending movie_id."""
-    return star.dim_movies(star.keyed_films(_current(spark, root)))
+    return star.dim_movies(star.keyed_films(_current(spark, root).select(*MOVIE_COLUMNS)))
 
 
 def dim_directors(spark: SparkSession, root: str) -> DataFrame:
@@ -83,19 +84,19 @@ def dim_actors(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_movie_performance(spark: SparkSession, root: str) -> DataFrame:
     """The performance fact with resolved film and director keys."""
-    current = _current(spark, root)
+    current = _current(spark, root).select("movie_id", "director", "votes", "gross_millions")
     return star.fact_movie_performance(star.keyed_films(current), star.dim_directors(current))
 
 
 def bridge_movie_genre(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (movie_key, genre_key) pairs."""
-    current = _current(spark, root)
+    current = _current(spark, root).select("movie_id", "genre")
     return star.bridge(star.keyed_films(current), star.dim_tokens(current, "genre"), "genre")
 
 
 def bridge_movie_actor(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (movie_key, actor_key) pairs."""
-    current = _current(spark, root)
+    current = _current(spark, root).select("movie_id", "stars")
     return star.bridge(star.keyed_films(current), star.dim_tokens(current, "stars"), "stars")
 
 
@@ -152,8 +153,7 @@ def movie_details(spark: SparkSession, root: str) -> DataFrame:
 
 def related_movies(spark: SparkSession, root: str) -> DataFrame:
     """Ten related films for each of the five most-voted films."""
-    films = _star(spark, root)
-    return reports.related_movies(films, reports.top_voted_seeds(films, 5), 10)
+    return reports.related_movies(_star(spark, root), k=10, n_seeds=5)
 
 
 def actor_filmography(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +173,7 @@ def actor_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_by_actors(spark: SparkSession, root: str) -> DataFrame:
     """Films with any, or all, of the two actors with the most films."""
-    films = _star(spark, root)
-    return reports.filter_by_actors(films, reports.top_actors(films, 2))
+    return reports.filter_by_actors(_star(spark, root), top_n=2)
 
 
 def certificate_stats(spark: SparkSession, root: str) -> DataFrame:
