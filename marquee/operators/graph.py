@@ -20,16 +20,25 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
     """(item, component, component_size): component is the smallest item of its component.
 
     Min-label propagation: every group takes the smallest label among its items, every item
-    the smallest label among its groups, until no label changes.
+    the smallest label among its groups and then its label's label, until no label changes.
+    Labels only ever name an item of the same component, so the result is exact.
     """
     links = reliable_checkpoint(edges.select(group, item).distinct())
     labels = reliable_checkpoint(links.select(item).distinct().withColumn("label", F.col(item)))
     for _ in range(max_rounds):
         group_labels = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         proposed = links.join(group_labels, group).groupBy(item).agg(F.min("label").alias("next"))
+        hopped = labels.join(proposed, item, "left").select(
+            item, F.least("label", F.coalesce("next", "label")).alias("label"), (F.col("next") < F.col("label")).alias("_moved")
+        )
+        # Pointer jumping: an item also takes its label's label, which halves the remaining
+        # distance each round, so rounds grow with the log of the diameter.
+        jump = hopped.select(F.col(item).alias("_via"), F.col("label").alias("_via_label"))
         step = reliable_checkpoint(
-            labels.join(proposed, item, "left").select(
-                item, F.least("label", F.coalesce("next", "label")).alias("label"), (F.col("next") < F.col("label")).alias("_moved")
+            hopped.join(jump, hopped["label"] == jump["_via"], "left").select(
+                item,
+                F.least("label", F.coalesce("_via_label", "label")).alias("label"),
+                (F.col("_moved") | (F.col("_via_label") < F.col("label"))).alias("_moved"),
             )
         )
         moved = step.filter(F.col("_moved")).limit(1).count()

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import CORE_TABLES, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of
+from ..schemas import CORE_TABLES, DIMENSION_TABLES, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
 from ..session import reliable_checkpoint
 from ..sources import store
 from . import incremental, quality, star, views
@@ -36,6 +36,7 @@ class Warehouse:
     root: str
     database_prefix: str | None = None
     written: dict[str, int] = field(default_factory=dict)
+    read_counts: dict[str, int] = field(default_factory=dict)
 
     def _layer_root(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer_of(table)}"
@@ -53,7 +54,7 @@ class Warehouse:
         return bool(store.list_versions(self.spark, self._layer_root(table), table))
 
     def publish(self, table: str, df: DataFrame, version: str | None = None) -> DataFrame:
-        """Write a new version of ``table`` and record the rows written."""
+        """Write a new version of ``table`` and record the rows written (observed during the write)."""
         obs = Observation(f"rows_{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         stored = store.publish(observed, self._layer_root(table), table, version, self._database(table))
@@ -61,6 +62,15 @@ class Warehouse:
         log.info("wrote %s rows to %s", self.written[table], table)
         return stored
 
+    def row_metrics(self) -> DataFrame:
+        """(table_name, rows_read, rows_written) for the tables this run wrote.
+
+        rows_read counts the source rows each table was derived from: the feed lines read for
+        the staging tables and the current films for the tables built from them.
+        """
+        rows = [(t, self.read_counts.get(t), n) for t, n in self.written.items()]
+        return self.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
+
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables as concurrent Spark jobs sharing the cluster."""
         with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 4))) as pool:
@@ -84,6 +94,23 @@ class Warehouse:
             for f in [pool.submit(create, t, s) for t, s in absent]:
                 f.result()
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Publish ``table`` with ``rows`` added, matching columns by name.
+
+        A table that does not exist yet is created from ``rows``. Stored rows are carried over
+        unchanged into the new version, so readers never see a half-appended table.
+        """
+        if not self.exists(table):
+            return self.publish(table, rows)
+        stored = self.read(table)
+        return self.publish(table, stored.unionByName(rows.select(*stored.columns)))
+
+    def truncate(self, tables: list[str]) -> None:
+        """Replace each table by an empty version with the same columns."""
+        for table in tables:
+            schema = self.read(table).schema if self.exists(table) else table_schema(table)
+            self.publish(table, self.spark.createDataFrame([], schema))
+
     def counts(self, tables: list[str]) -> DataFrame:
         """(table_name, row_count) for tables written by this run, in the given order."""
         rows = [(t, self.written[t]) for t in tables]
@@ -95,20 +122,25 @@ def _require_rows(current: DataFrame) -> None:
         raise ValueError("the feed holds no films; nothing was written")
 
 
-def _checked_current(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current films and their load-check violations, computed before anything is written."""
-    current = reliable_checkpoint(current_films(feed))
+def _checked_current(feed: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Current films, their load-check violations and the feed lines read, all computed
+    before anything is written."""
+    lines = Observation("feed_lines_read")
+    current = reliable_checkpoint(current_films(feed.observe(lines, F.count(F.lit(1)).alias("rows"))))
     _require_rows(current)
     checks = reliable_checkpoint(quality.violations(current, feed))
-    return current, checks
+    return current, checks, int(lines.get["rows"])
 
 
 def load_staging_and_dims(wh: Warehouse, feed: DataFrame, run_ts: str | None = None) -> DataFrame:
     """Stage the current films and load the four keyed dimensions; returns the eight counts."""
-    current, checks = _checked_current(feed)
+    current, checks, lines_read = _checked_current(feed)
     wh.declare()
     wh.publish_all(star.build_staging(current, run_ts))
     stg = wh.read("stg_movies")
+    films = wh.written["stg_movies"]
+    wh.read_counts.update({t: lines_read for t in STAGING_TABLES})
+    wh.read_counts.update({t: films for t in DIMENSION_TABLES})
     dims = star.build_dimensions_concurrently(stg, run_ts)
     wh.publish_all({**dims, QUALITY_TABLE: checks.withColumn("checked_at", star.run_timestamp(run_ts))})
     return wh.counts([*STAGING_TABLES, "dim_movies", "dim_directors", "dim_genres", "dim_actors"])
@@ -127,6 +159,8 @@ def load_fact_and_bridges(wh: Warehouse, run_ts: str | None = None) -> DataFrame
     """
     keyed = keyed_from_warehouse(wh)
     dims = {t: wh.read(t) for t in ["dim_directors", "dim_genres", "dim_actors"]}
+    films = wh.written.get("stg_movies") or wh.read("stg_movies").count()
+    wh.read_counts.update({t: films for t in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]})
     wh.publish_all(star.build_links(keyed, dims, run_ts))
     return wh.counts(["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"])
 
@@ -161,6 +195,12 @@ def full_refresh(wh: Warehouse, feed: DataFrame, run_ts: str | None = None) -> D
     return wh.counts([*STAGING_TABLES, *CORE_TABLES, *VIEW_NAMES])
 
 
+def load_summary_long(wh: Warehouse) -> DataFrame:
+    """(table_name, row_count) for the seven core tables and the four views, as stored."""
+    tables = [*CORE_TABLES, *VIEW_NAMES]
+    return wh.spark.createDataFrame([(t, wh.read(t).count()) for t in tables], "table_name string, row_count bigint")
+
+
 def data_quality_check(wh: Warehouse) -> DataFrame:
     """Row counts of the seven stored core tables; fails unless every table has rows."""
     counts = wh.spark.createDataFrame(

@@ -406,6 +406,20 @@ def load_fact_and_bridges(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_fact_and_bridges(wh)
 
 
+def load_summary_long(spark: SparkSession, root: str) -> DataFrame:
+    """After a full refresh, the stored row count of each core table and view, one per row."""
+    wh = _warehouse(spark)
+    jobs.full_refresh(wh, read_feed(spark, root))
+    return jobs.load_summary_long(wh)
+
+
+def stage_row_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and rows written for every table of a full refresh, from observed write metrics."""
+    wh = _warehouse(spark)
+    jobs.full_refresh(wh, read_feed(spark, root))
+    return wh.row_metrics()
+
+
 def data_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Load the core tables, then count them and fail unless each has rows."""
     wh = _warehouse(spark)
