@@ -69,10 +69,19 @@ def validate_rules(current: DataFrame) -> DataFrame:
 def check_unique(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """(load_date, movie_id) pairs delivered on more than one line, with distinct versions.
 
-    Two aggregations: distinct versions first (exact repeats combine where they are read),
-    then per pair. Nulls compare equal, as grouping does.
+    A narrow aggregation over (load_date, movie_id) finds the repeated pairs first; only the
+    lines of those pairs (a small share of the feed) are then grouped by all thirteen
+    columns, so wide text is never shuffled for films delivered once a day. Nulls compare
+    equal, as grouping does.
     """
-    versions = feed.groupBy("load_date", *columns).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = (
+        feed.groupBy("load_date", "movie_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("load_date", "movie_id")
+    )
+    lines = feed.join(repeated, ["load_date", "movie_id"], "left_semi")
+    versions = lines.groupBy("load_date", *columns).agg(F.count(F.lit(1)).alias("_rows"))
     per_pair = versions.groupBy("load_date", "movie_id").agg(
         F.sum("_rows").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions")
     )

@@ -352,7 +352,7 @@ def movie_vs_genre(star: DataFrame) -> DataFrame:
 
 def genre_pairs(star: DataFrame) -> DataFrame:
     """Films listing both genres, per unordered pair of different genres."""
-    genres = star.select("movie_id", F.explode(distinct_tokens("genre")).alias("g"))
+    genres = reliable_checkpoint(star.select("movie_id", F.explode(distinct_tokens("genre")).alias("g")))
     a, b = genres.alias("a"), genres.alias("b")
     pairs = a.join(b, (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.g") < F.col("b.g")))
     return pairs.groupBy(F.col("a.g").alias("genre_a"), F.col("b.g").alias("genre_b")).agg(
@@ -362,7 +362,7 @@ def genre_pairs(star: DataFrame) -> DataFrame:
 
 def actor_collaborations(star: DataFrame) -> DataFrame:
     """Shared films per unordered pair of different actors (the collaboration edges)."""
-    cast_rows = star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor"))
+    cast_rows = reliable_checkpoint(star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor")))
     a, b = cast_rows.alias("a"), cast_rows.alias("b")
     pairs = a.join(b, (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.actor") < F.col("b.actor")))
     return pairs.groupBy(F.col("a.actor").alias("actor_a"), F.col("b.actor").alias("actor_b")).agg(

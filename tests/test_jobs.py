@@ -107,3 +107,47 @@ def test_stream_survives_restart_and_replay(spark, small_root, scratch):
 
     merge_batch(source.filter(F.col("load_date") < half), target, 8)
     assert read_target(spark, target).exceptAll(want).count() == 0
+
+
+def test_append_truncate_and_row_metrics(spark, small_root, scratch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    rows = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    wh.append("extra_table", rows)
+    wh.append("extra_table", spark.createDataFrame([("b", 2)], "v string, k bigint"))
+    assert _rows(wh.read("extra_table")) == [(1, "a"), (2, "b")]
+    jobs.load_staging_and_dims(wh, read_feed(spark, small_root))
+    metrics = {r["table_name"]: r for r in wh.row_metrics().collect()}
+    assert metrics["stg_movies"]["rows_read"] == read_feed(spark, small_root).count()
+    assert metrics["dim_movies"]["rows_written"] == wh.read("dim_movies").count()
+    wh.truncate(["dim_movies"])
+    assert wh.read("dim_movies").count() == 0 and "movie_key" in wh.read("dim_movies").columns
+
+
+def test_one_day_refresh_keeps_keys_and_matches_a_rebuild(spark, small_root):
+    from marquee.plans import star
+
+    source = read_feed(spark, small_root)
+    last_day = source.select(F.max("load_date")).first()[0]
+    before = current_films(source.filter(F.col("load_date") < last_day))
+    keyed, dims = star.build_dimensions(before, "2026-12-01 00:00:00")
+    core = {**dims, **star.build_links(keyed, {t: dims[t].drop("created_at") for t in
+                                               ["dim_directors", "dim_genres", "dim_actors"]})}
+    after = incremental.refresh_star_from_day(core, source.filter(F.col("load_date") == last_day), "2026-12-01 00:00:00")
+    for table, key, name in [("dim_movies", "movie_key", "movie_id"), ("dim_directors", "director_key", "director_name"),
+                             ("dim_genres", "genre_key", "genre_name"), ("dim_actors", "actor_key", "actor_name")]:
+        old = core[table].select(name, F.col(key).alias("old"))
+        assert after[table].join(old, name).filter(F.col(key) != F.col("old")).count() == 0
+        assert after[table].select(key).distinct().count() == after[table].count()
+    rebuilt = star.build_star(current_films(source), "2026-12-01 00:00:00").core
+    def natural_fact(tables):
+        return _rows(tables["fact_movie_performance"].join(tables["dim_movies"].select("movie_key", "movie_id"), "movie_key")
+                     .join(tables["dim_directors"].select("director_key", "director_name"), "director_key")
+                     .select("movie_id", "director_name", "votes", "gross_millions"))
+    def natural_bridge(tables, bridge, dim, key, name):
+        return _rows(tables[bridge].join(tables["dim_movies"].select("movie_key", "movie_id"), "movie_key")
+                     .join(tables[dim].select(key, name), key).select("movie_id", name))
+    assert natural_fact(after) == natural_fact(rebuilt)
+    assert natural_bridge(after, "bridge_movie_genre", "dim_genres", "genre_key", "genre_name") == natural_bridge(
+        rebuilt, "bridge_movie_genre", "dim_genres", "genre_key", "genre_name")
+    assert natural_bridge(after, "bridge_movie_actor", "dim_actors", "actor_key", "actor_name") == natural_bridge(
+        rebuilt, "bridge_movie_actor", "dim_actors", "actor_key", "actor_name")
