@@ -246,3 +246,11 @@ def refresh_star_from_day(
         kept = core[table].join(touched, "movie_key", "left_anti")
         out[table] = kept.unionByName(links[table].select(*core[table].columns))
     return out
+
+
+def history_as_of(versions: DataFrame, as_of: str) -> DataFrame:
+    """The film dimension as it stood at ``as_of``: per film the version whose half-open
+    interval [valid_from, valid_to) holds that time; films not yet known are absent."""
+    at = F.lit(as_of).cast("timestamp_ntz")
+    live = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return versions.filter(live).select("movie_id", *HISTORY_TRACKED_COLUMNS, "valid_from", "valid_to")

@@ -278,3 +278,17 @@ def core_table_check(counts: DataFrame) -> DataFrame:
     if failed:
         raise ValueError(f"core tables without rows: {', '.join(failed)}")
     return result
+
+
+def late_deliveries(landing: DataFrame) -> DataFrame:
+    """Landing files that arrived after their delivery day, with the delay in whole days.
+
+    A late file still belongs to its load_date; arrival order and delivery order differ,
+    which is why the current version of a film is chosen by load_date first.
+    """
+    delay = F.datediff(F.to_date("arrived_at"), F.col("load_date"))
+    return (
+        landing.filter(F.col("arrived_at").isNotNull())
+        .select("source_file", "load_date", "arrived_at", delay.alias("days_late"))
+        .filter(F.col("days_late") > 0)
+    )

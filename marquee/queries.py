@@ -376,6 +376,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(feed, current_films(feed))
 
 
+def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files that arrived after their delivery day."""
+    return quality.late_deliveries(read_landing_files(spark, root))
+
+
 def quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Landing files ranked by lines breaking a quality rule."""
     return quality.quality_by_file(read_feed(spark, root))
@@ -474,6 +479,15 @@ def dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
              "valid_from", "valid_to", "is_current")
 
 
+# Point in time read from the stored film history.
+HISTORY_AS_OF = "2025-06-01 00:00:00"
+
+
+def catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The stored film history read as of one point in time: one version per known film."""
+    return incremental.history_as_of(read_versions(spark, root), HISTORY_AS_OF)
+
+
 def changes_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Films inserted, updated and unchanged per delivery day, applied in date order."""
     return incremental.changes_by_day(read_catalog(spark, root), read_feed(spark, root))
