@@ -38,21 +38,27 @@ def merge_batch(batch: DataFrame, target: str, buckets: int) -> None:
     incoming = latest_per_key(batch.select(*TARGET_COLUMNS), ["movie_id"], DELIVERY_ORDER).withColumn(
         BUCKET, F.pmod(F.xxhash64("movie_id"), F.lit(buckets)).cast("int")
     )
-    incoming = reliable_checkpoint(incoming)
-    touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    merged = incoming
-    if _exists(spark, target):
-        stored = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched))
-        merged = stored.select(*TARGET_COLUMNS, BUCKET).unionByName(incoming)
-    merged = reliable_checkpoint(latest_per_key(merged, ["movie_id"], DELIVERY_ORDER))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+    # The batch is read twice (touched buckets, merge); a lost executor recomputes it from
+    # the micro-batch's own input, which the stream can always re-read.
+    incoming = incoming.persist()
+    try:
+        touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        merged = incoming
+        if _exists(spark, target):
+            stored = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched))
+            merged = stored.select(*TARGET_COLUMNS, BUCKET).unionByName(incoming)
+        # Materialised before writing, since the write replaces buckets the merge reads.
+        merged = reliable_checkpoint(latest_per_key(merged, ["movie_id"], DELIVERY_ORDER))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(target)
+        )
+    finally:
+        incoming.unpersist()
 
 
 def ingest(
