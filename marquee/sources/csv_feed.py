@@ -84,3 +84,28 @@ def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def cast_failures(spark: SparkSession, path: str | Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """(file_path, column_name, failures): non-missing text that does not parse as its type.
+
+    These are the values ``read_feed_csv`` turns into null, reported per file and column so a
+    bad delivery can be traced; one aggregation over the text as read.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path if isinstance(path, str) else list(path))
+    )
+    by_name = {c.lower(): c for c in raw.columns}
+    typed = [c for c in FEED_COLUMNS if FEED_TYPES[c].simpleString() != "string" and c.lower() in by_name]
+    checks = []
+    for c in typed:
+        text = null_tokens(F.col(f"`{by_name[c.lower()]}`"), list(missing))
+        parsed = F.expr(f"try_cast(`{by_name[c.lower()]}` AS {FEED_TYPES[c].simpleString()})")
+        checks.append(F.count_if(text.isNotNull() & parsed.isNull()).alias(c))
+    wide = raw.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*checks)
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in typed])
+    return wide.select("file_path", F.inline(rows)).filter(F.col("failures") > 0)

@@ -146,3 +146,40 @@ def test_related_movies_share_cast_or_director(spark):
     out = [(r["related_id"], r["rank"], round(r["score"], 6)) for r in reports.related_movies(s, seeds).orderBy("rank").collect()]
     # tt1 {g:X, a:A, a:B, d:D1}; tt2 {g:X, a:B, a:C, d:D2} -> 2/6; tt3 {g:Y, a:E, d:D1} -> 1/6
     assert out == [("tt2", 1, round(2 / 6, 6)), ("tt3", 2, round(1 / 6, 6))]
+
+
+def test_cast_failures_per_file_and_column(spark, scratch):
+    from marquee.sources.csv_feed import cast_failures
+
+    path = os.path.join(scratch, "bad.csv")
+    # Made-up lines with numbers that do not parse.
+    header = "movie_id,title,year,certificate,runtime_minutes,genre,rating,metascore,description,director,stars,votes,gross_millions"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(header + "\n")
+        handle.write("tt1,T,1999.0,PG,90,Drama,7.1,50,d,D,A,10,1.00\n")
+        handle.write("tt2,T,abc,PG,ninety,Drama,100,NA,d,D,A,,1.00\n")
+    got = {(r["column_name"], r["failures"]) for r in cast_failures(spark, path).collect()}
+    assert got == {("year", 2), ("runtime_minutes", 1), ("rating", 1)}
+
+
+def test_landing_day_folder(spark, scratch):
+    from marquee.sources.landing import read_landing_day
+
+    folder = os.path.join(scratch, "landing", "2026-10-15")
+    os.makedirs(folder)
+    header = "movie_id,title,year,certificate,runtime_minutes,genre,rating,metascore,description,director,stars,votes,gross_millions"
+    with open(os.path.join(folder, "films_000000.csv"), "w", encoding="utf-8") as handle:
+        handle.write(header + "\ntt1,Made-up title,2001,PG,90,Drama,7.0,50,d,D,A,10,1.00\n")
+    rows = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15").collect()
+    assert len(rows) == 1 and str(rows[0]["load_date"]) == "2026-10-15"
+    assert read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-16") is None
+
+
+def test_catalog_tables_follow_published_versions(spark, scratch):
+    from marquee.sources import store
+
+    db = "marquee_test_" + os.path.basename(scratch).replace("-", "_")
+    store.publish(spark.createDataFrame([(1,)], "k int"), scratch, "t", database=db)
+    store.publish(spark.createDataFrame([(2,), (3,)], "k int"), scratch, "t", database=db)
+    assert sorted(r["k"] for r in spark.table(f"{db}.t").collect()) == [2, 3]
+    assert sorted(r["k"] for r in spark.table("t").collect()) == [2, 3]
