@@ -157,11 +157,16 @@ def load_fact_and_bridges(wh: Warehouse, run_ts: str | None = None) -> DataFrame
 
     Each table is replaced by a new version, so a rerun leaves the same rows, never duplicates.
     """
-    keyed = keyed_from_warehouse(wh)
+    # Three writers read the keyed films; cached, the join of two stored tables runs once
+    # (a lost executor recomputes its share from storage).
+    keyed = keyed_from_warehouse(wh).persist()
     dims = {t: wh.read(t) for t in ["dim_directors", "dim_genres", "dim_actors"]}
     films = wh.written.get("stg_movies") or wh.read("stg_movies").count()
     wh.read_counts.update({t: films for t in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]})
-    wh.publish_all(star.build_links(keyed, dims, run_ts))
+    try:
+        wh.publish_all(star.build_links(keyed, dims, run_ts))
+    finally:
+        keyed.unpersist()
     return wh.counts(["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"])
 
 
@@ -183,7 +188,13 @@ def star_frames(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 def build_views(wh: Warehouse) -> DataFrame:
     """Compute the four views from the stored star, store them and register them by name."""
     films, genres = star_frames(wh)
-    wh.publish_all(views.all_views(films, genres, director="director_name"))
+    # Four views read the same joins of stored tables; cache them for the concurrent writes.
+    films, genres = films.persist(), genres.persist()
+    try:
+        wh.publish_all(views.all_views(films, genres, director="director_name"))
+    finally:
+        films.unpersist()
+        genres.unpersist()
     return wh.counts(VIEW_NAMES)
 
 
