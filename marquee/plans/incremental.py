@@ -254,3 +254,35 @@ def history_as_of(versions: DataFrame, as_of: str) -> DataFrame:
     at = F.lit(as_of).cast("timestamp_ntz")
     live = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     return versions.filter(live).select("movie_id", *HISTORY_TRACKED_COLUMNS, "valid_from", "valid_to")
+
+
+def field_changes(stored: DataFrame, feed: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """Every tracked field a delivery day changed: (movie_id, load_date, column_name,
+    old_value, new_value), values as text, days applied in date order.
+
+    The state before a film's first day is its stored row; a film not stored has no earlier
+    state, so its first day lists no changes (it is an insert). Per film the window holds at
+    most one row per delivery day.
+    """
+    batches = with_stored_metascore(daily_batches(feed)).select("movie_id", "load_date", *tracked)
+    state = F.struct(*[F.col(c).cast("string").alias(c) for c in tracked])
+    w = Window.partitionBy("movie_id").orderBy("load_date")
+    with_prev = batches.select(
+        "movie_id", "load_date", state.alias("_now"), F.lag(state).over(w).alias("_prev"),
+        (F.row_number().over(w) == 1).alias("_first"),
+    )
+    stored_state = stored.select(
+        "movie_id", F.struct(*[F.col(c).cast("string").alias(c) for c in tracked]).alias("_stored")
+    )
+    joined = with_prev.join(stored_state, "movie_id", "left")
+    before = F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev"))
+    diffs = F.array(
+        *[
+            F.when(
+                before.isNotNull() & ~before[c].eqNullSafe(F.col("_now")[c]),
+                F.struct(F.lit(c).alias("column_name"), before[c].alias("old_value"), F.col("_now")[c].alias("new_value")),
+            )
+            for c in tracked
+        ]
+    )
+    return joined.select("movie_id", "load_date", F.inline(F.filter(diffs, lambda d: d.isNotNull())))

@@ -493,6 +493,11 @@ def changes_by_day(spark: SparkSession, root: str) -> DataFrame:
     return incremental.changes_by_day(read_catalog(spark, root), read_feed(spark, root))
 
 
+def field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked field changed by a delivery day, with its old and new value."""
+    return incremental.field_changes(read_catalog(spark, root), read_feed(spark, root))
+
+
 def daily_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """The catalog after applying every delivery day in date order, with recorded progress."""
     return jobs.daily_incremental_load(
