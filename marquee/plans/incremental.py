@@ -244,7 +244,7 @@ def refresh_star_from_day(
     out = {"dim_movies": movies, **dims}
     for table in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
         kept = core[table].join(touched, "movie_key", "left_anti")
-        out[table] = kept.unionByName(links[table].select(*core[table].columns))
+        out[table] = reliable_checkpoint(kept.unionByName(links[table].select(*core[table].columns)))
     return out
 
 

@@ -307,3 +307,40 @@ def daily_incremental_load(
         store.publish(updated, root, name)
         done_now = spark.createDataFrame([(d,) for d in batch_days], "load_date date")
         store.publish(done_now if done is None else done.unionByName(done_now), root, DONE_DAYS)
+
+
+# ---- one-day refresh of the whole star ------------------------------------------------------
+
+NATURAL_KEYS = {
+    "dim_movies": ("movie_key", "movie_id"),
+    "dim_directors": ("director_key", "director_name"),
+    "dim_genres": ("genre_key", "genre_name"),
+    "dim_actors": ("actor_key", "actor_name"),
+}
+NAME_DIMENSIONS = ["dim_directors", "dim_genres", "dim_actors"]
+
+
+def core_before_day(catalog: DataFrame, feed: DataFrame, day, run_ts: str | None = None) -> dict[str, DataFrame]:
+    """The seven core tables as they stood before ``day``: the stored catalog merged with the
+    films delivered earlier, and the name dimensions, fact and bridges built from them."""
+    before = current_films(feed.filter(F.col("load_date") < day))
+    movies = reliable_checkpoint(incremental.upsert_scd1(catalog, before, run_ts))
+    _, dims = star.build_dimensions(before, run_ts)
+    core = {"dim_movies": movies, **{t: dims[t] for t in NAME_DIMENSIONS}}
+    keyed = before.join(movies.select("movie_key", "movie_id"), "movie_id")
+    links = star.build_links(keyed, {t: core[t].drop("created_at") for t in NAME_DIMENSIONS}, run_ts)
+    core.update({t: reliable_checkpoint(df) for t, df in links.items()})
+    return core
+
+
+def refresh_summary(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_before, rows_after, keys_changed) for the seven core tables."""
+    rows = []
+    for table in CORE_TABLES:
+        moved = 0
+        if table in NATURAL_KEYS:
+            key, name = NATURAL_KEYS[table]
+            old = before[table].select(name, F.col(key).alias("_old"))
+            moved = after[table].join(old, name).filter(F.col(key) != F.col("_old")).count()
+        rows.append((table, before[table].count(), after[table].count(), moved))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, keys_changed bigint")

@@ -514,25 +514,9 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     feed = read_feed(spark, root)
     last_day = feed.select(F.max("load_date")).first()[0]
-    before = current_films(feed.filter(F.col("load_date") < last_day))
-    movies = incremental.upsert_scd1(read_catalog(spark, root), before, RUN_TS)
-    keyed, dims = star.build_dimensions(before, RUN_TS)
-    core = {"dim_movies": movies, **{t: dims[t] for t in ["dim_directors", "dim_genres", "dim_actors"]}}
-    keyed = before.join(movies.select("movie_key", "movie_id"), "movie_id")
-    core.update(star.build_links(keyed, {t: core[t].drop("created_at") for t in ["dim_directors", "dim_genres", "dim_actors"]}, RUN_TS))
+    core = jobs.core_before_day(read_catalog(spark, root), feed, last_day, RUN_TS)
     after = incremental.refresh_star_from_day(core, feed.filter(F.col("load_date") == last_day), RUN_TS)
-    keys = {"dim_movies": ("movie_key", "movie_id"), "dim_directors": ("director_key", "director_name"),
-            "dim_genres": ("genre_key", "genre_name"), "dim_actors": ("actor_key", "actor_name")}
-    rows = []
-    for table in ["dim_movies", "dim_directors", "dim_genres", "dim_actors",
-                  "fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
-        moved = 0
-        if table in keys:
-            key, name = keys[table]
-            old = core[table].select(name, F.col(key).alias("_old"))
-            moved = after[table].join(old, name).filter(F.col(key) != F.col("_old")).count()
-        rows.append((table, core[table].count(), after[table].count(), moved))
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, keys_changed bigint")
+    return jobs.refresh_summary(spark, core, after)
 
 
 def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
