@@ -333,8 +333,19 @@ def core_before_day(catalog: DataFrame, feed: DataFrame, day, run_ts: str | None
     return core
 
 
-def refresh_summary(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rows_before, rows_after, keys_changed) for the seven core tables."""
+def refresh_summary(
+    spark: SparkSession,
+    before: dict[str, DataFrame],
+    after: dict[str, DataFrame],
+    counts_before: dict[str, int] | None = None,
+    counts_after: dict[str, int] | None = None,
+) -> DataFrame:
+    """(table_name, rows_before, rows_after, keys_changed) for the seven core tables.
+
+    Known row counts (observed while writing) are used as given; keys_changed joins each
+    dimension's old and new keys on the natural key and should always be 0.
+    """
+    counts_before, counts_after = counts_before or {}, counts_after or {}
     rows = []
     for table in CORE_TABLES:
         moved = 0
@@ -342,5 +353,28 @@ def refresh_summary(spark: SparkSession, before: dict[str, DataFrame], after: di
             key, name = NATURAL_KEYS[table]
             old = before[table].select(name, F.col(key).alias("_old"))
             moved = after[table].join(old, name).filter(F.col(key) != F.col("_old")).count()
-        rows.append((table, before[table].count(), after[table].count(), moved))
+        n_before = counts_before.get(table)
+        n_after = counts_after.get(table)
+        rows.append(
+            (
+                table,
+                before[table].count() if n_before is None else n_before,
+                after[table].count() if n_after is None else n_after,
+                moved,
+            )
+        )
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, keys_changed bigint")
+
+
+def refresh_warehouse_from_day(wh: Warehouse, day_rows: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Apply one delivery day to the stored core tables and publish their new versions.
+
+    Existing surrogate keys never change; readers switch to the new versions only once all
+    seven are written. Returns the per-table summary of rows before and after.
+    """
+    before = {t: wh.read(t) for t in CORE_TABLES}
+    counts_before = {t: wh.written[t] for t in CORE_TABLES if t in wh.written}
+    wh.publish_all(incremental.refresh_star_from_day(before, day_rows, run_ts))
+    counts_after = {t: wh.written[t] for t in CORE_TABLES}
+    after = {t: wh.read(t) for t in CORE_TABLES}
+    return refresh_summary(wh.spark, before, after, counts_before, counts_after)

@@ -514,9 +514,9 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     feed = read_feed(spark, root)
     last_day = feed.select(F.max("load_date")).first()[0]
-    core = jobs.core_before_day(read_catalog(spark, root), feed, last_day, RUN_TS)
-    after = incremental.refresh_star_from_day(core, feed.filter(F.col("load_date") == last_day), RUN_TS)
-    return jobs.refresh_summary(spark, core, after)
+    wh = _warehouse(spark)
+    wh.publish_all(jobs.core_before_day(read_catalog(spark, root), feed, last_day, RUN_TS))
+    return jobs.refresh_warehouse_from_day(wh, feed.filter(F.col("load_date") == last_day), RUN_TS)
 
 
 def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
