@@ -14,6 +14,7 @@ and aggregations; per-film windows only ever see one row per delivery day.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,7 +238,11 @@ def refresh_star_from_day(
     """
     batch = reliable_checkpoint(latest_per_key(day_rows, ["movie_id"], ["received_at", "source_file", "line_no"]))
     movies = reliable_checkpoint(upsert_scd1(core["dim_movies"], batch, run_ts))
-    dims = {t: reliable_checkpoint(append_names(core[t], batch, t, run_ts)) for t in _NAME_DIMENSIONS}
+    # The three name dimensions are independent: their key numbering runs as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {t: pool.submit(lambda t=t: reliable_checkpoint(append_names(core[t], batch, t, run_ts)))
+                   for t in _NAME_DIMENSIONS}
+        dims = {t: f.result() for t, f in futures.items()}
     keyed = batch.join(movies.select("movie_key", "movie_id"), "movie_id")
     links = star_plan.build_links(keyed, {t: d.drop("created_at") for t, d in dims.items()}, run_ts)
     touched = keyed.select("movie_key")

@@ -325,7 +325,7 @@ def core_before_day(catalog: DataFrame, feed: DataFrame, day, run_ts: str | None
     films delivered earlier, and the name dimensions, fact and bridges built from them."""
     before = current_films(feed.filter(F.col("load_date") < day))
     movies = reliable_checkpoint(incremental.upsert_scd1(catalog, before, run_ts))
-    _, dims = star.build_dimensions(before, run_ts)
+    dims = star.build_dimensions_concurrently(before, run_ts, with_movies=False)
     core = {"dim_movies": movies, **{t: dims[t] for t in NAME_DIMENSIONS}}
     keyed = before.join(movies.select("movie_key", "movie_id"), "movie_id")
     links = star.build_links(keyed, {t: core[t].drop("created_at") for t in NAME_DIMENSIONS}, run_ts)

@@ -163,7 +163,9 @@ def build_dimensions(current: DataFrame, run_ts: str | None = None) -> tuple[Dat
     return keyed, dims
 
 
-def build_dimensions_concurrently(current: DataFrame, run_ts: str | None = None) -> dict[str, DataFrame]:
+def build_dimensions_concurrently(
+    current: DataFrame, run_ts: str | None = None, with_movies: bool = True
+) -> dict[str, DataFrame]:
     """The four dimensions, their key numbering run as concurrent Spark jobs.
 
     Each numbering materialises a checkpoint, so the four run side by side instead of one
@@ -176,6 +178,8 @@ def build_dimensions_concurrently(current: DataFrame, run_ts: str | None = None)
         "dim_genres": lambda: dim_tokens(current, "genre").withColumn("created_at", ts),
         "dim_actors": lambda: dim_tokens(current, "stars").withColumn("created_at", ts),
     }
+    if not with_movies:
+        builders.pop("dim_movies")
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {name: pool.submit(build) for name, build in builders.items()}
         return {name: f.result() for name, f in futures.items()}
