@@ -27,7 +27,8 @@ def read_feed_csv(
     missing: Sequence[str] = MISSING_TOKENS,
     columns: Sequence[str] = FEED_COLUMNS,
 ) -> DataFrame:
-    """Feed rows from headed CSV files, typed and bound by header name, with their file path.
+    """Feed rows from headed CSV files, typed and bound by header name, with their file path
+    and the file's modification time as received_at.
 
     Columns outside the feed's thirteen, such as ``key=value`` folder partitions, are kept.
 
@@ -61,8 +62,9 @@ def read_feed_csv(
         *[null_tokens(F.col(f"`{by_name[c.lower()]}`"), list(missing)).alias(by_name[c.lower()]) for c in columns],
         *extra,
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
-    return cleaned.select(*typed, *extra, "file_path")
+    return cleaned.select(*typed, *extra, "file_path", "received_at")
 
 
 def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

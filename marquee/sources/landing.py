@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..schemas import FEED_COLUMNS
 from .csv_feed import read_feed_csv
 
 
@@ -24,14 +25,42 @@ def day_folder(landing_root: str, day: str | dt.date) -> str:
     return f"{landing_root.rstrip('/')}/{str(day)}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_landing_day(spark: SparkSession, landing_root: str, day: str | dt.date, **csv_options) -> DataFrame | None:
-    """Read one day's landing folder of feed CSV files; None when the folder does not exist.
+    """Read one day's landing folder as feed lines; None when the folder does not exist.
 
-    A missing folder means no delivery that day, which is not an error.
+    A missing folder means no delivery that day, which is not an error. The result has the
+    stored feed's shape: load_date from the folder name, source_file as
+    ``<landing folder name>/<day>/<file name>``, line_no counting data lines from 1 within
+    each file, received_at from the file's modification time, then the thirteen columns.
+    Files are read whole (quoted line breaks allowed), so a file's lines keep their order.
     """
     folder = day_folder(landing_root, day)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
+    if not _exists(spark, folder):
+        return None
+    rows = read_feed_csv(spark, folder, **csv_options).withColumn("_order", F.monotonically_increasing_id())
+    prefix = f"{landing_root.rstrip('/').rsplit('/', 1)[-1]}/{day}/"
+    # One window partition per file: a file is already a single split when read whole.
+    line = F.row_number().over(Window.partitionBy("file_path").orderBy("_order"))
+    return rows.select(
+        F.lit(str(day)).cast("date").alias("load_date"),
+        F.concat(F.lit(prefix), F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_file"),
+        line.cast("bigint").alias("line_no"),
+        F.col("received_at"),
+        *FEED_COLUMNS,
+    )
+
+
+def read_landing_days(spark: SparkSession, landing_root: str, days, **csv_options) -> DataFrame | None:
+    """Feed lines of several delivery days; days without a folder contribute nothing."""
+    frames = [f for f in (read_landing_day(spark, landing_root, d, **csv_options) for d in days) if f is not None]
+    if not frames:
         return None
-    return read_feed_csv(spark, folder, **csv_options).withColumn("load_date", F.lit(str(day)).cast("date"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -170,8 +170,16 @@ def test_landing_day_folder(spark, scratch):
     header = "movie_id,title,year,certificate,runtime_minutes,genre,rating,metascore,description,director,stars,votes,gross_millions"
     with open(os.path.join(folder, "films_000000.csv"), "w", encoding="utf-8") as handle:
         handle.write(header + "\ntt1,Made-up title,2001,PG,90,Drama,7.0,50,d,D,A,10,1.00\n")
-    rows = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15").collect()
-    assert len(rows) == 1 and str(rows[0]["load_date"]) == "2026-10-15"
+    with open(os.path.join(folder, "films_000001.csv"), "w", encoding="utf-8") as handle:
+        handle.write(header + "\ntt2,Second,2002,PG,90,Drama,7.0,50,\"two\nlines\",D,A,10,1.00\ntt3,Third,2003,PG,90,Drama,7.0,50,d,D,A,10,1.00\n")
+    rows = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15").orderBy("source_file", "line_no").collect()
+    assert [(r["source_file"], r["line_no"], r["movie_id"]) for r in rows] == [
+        ("landing/2026-10-15/films_000000.csv", 1, "tt1"),
+        ("landing/2026-10-15/films_000001.csv", 1, "tt2"),
+        ("landing/2026-10-15/films_000001.csv", 2, "tt3"),
+    ]
+    assert all(str(r["load_date"]) == "2026-10-15" and r["received_at"] is not None for r in rows)
+    assert rows[1]["description"] == "two\nlines"
     assert read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-16") is None
 
 
