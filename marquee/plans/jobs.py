@@ -290,20 +290,66 @@ def daily_incremental_load(
     it changes nothing. ``max_days`` bounds the days applied per pass (1 gives one job per day).
     Only the pending days' rows are read: the day filter reaches the Parquet scan.
     """
+    available = [r["load_date"] for r in feed.select("load_date").distinct().collect()]
+    return _load_days(
+        spark, available, lambda days: feed.filter(F.col("load_date").isin(days)), initial, root, max_days, run_ts, name
+    )
+
+
+def landing_days(spark: SparkSession, landing_root: str) -> list:
+    """Delivery days that have a ``YYYY-MM-DD`` folder under the landing root."""
+    import datetime as dt
+
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(landing_root)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    days = []
+    for status in fs.listStatus(jpath):
+        if status.isDirectory():
+            try:
+                days.append(dt.date.fromisoformat(status.getPath().getName()))
+            except ValueError:
+                continue
+    return days
+
+
+def daily_load_from_landing(
+    spark: SparkSession,
+    landing_root: str,
+    initial: DataFrame,
+    root: str,
+    max_days: int | None = None,
+    run_ts: str | None = None,
+    name: str = "dim_movies",
+) -> DataFrame:
+    """The day-by-day load reading landing folders: each pass reads only its days' folders."""
+    from ..sources.landing import read_landing_days
+
+    return _load_days(
+        spark,
+        landing_days(spark, landing_root),
+        lambda days: read_landing_days(spark, landing_root, days),
+        initial,
+        root,
+        max_days,
+        run_ts,
+        name,
+    )
+
+
+def _load_days(spark, available, rows_of_days, initial, root, max_days, run_ts, name) -> DataFrame:
     while True:
         current_dim = store.read_latest(spark, root, name)
         if current_dim is None:
             current_dim = initial
         done = store.read_latest(spark, root, DONE_DAYS)
-        days = feed.select("load_date").distinct()
-        if done is not None:
-            days = days.join(done, "load_date", "left_anti")
-        pending = sorted(r["load_date"] for r in days.collect())
+        done_days = {r["load_date"] for r in done.collect()} if done is not None else set()
+        pending = sorted(d for d in set(available) if d not in done_days)
         if not pending:
             return current_dim
         batch_days = pending[: max_days or len(pending)]
-        day_rows = feed.filter(F.col("load_date").isin(batch_days))
-        updated = reliable_checkpoint(incremental.apply_days(current_dim, day_rows, run_ts))
+        updated = reliable_checkpoint(incremental.apply_days(current_dim, rows_of_days(batch_days), run_ts))
         store.publish(updated, root, name)
         done_now = spark.createDataFrame([(d,) for d in batch_days], "load_date date")
         store.publish(done_now if done is None else done.unionByName(done_now), root, DONE_DAYS)

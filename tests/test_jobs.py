@@ -151,3 +151,19 @@ def test_one_day_refresh_keeps_keys_and_matches_a_rebuild(spark, small_root):
         rebuilt, "bridge_movie_genre", "dim_genres", "genre_key", "genre_name")
     assert natural_bridge(after, "bridge_movie_actor", "dim_actors", "actor_key", "actor_name") == natural_bridge(
         rebuilt, "bridge_movie_actor", "dim_actors", "actor_key", "actor_name")
+
+
+def test_daily_load_from_landing_folders_matches_the_table(spark, small_root, scratch):
+    from marquee.sources.csv_feed import write_feed_csv
+    from marquee.schemas import FEED_COLUMNS
+
+    source = read_feed(spark, small_root).filter(F.col("load_date") <= dt.date(2026, 9, 6))
+    landing = os.path.join(scratch, "landing")
+    for (day,) in source.select("load_date").distinct().collect():
+        rows = source.filter(F.col("load_date") == day).orderBy("source_file", "line_no").coalesce(1)
+        write_feed_csv(rows.select(*FEED_COLUMNS), os.path.join(landing, str(day)))
+    catalog = read_catalog(spark, small_root)
+    from_files = jobs.daily_load_from_landing(spark, landing, catalog, os.path.join(scratch, "a"), run_ts="2026-12-01")
+    from_table = jobs.daily_incremental_load(spark, source, catalog, os.path.join(scratch, "b"), run_ts="2026-12-01")
+    cols = ["movie_key", "movie_id", "year", "rating", "metascore"]
+    assert _rows(from_files, cols) == _rows(from_table, cols)
