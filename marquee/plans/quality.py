@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -292,3 +292,53 @@ def late_deliveries(landing: DataFrame) -> DataFrame:
         .select("source_file", "load_date", "arrived_at", delay.alias("days_late"))
         .filter(F.col("days_late") > 0)
     )
+
+
+def history_consistency(versions: DataFrame, catalog: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Problems of the stored film history, one row per film and problem.
+
+    'gap': a closed version's valid_to differs from the next version's valid_from;
+    'open_not_last': a version without valid_to is followed by another;
+    'current_count': the film has no current version, or more than one;
+    'values_differ': the current version's tracked values differ from the stored catalog.
+    detail is the number of offending versions (for 'current_count', the current versions).
+    """
+    w = Window.partitionBy("movie_id").orderBy("valid_from", "version_id")
+    ordered = versions.select(
+        "movie_id", "valid_to", "is_current", F.lead("valid_from").over(w).alias("_next_from")
+    )
+    per_film = ordered.groupBy("movie_id").agg(
+        F.count_if(F.col("_next_from").isNotNull() & F.col("valid_to").isNotNull()
+                   & (F.col("valid_to") != F.col("_next_from"))).alias("gap"),
+        F.count_if(F.col("_next_from").isNotNull() & F.col("valid_to").isNull()).alias("open_not_last"),
+        F.count_if(F.col("is_current")).alias("_current"),
+    )
+    current = versions.filter(F.col("is_current")).select("movie_id", *tracked).alias("v")
+    stored = catalog.select("movie_id", *tracked).alias("c")
+    cond = F.lit(True)
+    for c in tracked:
+        cond = cond & F.col(f"v.{c}").eqNullSafe(F.col(f"c.{c}"))
+    differ = (
+        current.join(stored, F.col("v.movie_id") == F.col("c.movie_id"))
+        .filter(~cond)
+        .groupBy(F.col("v.movie_id").alias("movie_id"))
+        .agg(F.count(F.lit(1)).alias("values_differ"))
+    )
+    problems = per_film.join(differ, "movie_id", "left").select(
+        "movie_id",
+        F.inline(
+            F.filter(
+                F.array(
+                    F.struct(F.lit("gap").alias("problem"), F.col("gap").cast("bigint").alias("detail")),
+                    F.struct(F.lit("open_not_last").alias("problem"), F.col("open_not_last").cast("bigint").alias("detail")),
+                    F.struct(
+                        F.lit("current_count").alias("problem"),
+                        F.when(F.col("_current") != 1, F.col("_current")).cast("bigint").alias("detail"),
+                    ),
+                    F.struct(F.lit("values_differ").alias("problem"), F.col("values_differ").cast("bigint").alias("detail")),
+                ),
+                lambda p: (p["problem"] == "current_count") & p["detail"].isNotNull() | (p["detail"] > 0),
+            )
+        ),
+    )
+    return problems

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .plans import incremental, jobs, prediction, quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
-from .schemas import MOVIE_COLUMNS
+from .schemas import HISTORY_TRACKED_COLUMNS, MOVIE_COLUMNS
 from .session import scratch_path
 from .sources.tables import (
     read_catalog,
@@ -381,6 +381,13 @@ def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_deliveries(read_landing_files(spark, root))
 
 
+def history_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, open versions, current-version counts and catalog disagreements in the history."""
+    return quality.history_consistency(
+        read_versions(spark, root), read_catalog(spark, root), list(HISTORY_TRACKED_COLUMNS)
+    )
+
+
 def quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Landing files ranked by lines breaking a quality rule."""
     return quality.quality_by_file(read_feed(spark, root))
