@@ -167,3 +167,13 @@ def test_daily_load_from_landing_folders_matches_the_table(spark, small_root, sc
     from_table = jobs.daily_incremental_load(spark, source, catalog, os.path.join(scratch, "b"), run_ts="2026-12-01")
     cols = ["movie_key", "movie_id", "year", "rating", "metascore"]
     assert _rows(from_files, cols) == _rows(from_table, cols)
+
+
+def test_full_refresh_into_catalog_databases(spark, small_root, scratch):
+    prefix = "wh_" + os.path.basename(scratch).replace("-", "_") + "_"
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"), database_prefix=prefix)
+    counts = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(wh, read_feed(spark, small_root)).collect()}
+    assert spark.table(f"{prefix}core.dim_movies").count() == counts["dim_movies"]
+    assert spark.table(f"{prefix}analytics.agg_genre_stats").count() == counts["agg_genre_stats"]
+    jobs.full_refresh(wh, read_feed(spark, small_root))
+    assert spark.table(f"{prefix}core.fact_movie_performance").count() == counts["fact_movie_performance"]
