@@ -54,7 +54,12 @@ class Warehouse:
         return bool(store.list_versions(self.spark, self._layer_root(table), table))
 
     def publish(self, table: str, df: DataFrame, version: str | None = None) -> DataFrame:
-        """Write a new version of ``table`` and record the rows written (observed during the write)."""
+        """Write a new version of ``table`` and record the rows written (observed during the write).
+
+        A table with a declared schema must match its column names and types exactly; a
+        mismatch stops the write, so a stored table never drifts from its declaration.
+        """
+        _check_declared(table, df)
         obs = Observation(f"rows_{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         stored = store.publish(observed, self._layer_root(table), table, version, self._database(table))
@@ -117,6 +122,16 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _check_declared(table: str, df: DataFrame) -> None:
+    declared = {t: schema for tables in WAREHOUSE_SCHEMAS.values() for t, schema in tables.items()}
+    if table not in declared:
+        return
+    want = [(f.name, f.dataType.simpleString()) for f in declared[table].fields]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    if got != want:
+        raise TypeError(f"{table} does not match its declared columns: {got} != {want}")
+
+
 def _require_rows(current: DataFrame) -> None:
     if current.isEmpty():
         raise ValueError("the feed holds no films; nothing was written")

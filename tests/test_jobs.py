@@ -177,3 +177,11 @@ def test_full_refresh_into_catalog_databases(spark, small_root, scratch):
     assert spark.table(f"{prefix}analytics.agg_genre_stats").count() == counts["agg_genre_stats"]
     jobs.full_refresh(wh, read_feed(spark, small_root))
     assert spark.table(f"{prefix}core.fact_movie_performance").count() == counts["fact_movie_performance"]
+
+
+def test_declared_tables_reject_other_types(spark, scratch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    wrong = spark.createDataFrame([(1, "x")], "genre_key int, genre_name string")
+    with pytest.raises(TypeError):
+        wh.publish("dim_genres", wrong)
+    assert not wh.exists("dim_genres")
