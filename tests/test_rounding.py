@@ -40,3 +40,18 @@ def test_integer_mean_and_decade(spark):
     assert got == {1: Decimal("121"), 2: Decimal("2"), 3: Decimal("-4")}
     years = spark.createDataFrame([(1999,), (2000,), (-1999,), (None,)], "y int")
     assert [r[0] for r in years.select(decade("y")).collect()] == [1990, 2000, -1990, None]
+
+
+def test_split_matches_python_on_random_lists(spark):
+    from marquee.functions.text import distinct_tokens, split_list
+
+    rng = random.Random(11)
+    alphabet = ["A", "b", " ", ",", ", ", "é", "é", ""]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(len(texts), None)], "i int, t string")
+    got = {r["i"]: (r["s"], r["d"]) for r in df.select("i", split_list("t").alias("s"), distinct_tokens("t").alias("d")).collect()}
+    for i, text in enumerate(texts):
+        parts = text.split(", ")
+        assert got[i][0] == parts, text
+        assert got[i][1] == list(dict.fromkeys(parts)), text
+    assert got[len(texts)] == (None, None)
