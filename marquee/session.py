@@ -83,10 +83,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of executors; it also freezes nondeterministic
-    columns such as range-partition ids, so every later read sees the same values.
+    The written table survives the loss of executors and cuts the lineage; it also freezes
+    nondeterministic columns such as range-partition ids, so every later read sees the same
+    values. Unlike an RDD checkpoint of whole rows, the Parquet copy is compressed and later
+    reads prune it to the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
