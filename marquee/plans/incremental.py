@@ -248,7 +248,7 @@ def refresh_star_from_day(
     touched = keyed.select("movie_key")
     out = {"dim_movies": movies, **dims}
     for table in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
-        kept = core[table].join(touched, "movie_key", "left_anti")
+        kept = core[table].join(touched, "movie_key", "left_anti").select(*core[table].columns)
         out[table] = reliable_checkpoint(kept.unionByName(links[table].select(*core[table].columns)))
     return out
 

@@ -138,6 +138,8 @@ def test_one_day_refresh_keeps_keys_and_matches_a_rebuild(spark, small_root):
         old = core[table].select(name, F.col(key).alias("old"))
         assert after[table].join(old, name).filter(F.col(key) != F.col("old")).count() == 0
         assert after[table].select(key).distinct().count() == after[table].count()
+    for table, df in after.items():
+        assert df.columns == core[table].columns, table
     rebuilt = star.build_star(current_films(source), "2026-12-01 00:00:00").core
     def natural_fact(tables):
         return _rows(tables["fact_movie_performance"].join(tables["dim_movies"].select("movie_key", "movie_id"), "movie_key")
