@@ -328,6 +328,29 @@ def director_genre_stats(star: DataFrame) -> DataFrame:
     return genres.groupBy(F.col("director").alias("director_name"), "genre_name").agg(*standard_measures())
 
 
+def director_genre_share(star: DataFrame) -> DataFrame:
+    """Per director and genre: films, and their share of the director's films.
+
+    A film with several genres counts once in each, so a director's shares can add up to
+    more than 1. Both counts are partial-then-final aggregations, so a director with a large
+    share of all films is combined where the films are read; the join pairs two aggregates.
+    """
+    counts = (
+        film_genres(star, "director")
+        .groupBy(F.col("director").alias("director_name"), "genre_name")
+        .agg(F.count(F.lit(1)).alias("films"))
+    )
+    per_director = star.groupBy(F.col("director").alias("director_name")).agg(
+        F.count(F.lit(1)).alias("director_films")
+    )
+    return counts.join(per_director, "director_name").select(
+        "director_name",
+        "genre_name",
+        "films",
+        (F.col("films") / F.col("director_films")).cast("double").alias("share"),
+    )
+
+
 def actor_stats(star: DataFrame) -> DataFrame:
     """Standard measures per exact actor name."""
     return film_actors(star).groupBy("actor_name").agg(*standard_measures())

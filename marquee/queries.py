@@ -266,6 +266,11 @@ def director_genre_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.director_genre_stats(_star(spark, root))
 
 
+def director_genre_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each director's films in each genre."""
+    return reports.director_genre_share(_star(spark, root))
+
+
 def genre_pairs(spark: SparkSession, root: str) -> DataFrame:
     """How often two genres are listed on one film."""
     return reports.genre_pairs(_star(spark, root))
