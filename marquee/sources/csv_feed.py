@@ -111,3 +111,47 @@ def cast_failures(spark: SparkSession, path: str | Sequence[str], missing: Seque
     wide = raw.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*checks)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in typed])
     return wide.select("file_path", F.inline(rows)).filter(F.col("failures") > 0)
+
+
+def read_feed_csv_mixed_headers(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    missing: Sequence[str] = MISSING_TOKENS,
+    columns: Sequence[str] = FEED_COLUMNS,
+) -> DataFrame:
+    """Feed rows from headed CSV files whose column order may differ from file to file.
+
+    One pass reads every line raw with its file and position (files are read whole, so a
+    file's lines keep their order); each file's first line is its header. Joining the headers
+    (one row per file) back to the lines lets each value be picked by its header name. A file
+    holding a large share of all lines is split by the adaptive skew join, not sent to one task.
+    """
+    raw = (
+        spark.read.option("header", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .csv(path if isinstance(path, str) else list(path))
+    )
+    fields = raw.columns
+    lines = raw.select(
+        F.array(*[F.col(c) for c in fields]).alias("_values"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    firsts = lines.groupBy("file_path").agg(F.min("_order").alias("_order"))
+    headers = lines.join(firsts, ["file_path", "_order"]).select(
+        "file_path", F.transform("_values", lambda h: F.lower(F.trim(h))).alias("_header"), "_order"
+    ).withColumnRenamed("_order", "_header_order")
+    body = lines.join(headers, "file_path").filter(F.col("_order") != F.col("_header_order"))
+
+    def value(c: str):
+        position = F.array_position("_header", c.lower())
+        text = F.when(position > 0, F.element_at("_values", position.cast("int")))
+        cleaned = null_tokens(text, list(missing))
+        dtype = FEED_TYPES[c].simpleString()
+        return (cleaned if dtype == "string" else cleaned.try_cast(dtype)).alias(c)
+
+    return body.select(*[value(c) for c in columns], "file_path", "received_at")

@@ -48,13 +48,16 @@ def test_csv_round_trip_of_feed_lines(spark, small_root, scratch):
             "description", "director", "stars", "votes", "gross_millions"]
     write_feed_csv(source.select(*reversed(cols), "source_file"), folder, partition_by=["source_file"])
     back = read_feed_csv(spark, folder).select("source_file", *cols)
-    blanked = source.select("source_file", *[F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c)
-                                            for c, t in source.select(*cols).dtypes for _ in [0]])
     blanked = source.select(
         "source_file",
         *[(F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c)).alias(c) for c, t in source.select(*cols).dtypes],
     )
     assert back.exceptAll(blanked).count() == 0 and blanked.exceptAll(back).count() == 0
+    from marquee.sources.csv_feed import read_feed_csv_mixed_headers
+
+    mixed = read_feed_csv_mixed_headers(spark, folder).select(*cols)
+    plain = back.select(*cols)
+    assert mixed.exceptAll(plain).count() == 0 and plain.exceptAll(mixed).count() == 0
 
 
 def test_schema_problems():
@@ -191,3 +194,22 @@ def test_catalog_tables_follow_published_versions(spark, scratch):
     store.publish(spark.createDataFrame([(2,), (3,)], "k int"), scratch, "t", database=db)
     assert sorted(r["k"] for r in spark.table(f"{db}.t").collect()) == [2, 3]
     assert sorted(r["k"] for r in spark.table("t").collect()) == [2, 3]
+
+
+def test_csv_files_with_different_header_orders(spark, scratch):
+    from marquee.sources.csv_feed import read_feed_csv_mixed_headers
+
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    cols = ["movie_id", "title", "year", "certificate", "runtime_minutes", "genre", "rating", "metascore",
+            "description", "director", "stars", "votes", "gross_millions"]
+    # Two made-up files listing the same columns in different orders.
+    first = dict(zip(cols, ["tt1", '"One, two"', "2001", "PG", "90", "Drama", "7.1", "NA", "d", "D", "A", "10", "1.00"]))
+    second = dict(zip(cols, ["tt2", "Two", "2002", "R", "95", "Comedy", "6.0", "50", '"x\ny"', "E", "B", "20", ""]))
+    for name, row, order in [("a.csv", first, cols), ("b.csv", second, list(reversed(cols)))]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(",".join(order) + "\n" + ",".join(row[c] for c in order) + "\n")
+    got = {r["movie_id"]: r for r in read_feed_csv_mixed_headers(spark, folder).collect()}
+    assert got["tt1"]["title"] == "One, two" and got["tt1"]["metascore"] is None and got["tt1"]["year"] == 2001
+    assert got["tt2"]["description"] == "x\ny" and got["tt2"]["gross_millions"] is None
+    assert got["tt2"]["votes"] == 20 and str(got["tt2"]["rating"]) == "6.0"
