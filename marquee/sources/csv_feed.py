@@ -154,4 +154,7 @@ def read_feed_csv_mixed_headers(
         dtype = FEED_TYPES[c].simpleString()
         return (cleaned if dtype == "string" else cleaned.try_cast(dtype)).alias(c)
 
-    return body.select(*[value(c) for c in columns], "file_path", "received_at")
+    # line_position orders a file's lines as they appear in it (read before any shuffle).
+    return body.select(
+        *[value(c) for c in columns], "file_path", "received_at", F.col("_order").alias("line_position")
+    )

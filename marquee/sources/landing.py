@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FEED_COLUMNS
-from .csv_feed import read_feed_csv
+from .csv_feed import read_feed_csv, read_feed_csv_mixed_headers
 
 
 def day_rows(feed: DataFrame, day: str | dt.date) -> DataFrame:
@@ -30,7 +30,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def read_landing_day(spark: SparkSession, landing_root: str, day: str | dt.date, **csv_options) -> DataFrame | None:
+def read_landing_day(
+    spark: SparkSession, landing_root: str, day: str | dt.date, mixed_headers: bool = False, **csv_options
+) -> DataFrame | None:
     """Read one day's landing folder as feed lines; None when the folder does not exist.
 
     A missing folder means no delivery that day, which is not an error. The result has the
@@ -38,11 +40,15 @@ def read_landing_day(spark: SparkSession, landing_root: str, day: str | dt.date,
     ``<landing folder name>/<day>/<file name>``, line_no counting data lines from 1 within
     each file, received_at from the file's modification time, then the thirteen columns.
     Files are read whole (quoted line breaks allowed), so a file's lines keep their order.
+    With ``mixed_headers`` each file's own header decides its column order.
     """
     folder = day_folder(landing_root, day)
     if not _exists(spark, folder):
         return None
-    rows = read_feed_csv(spark, folder, **csv_options).withColumn("_order", F.monotonically_increasing_id())
+    if mixed_headers:
+        rows = read_feed_csv_mixed_headers(spark, folder, **csv_options).withColumnRenamed("line_position", "_order")
+    else:
+        rows = read_feed_csv(spark, folder, **csv_options).withColumn("_order", F.monotonically_increasing_id())
     prefix = f"{landing_root.rstrip('/').rsplit('/', 1)[-1]}/{day}/"
     # One window partition per file: a file is already a single split when read whole.
     line = F.row_number().over(Window.partitionBy("file_path").orderBy("_order"))

@@ -183,6 +183,8 @@ def test_landing_day_folder(spark, scratch):
     ]
     assert all(str(r["load_date"]) == "2026-10-15" and r["received_at"] is not None for r in rows)
     assert rows[1]["description"] == "two\nlines"
+    mixed = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15", mixed_headers=True)
+    assert sorted(tuple(r) for r in mixed.collect()) == sorted(tuple(r) for r in rows)
     assert read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-16") is None
 
 
