@@ -342,3 +342,24 @@ def history_consistency(versions: DataFrame, catalog: DataFrame, tracked: Sequen
         ),
     )
     return problems
+
+
+def delivery_status_by_day(landing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per delivery day: files expected, arrived on their day, arrived later, missing, and the
+    distinct lines found. Feed lines are aggregated per file first, so the join only sees one
+    row per file."""
+    lines = feed.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_lines"))
+    arrived = F.to_date("arrived_at")
+    return (
+        landing.join(per_file, "source_file", "left")
+        .groupBy("load_date")
+        .agg(
+            F.count(F.lit(1)).alias("files_expected"),
+            F.count_if(arrived == F.col("load_date")).alias("on_time"),
+            F.count_if(arrived > F.col("load_date")).alias("late"),
+            F.count_if(F.col("arrived_at").isNull()).alias("missing"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines_found"),
+        )
+        .orderBy("load_date")
+    )

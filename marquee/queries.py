@@ -386,6 +386,11 @@ def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_deliveries(read_landing_files(spark, root))
 
 
+def delivery_status_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Files expected, on time, late and missing, and lines found, per delivery day."""
+    return quality.delivery_status_by_day(read_landing_files(spark, root), read_feed(spark, root))
+
+
 def history_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Gaps, open versions, current-version counts and catalog disagreements in the history."""
     return quality.history_consistency(
