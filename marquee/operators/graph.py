@@ -10,13 +10,15 @@ diameter (in hops), and each round costs one small count on the driver to test f
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, group: str, item: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, group: str, item: str) -> DataFrame:
     """(item, component, component_size): component is the smallest item of its component.
 
     Min-label propagation: every group takes the smallest label among its items, every item
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
     """
     links = reliable_checkpoint(edges.select(group, item).distinct())
     labels = reliable_checkpoint(links.select(item).distinct().withColumn("label", F.col(item)))
-    for _ in range(max_rounds):
+    while True:
         group_labels = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         proposed = links.join(group_labels, group).groupBy(item).agg(F.min("label").alias("next"))
         hopped = labels.join(proposed, item, "left").select(
@@ -45,13 +47,11 @@ def connected_components(edges: DataFrame, group: str, item: str, max_rounds: in
         labels = step.drop("_moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(item, F.col("label").alias("component"), "component_size")
 
 
-def hops_from(edges: DataFrame, group: str, item: str, seed: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def hops_from(edges: DataFrame, group: str, item: str, seed: DataFrame) -> DataFrame:
     """(item, hops): least number of item-to-item links from the seed items (hops 0).
 
     Breadth-first: each round expands the frontier to the groups it belongs to that were not
@@ -61,7 +61,7 @@ def hops_from(edges: DataFrame, group: str, item: str, seed: DataFrame, max_roun
     reached = reliable_checkpoint(seed.select(item).distinct().withColumn("hops", F.lit(0)))
     frontier = reached
     used_groups = None
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         groups = links.join(frontier.select(item), item).select(group).distinct()
         if used_groups is not None:
             groups = groups.join(used_groups, group, "left_anti")
@@ -72,4 +72,3 @@ def hops_from(edges: DataFrame, group: str, item: str, seed: DataFrame, max_roun
             return reached
         used_groups = groups if used_groups is None else reliable_checkpoint(used_groups.unionByName(groups))
         reached = reliable_checkpoint(reached.unionByName(frontier))
-    raise RuntimeError(f"frontier still growing after {max_rounds} rounds")
