@@ -146,7 +146,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = reliable_checkpoint(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, halves array<long>"))
     known = signed.filter("content IS NOT NULL AND doc_id IS NOT NULL")
-    classes = known.groupBy("content").agg(F.min("doc_id").alias("class_id"))
+    # Stored, so that the join can split a large class.
+    classes = reliable_checkpoint(known.groupBy("content").agg(F.min("doc_id").alias("class_id")))
     member = reliable_checkpoint(known.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id"))
 
     left, right = F.slice("halves", 1, LEFT_KEYS), F.slice("halves", LEFT_KEYS + 1, RIGHT_KEYS)
