@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+
 _SPACE = " \t\n\v\f\r"
 
 
@@ -61,9 +63,11 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
     if no other document has them. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hashed = docs.mapInArrow(_hash_lines(min_chars), "doc_id long, hashes array<binary>")
+    hashed = reliable_checkpoint(docs.mapInArrow(_hash_lines(min_chars), "doc_id long, hashes array<binary>"))
     lines = hashed.select("doc_id", F.explode("hashes").alias("hash"))
-    repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id")).filter(F.col("documents") >= min_documents)
+    counted = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id"))
+    # Stored, so that the join below can split the documents that share a very common line.
+    repeated = reliable_checkpoint(counted.filter(F.col("documents") >= min_documents))
     losers = lines.join(repeated, "hash").filter(~F.col("doc_id").eqNullSafe(F.col("last_id"))).groupBy("doc_id").agg(F.collect_set("hash").alias("gone"))
     marked = docs.join(losers.withColumnRenamed("doc_id", "loser"), F.col("doc_id").eqNullSafe(F.col("loser")), "left")
     return marked.select("doc_id", "text", "gone").mapInArrow(_reassemble(min_chars), "doc_id long, text string, n_lines long, n_dropped long")

@@ -83,7 +83,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     digests = reliable_checkpoint(pages.select("page_id", "html").mapInArrow(_digests, "page_id long, digest string"))
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    counted = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    first = reliable_checkpoint(counted.filter("copies > 1"))  # stored, so that the join can split a large group of copies
     copies = digests.join(first, "digest").filter("page_id <> first_id").groupBy("page_id").agg(F.collect_set(F.struct("digest", "first_id")).alias("copied"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
