@@ -43,7 +43,8 @@ def _train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
 
     The dictionary only affects the size of the files. Too few samples give an empty one.
     """
-    texts = [row.text for row in docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text")).filter("text <> ''").limit(SAMPLE_DOCUMENTS).toLocalIterator()]
+    drawn = docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text")).filter("text <> ''").limit(SAMPLE_DOCUMENTS)
+    texts = [row.text for row in drawn.collect()]  # reads only as many partitions as it needs
     samples = []
     for ids, counts in encoder(tokenizer).batches(texts):
         samples += [_serialize(x[:SAMPLE_TOKENS])[0] for x in np.split(ids, np.cumsum(counts)[:-1])]
