@@ -27,7 +27,7 @@ def exact_mean_of_decimal(c: str | Column, places: int = 2, precision: int = 10)
 
 def exact_mean_of_int(c: str | Column, places: int = 0, precision: int = 10) -> Column:
     """Mean of an integer column, computed in decimal arithmetic and rounded half away from zero."""
-    value = _col(c).cast("decimal(20,0)")
+    value = _col(c).cast("decimal(10,0)")  # leaves the quotient enough places to round right
     return F.round(F.try_divide(F.sum(value), F.count(value)), places).cast(f"decimal({precision},{places})")
 
 

@@ -76,11 +76,12 @@ def upsert_scd1(
     replaying a batch changes nothing.
     """
     ts = run_timestamp(run_ts)
-    current = reliable_checkpoint(current.select(*MOVIE_COLUMNS))
     batch = with_stored_metascore(current).select(*MOVIE_COLUMNS).alias("n")
     old = stored.select("movie_key", *MOVIE_COLUMNS, "created_at", "updated_at").alias("o")
+    # Stored once: its matched rows give the merged films, the others the new ones.
     joined = batch.join(old, F.col("n.movie_id") == F.col("o.movie_id"), "full_outer")
     kept = joined.filter(F.col("o.movie_id").isNotNull())
+    unseen = joined.filter(F.col("o.movie_id").isNull()).select(*[F.col(f"n.{c}").alias(c) for c in MOVIE_COLUMNS])
     changed = F.col("n.movie_id").isNotNull() & ~same_values("n", "o", tracked)
     merged = kept.select(
         F.col("o.movie_key").alias("movie_key"),
@@ -88,7 +89,7 @@ def upsert_scd1(
         F.col("o.created_at").alias("created_at"),
         F.when(changed, ts).otherwise(F.col("o.updated_at")).alias("updated_at"),
     )
-    inserted = new_films(stored, current).select(
+    inserted = dense_keys(unseen, ["movie_id"], "movie_key", start=_next_key(stored)).select(
         "movie_key", *MOVIE_COLUMNS, ts.alias("created_at"), ts.alias("updated_at")
     )
     return merged.unionByName(inserted)
@@ -148,7 +149,7 @@ def changes_by_day(stored: DataFrame, feed: DataFrame, tracked: Sequence[str] =
         F.lag(state).over(w).alias("_prev"),
         (F.row_number().over(w) == 1).alias("_first"),
     )
-    stored_state = stored.select("movie_id", F.struct(*[F.col(c) for c in tracked]).alias("_stored"))
+    stored_state = with_stored_metascore(stored).select("movie_id", F.struct(*[F.col(c) for c in tracked]).alias("_stored"))
     joined = with_prev.join(stored_state, "movie_id", "left")
     before = F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev"))
     same = F.lit(True)
@@ -276,7 +277,7 @@ def field_changes(stored: DataFrame, feed: DataFrame, tracked: Sequence[str] = T
         "movie_id", "load_date", state.alias("_now"), F.lag(state).over(w).alias("_prev"),
         (F.row_number().over(w) == 1).alias("_first"),
     )
-    stored_state = stored.select(
+    stored_state = with_stored_metascore(stored).select(
         "movie_id", F.struct(*[F.col(c).cast("string").alias(c) for c in tracked]).alias("_stored")
     )
     joined = with_prev.join(stored_state, "movie_id", "left")

@@ -11,7 +11,9 @@ written.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +28,7 @@ from .snapshot import current_films
 log = logging.getLogger(__name__)
 
 QUALITY_TABLE = "load_violations"
+VISIBLE_TABLE = "visible_versions"
 
 
 @dataclass
@@ -37,6 +40,37 @@ class Warehouse:
     database_prefix: str | None = None
     written: dict[str, int] = field(default_factory=dict)
     read_counts: dict[str, int] = field(default_factory=dict)
+    _new: dict[str, str] = field(default_factory=dict)
+    _depth: int = 0
+
+    @contextmanager
+    def run(self) -> Iterator[None]:
+        """Tables published inside become visible to readers together, when the run ends.
+
+        The run itself reads its own new versions. A run that fails shows none of them. Runs
+        may be nested; the outermost one counts.
+        """
+        self._depth += 1
+        try:
+            yield
+            if self._depth == 1 and self._new:
+                versions = self._visible() | self._new
+                rows = self.spark.createDataFrame(sorted(versions.items()), "table_name string, version string")
+                store.publish(rows.coalesce(1), self.root.rstrip("/"), VISIBLE_TABLE)
+                for table, version in self._new.items():
+                    store.switch_readers(self.spark, self._layer_root(table), table, version, self._database(table))
+        finally:
+            self._depth -= 1
+            if not self._depth:
+                self._new = {}
+
+    def _visible(self) -> dict[str, str]:
+        """The version of each table that readers see."""
+        stored = store.read_latest(self.spark, self.root.rstrip("/"), VISIBLE_TABLE)
+        return {r["table_name"]: r["version"] for r in stored.collect()} if stored is not None else {}
+
+    def _version(self, table: str) -> str | None:
+        return self._new.get(table) or self._visible().get(table)
 
     def _layer_root(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer_of(table)}"
@@ -45,13 +79,13 @@ class Warehouse:
         return f"{self.database_prefix}{layer_of(table)}" if self.database_prefix else None
 
     def read(self, table: str) -> DataFrame:
-        stored = store.read_latest(self.spark, self._layer_root(table), table)
-        if stored is None:
+        version = self._version(table)
+        if version is None:
             raise LookupError(f"table {table} has not been written under {self.root}")
-        return stored
+        return self.spark.read.parquet(store.version_path(self._layer_root(table), table, version))
 
     def exists(self, table: str) -> bool:
-        return bool(store.list_versions(self.spark, self._layer_root(table), table))
+        return self._version(table) is not None
 
     def publish(self, table: str, df: DataFrame, version: str | None = None) -> DataFrame:
         """Write a new version of ``table`` and record the rows written (observed during the write).
@@ -62,10 +96,17 @@ class Warehouse:
         _check_declared(table, df)
         obs = Observation(f"rows_{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        stored = store.publish(observed, self._layer_root(table), table, version, self._database(table))
+        version = version or store.new_version()
+        path = store.version_path(self._layer_root(table), table, version)
+        observed.write.mode("errorifexists").parquet(path)
         self.written[table] = int(obs.get["rows"])
         log.info("wrote %s rows to %s", self.written[table], table)
-        return stored
+        if self._depth:
+            self._new[table] = version
+        else:
+            with self.run():
+                self._new[table] = version
+        return self.spark.read.parquet(path)
 
     def row_metrics(self) -> DataFrame:
         """(table_name, rows_read, rows_written) for the tables this run wrote.
@@ -78,26 +119,16 @@ class Warehouse:
 
     def publish_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables as concurrent Spark jobs sharing the cluster."""
-        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 4))) as pool:
+        with self.run(), ThreadPoolExecutor(max_workers=max(1, min(len(tables), 4))) as pool:
             futures = {name: pool.submit(self.publish, name, df) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
     def declare(self) -> None:
         """Create the eleven typed warehouse tables, empty, where they do not exist yet."""
-        absent = [
-            (table, schema)
-            for tables in WAREHOUSE_SCHEMAS.values()
-            for table, schema in tables.items()
-            if not self.exists(table)
-        ]
-
-        def create(table, schema):
-            empty = self.spark.createDataFrame([], schema)
-            store.publish(empty, self._layer_root(table), table, "r0", self._database(table))
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            for f in [pool.submit(create, t, s) for t, s in absent]:
-                f.result()
+        known = self._visible() | self._new
+        absent = {t: schema for tables in WAREHOUSE_SCHEMAS.values() for t, schema in tables.items() if t not in known}
+        if absent:
+            self.publish_all({t: self.spark.createDataFrame([], schema) for t, schema in absent.items()})
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``table`` with ``rows`` added, matching columns by name.
@@ -112,9 +143,10 @@ class Warehouse:
 
     def truncate(self, tables: list[str]) -> None:
         """Replace each table by an empty version with the same columns."""
-        for table in tables:
-            schema = self.read(table).schema if self.exists(table) else table_schema(table)
-            self.publish(table, self.spark.createDataFrame([], schema))
+        with self.run():
+            for table in tables:
+                schema = self.read(table).schema if self.exists(table) else table_schema(table)
+                self.publish(table, self.spark.createDataFrame([], schema))
 
     def counts(self, tables: list[str]) -> DataFrame:
         """(table_name, row_count) for tables written by this run, in the given order."""
@@ -150,14 +182,17 @@ def _checked_current(feed: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 def load_staging_and_dims(wh: Warehouse, feed: DataFrame, run_ts: str | None = None) -> DataFrame:
     """Stage the current films and load the four keyed dimensions; returns the eight counts."""
     current, checks, lines_read = _checked_current(feed)
-    wh.declare()
-    wh.publish_all(star.build_staging(current, run_ts))
-    stg = wh.read("stg_movies")
-    films = wh.written["stg_movies"]
-    wh.read_counts.update({t: lines_read for t in STAGING_TABLES})
-    wh.read_counts.update({t: films for t in DIMENSION_TABLES})
-    dims = star.build_dimensions_concurrently(stg, run_ts)
-    wh.publish_all({**dims, QUALITY_TABLE: checks.withColumn("checked_at", star.run_timestamp(run_ts))})
+    with wh.run():
+        wh.declare()
+        wh.publish_all(star.build_staging(current, run_ts))
+        stg = wh.read("stg_movies")
+        films = wh.written["stg_movies"]
+        wh.read_counts.update({t: lines_read for t in STAGING_TABLES})
+        wh.read_counts.update({t: films for t in DIMENSION_TABLES})
+        dims = star.build_dimensions_concurrently(stg, run_ts)
+        wh.publish_all({**dims, QUALITY_TABLE: checks.withColumn("checked_at", star.run_timestamp(run_ts))})
+    for table, n in wh.read_counts.items():
+        log.info("%s: read %s rows, wrote %s", table, n, wh.written.get(table))
     return wh.counts([*STAGING_TABLES, "dim_movies", "dim_directors", "dim_genres", "dim_actors"])
 
 
@@ -215,12 +250,45 @@ def build_views(wh: Warehouse) -> DataFrame:
 
 def full_refresh(wh: Warehouse, feed: DataFrame, run_ts: str | None = None) -> DataFrame:
     """Rebuild the whole warehouse from the feed; returns the row count of every table."""
-    load_staging_and_dims(wh, feed, run_ts)
-    load_fact_and_bridges(wh, run_ts)
-    build_views(wh)
+    with wh.run():
+        load_staging_and_dims(wh, feed, run_ts)
+        load_fact_and_bridges(wh, run_ts)
+        build_views(wh)
     return wh.counts([*STAGING_TABLES, *CORE_TABLES, *VIEW_NAMES])
 
 
+def append_to_dimensions(wh: Warehouse, current: DataFrame, run_ts: str | None = None) -> DataFrame:
+    """Append the films and names of ``current`` that the four dimensions lack, keyed after the largest key.
+
+    Absent tables are created; stored rows stay as they are. Returns (table_name, rows_before,
+    rows_appended, rows_after).
+    """
+    ts = star.run_timestamp(run_ts)
+    current = reliable_checkpoint(current)
+    rows = []
+    with wh.run():
+        for table in DIMENSION_TABLES:
+            stored = wh.read(table) if wh.exists(table) else wh.spark.createDataFrame([], table_schema(table))
+            if table == "dim_movies":
+                added = incremental.new_films(stored, current).withColumn("created_at", ts).withColumn("updated_at", ts)
+            else:
+                known = stored.select(NATURAL_KEYS[table][1])
+                added = incremental.append_names(stored, current, table, run_ts).join(known, known.columns[0], "left_anti")
+            before = stored.count()
+            wh.append(table, reliable_checkpoint(added.select(*stored.columns)))
+            rows.append((table, before, wh.written[table] - before, wh.read(table).count()))
+    return wh.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
+
+
+def truncate_core(wh: Warehouse) -> DataFrame:
+    """Empty the core tables, those that refer to others first; (table_name, rows_removed, rows_left)."""
+    tables = [t for t in CORE_TABLES if t not in DIMENSION_TABLES] + [t for t in CORE_TABLES if t in DIMENSION_TABLES]
+    removed = {t: wh.read(t).count() for t in tables}
+    wh.truncate(tables)
+    rows = [(t, n, wh.read(t).count()) for t, n in removed.items()]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
+
+
 def load_summary_long(wh: Warehouse) -> DataFrame:
     """(table_name, row_count) for the seven core tables and the four views, as stored."""
     tables = [*CORE_TABLES, *VIEW_NAMES]
@@ -246,7 +314,9 @@ def export_views(wh: Warehouse, films: DataFrame, genres: DataFrame, out_dir: st
         stored = wh.publish(name, view)
         path = f"{out_dir.rstrip('/')}/{name}"
         order = _view_order(name)
-        stored.orderBy(*order).coalesce(1).write.mode("overwrite").csv(path, header=True, escape='"')
+        stored.orderBy(*order).coalesce(1).write.mode("overwrite").csv(
+            path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
         counts.append((name, wh.spark.read.csv(path, header=True, escape='"', multiLine=True).count()))
     return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
 

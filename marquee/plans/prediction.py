@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import distinct_tokens
+from ..session import reliable_checkpoint
 
 NUMERIC = ["year_f", "runtime_f", "log_votes", "metascore_f", "log_gross", "director_mean"]
 
@@ -57,13 +58,14 @@ def rating_predictions(
     star: DataFrame, holdout_percent: int = 20, smoothing: float = 20.0, reg_param: float = 0.05
 ) -> DataFrame:
     """(movie_id, split, rating, prediction) for every star film with a 0-10 rating."""
-    rows = _with_director_mean(_base(star, holdout_percent), smoothing)
+    rows = reliable_checkpoint(_with_director_mean(_base(star, holdout_percent), smoothing))  # read by every fitting step
+    genres = rows.select(F.explode("genres_f").alias("g")).distinct().count()
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=NUMERIC, outputCols=[f"{c}_i" for c in NUMERIC], strategy="median"),
             StringIndexer(inputCol="certificate_f", outputCol="certificate_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["certificate_ix"], outputCols=["certificate_vec"], handleInvalid="keep"),
-            CountVectorizer(inputCol="genres_f", outputCol="genres_vec", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="genres_f", outputCol="genres_vec", binary=True, minDF=1.0, vocabSize=max(1, genres)),
             VectorAssembler(
                 inputCols=[f"{c}_i" for c in NUMERIC] + ["certificate_vec", "genres_vec"],
                 outputCol="features",

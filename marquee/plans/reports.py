@@ -31,7 +31,9 @@ from ..functions.measures import (
 )
 from ..functions.text import contains_ignore_case, distinct_tokens, salted_sha256, split_list
 from ..operators.graph import connected_components, hops_from
+from ..operators.latest import latest_per_key
 from ..operators.numbering import number_within_groups
+from ..schemas import DELIVERY_ORDER
 from ..session import reliable_checkpoint
 from .views import FILM_MEASURES, director_stats, film_actors, film_genres
 
@@ -51,10 +53,10 @@ def _ranked(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 # ---- distributions -------------------------------------------------------------------------
 
 
-def rating_histogram(star: DataFrame, bins: int = 10) -> DataFrame:
+def rating_histogram(star: DataFrame) -> DataFrame:
     """Films per rating bin 1..10 (b-1 <= r < b, 10.0 in bin 10), empty bins as 0."""
     counts = star.select(rating_bin("rating").alias("bin")).filter(F.col("bin").isNotNull()).groupBy("bin").count()
-    all_bins = star.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    all_bins = star.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("bin"))
     return (
         all_bins.join(F.broadcast(counts), "bin", "left")
         .select("bin", F.coalesce("count", F.lit(0)).cast("bigint").alias("films"))
@@ -83,23 +85,64 @@ def certificate_stats(star: DataFrame) -> DataFrame:
     return per_code.select("certificate", "films", (F.col("films") / total).cast("double").alias("share"), "avg_gross_millions")
 
 
-def certificate_box_plot(star: DataFrame) -> DataFrame:
-    """Minimum, quartiles, median and maximum rating per certificate (linear interpolation)."""
-    q = F.percentile(F.col("rating").cast("double"), [0.25, 0.5, 0.75])
-    return star.groupBy("certificate").agg(
-        F.min("rating").cast("double").alias("min_rating"),
+def certificate_box_plot(star: DataFrame, value: str | Column = "rating", name: str = "rating") -> DataFrame:
+    """Minimum, quartiles, median and maximum of ``value`` per certificate (linear interpolation)."""
+    rows = star.select("certificate", (F.col(value) if isinstance(value, str) else value).cast("double").alias("_v"))
+    q = F.percentile("_v", [0.25, 0.5, 0.75])
+    return rows.groupBy("certificate").agg(
+        F.min("_v").alias(f"min_{name}"),
         q.alias("_q"),
-        F.max("rating").cast("double").alias("max_rating"),
+        F.max("_v").alias(f"max_{name}"),
     ).select(
         "certificate",
-        "min_rating",
+        f"min_{name}",
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
-        "max_rating",
+        f"max_{name}",
     )
 
 
+def revenue_box_plot(star: DataFrame) -> DataFrame:
+    """The spread of gross per certificate, a missing gross as 0."""
+    return certificate_box_plot(star, _gross(), "gross")
+
+
+def certificate_mix_by_decade(star: DataFrame) -> DataFrame:
+    """Films per decade and certificate, and their share of the decade's films."""
+    films = star.groupBy(decade("year").alias("decade"), "certificate").agg(F.count(F.lit(1)).alias("films"))
+    # The window runs over one row per certificate of a decade.
+    return films.withColumn("share", F.col("films") / F.sum("films").over(Window.partitionBy("decade")))
+
+
+def search_by_director(star: DataFrame, text: str) -> DataFrame:
+    """Films whose director's name contains ``text``, ignoring case; an empty text finds all."""
+    return star.filter(contains_ignore_case("director", text)).select(
+        "movie_id", "title", "year", F.col("director").alias("director_name")
+    )
+
+
+def trending_films(feed: DataFrame, top: int = 10) -> DataFrame:
+    """Per week (from Monday) the ``top`` films that gained the most votes between deliveries.
+
+    A day's gain is what its greatest vote count adds to that of all earlier days; a film's
+    first day gives none. The windows see one row per film and delivery day, or per film and week.
+    """
+    daily = feed.filter("votes > 0").groupBy("movie_id", "load_date").agg(F.max("votes").cast("bigint").alias("votes"))
+    earlier = Window.partitionBy("movie_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    gain = F.greatest(F.col("votes") - F.max("votes").over(earlier), F.lit(0))
+    weekly = (
+        daily.select("movie_id", F.trunc("load_date", "week").alias("week_start"), gain.alias("gain"))
+        .groupBy("week_start", "movie_id")
+        .agg(F.sum("gain").alias("votes_gained"))
+        .filter("votes_gained > 0")
+    )
+    place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("votes_gained"), "movie_id"))
+    chart = weekly.withColumn("rank", place).filter(F.col("rank") <= top)
+    titles = latest_per_key(feed.join(chart.select("movie_id").distinct(), "movie_id", "left_semi"), ["movie_id"], DELIVERY_ORDER)
+    return chart.join(titles.select("movie_id", "title"), "movie_id").select("week_start", "rank", "movie_id", "title", "votes_gained")
+
+
 def approx_certificate_quantiles(star: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of votes per certificate from a bounded-size quantile sketch."""
     q = F.percentile_approx("votes", [0.25, 0.5, 0.75], accuracy)
@@ -373,24 +416,29 @@ def movie_vs_genre(star: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_within(star: DataFrame, column: str, kind: str, count: str) -> DataFrame:
+    """Films per unordered pair of different tokens of a list column.
+
+    Each film's pairs are built inside its own row, from its sorted distinct tokens.
+    """
+
+    def with_later(tokens: Column) -> Column:
+        later = lambda a, i: F.transform(F.slice(tokens, i + 2, F.size(tokens)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+        return F.flatten(F.transform(tokens, later))
+
+    tokens = star.select(F.array_sort(distinct_tokens(column)).alias("tokens")).filter(F.size("tokens") > 1)
+    pairs = tokens.select(F.explode(with_later(F.col("tokens"))).alias("p"))
+    return pairs.groupBy(F.col("p.a").alias(f"{kind}_a"), F.col("p.b").alias(f"{kind}_b")).agg(F.count(F.lit(1)).alias(count))
+
+
 def genre_pairs(star: DataFrame) -> DataFrame:
     """Films listing both genres, per unordered pair of different genres."""
-    genres = reliable_checkpoint(star.select("movie_id", F.explode(distinct_tokens("genre")).alias("g")))
-    a, b = genres.alias("a"), genres.alias("b")
-    pairs = a.join(b, (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.g") < F.col("b.g")))
-    return pairs.groupBy(F.col("a.g").alias("genre_a"), F.col("b.g").alias("genre_b")).agg(
-        F.count(F.lit(1)).alias("films")
-    )
+    return _pairs_within(star, "genre", "genre", "films")
 
 
 def actor_collaborations(star: DataFrame) -> DataFrame:
     """Shared films per unordered pair of different actors (the collaboration edges)."""
-    cast_rows = reliable_checkpoint(star.select("movie_id", F.explode(distinct_tokens("stars")).alias("actor")))
-    a, b = cast_rows.alias("a"), cast_rows.alias("b")
-    pairs = a.join(b, (F.col("a.movie_id") == F.col("b.movie_id")) & (F.col("a.actor") < F.col("b.actor")))
-    return pairs.groupBy(F.col("a.actor").alias("actor_a"), F.col("b.actor").alias("actor_b")).agg(
-        F.count(F.lit(1)).alias("shared_movies")
-    )
+    return _pairs_within(star, "stars", "actor", "shared_movies")
 
 
 def actor_director_pairs(star: DataFrame) -> DataFrame:

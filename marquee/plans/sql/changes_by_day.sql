@@ -23,7 +23,7 @@ ordered AS (
 status AS (
     SELECT o.load_date,
            CASE WHEN o.k = 1 AND c.movie_id IS NULL THEN 'inserted'
-                WHEN o.k = 1 THEN CASE WHEN o.title IS NOT DISTINCT FROM c.title AND o.year IS NOT DISTINCT FROM c.year AND o.certificate IS NOT DISTINCT FROM c.certificate AND o.runtime_minutes IS NOT DISTINCT FROM c.runtime_minutes AND o.rating IS NOT DISTINCT FROM c.rating AND o.metascore IS NOT DISTINCT FROM c.metascore AND o.description IS NOT DISTINCT FROM c.description THEN 'unchanged' ELSE 'updated' END
+                WHEN o.k = 1 THEN CASE WHEN o.title IS NOT DISTINCT FROM c.title AND o.year IS NOT DISTINCT FROM c.year AND o.certificate IS NOT DISTINCT FROM c.certificate AND o.runtime_minutes IS NOT DISTINCT FROM c.runtime_minutes AND o.rating IS NOT DISTINCT FROM c.rating AND o.metascore IS NOT DISTINCT FROM coalesce(c.metascore, 0) AND o.description IS NOT DISTINCT FROM c.description THEN 'unchanged' ELSE 'updated' END
                 ELSE CASE WHEN o.title IS NOT DISTINCT FROM o.p_title AND o.year IS NOT DISTINCT FROM o.p_year AND o.certificate IS NOT DISTINCT FROM o.p_certificate AND o.runtime_minutes IS NOT DISTINCT FROM o.p_runtime_minutes AND o.rating IS NOT DISTINCT FROM o.p_rating AND o.metascore IS NOT DISTINCT FROM o.p_metascore AND o.description IS NOT DISTINCT FROM o.p_description THEN 'unchanged' ELSE 'updated' END
            END AS s
     FROM ordered o LEFT JOIN film_catalog c ON o.movie_id = c.movie_id

@@ -20,7 +20,7 @@ with_before AS (
            CASE WHEN o.k = 1 THEN c.certificate::VARCHAR ELSE o.p_certificate END AS before_certificate,
            CASE WHEN o.k = 1 THEN c.runtime_minutes::VARCHAR ELSE o.p_runtime_minutes END AS before_runtime_minutes,
            CASE WHEN o.k = 1 THEN c.rating::VARCHAR ELSE o.p_rating END AS before_rating,
-           CASE WHEN o.k = 1 THEN c.metascore::VARCHAR ELSE o.p_metascore END AS before_metascore,
+           CASE WHEN o.k = 1 THEN coalesce(c.metascore, 0)::DECIMAL(5,2)::VARCHAR ELSE o.p_metascore END AS before_metascore,
            CASE WHEN o.k = 1 THEN c.description::VARCHAR ELSE o.p_description END AS before_description
     FROM ordered o LEFT JOIN film_catalog c ON o.movie_id = c.movie_id
 )

@@ -72,7 +72,7 @@ def staged_pairs(current: DataFrame, column: str, name: str) -> DataFrame:
 
 def keyed_films(current: DataFrame) -> DataFrame:
     """Current films with movie_key 1..N by ascending movie_id (checkpointed)."""
-    return dense_keys(current, ["movie_id"], "movie_key")
+    return current.join(dense_keys(current.select("movie_id"), ["movie_id"], "movie_key"), "movie_id")
 
 
 def dim_movies(keyed: DataFrame, run_ts: str | None = None) -> DataFrame:

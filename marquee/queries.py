@@ -1,7 +1,8 @@
 """The query catalogue: each function reads the stored tables under ``root`` and returns a DataFrame.
 
 Every function takes ``(spark, root)``, where ``root`` is the folder (or URI) holding the
-``<table>.parquet`` datasets. Results are lazy; nothing is collected to the driver.
+``<table>.parquet`` datasets. Results are DataFrames; many queries write
+intermediate tables to the shared checkpoint folder as soon as they are called.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from .plans import incremental, jobs, prediction, quality, reports, star, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
 from .schemas import HISTORY_TRACKED_COLUMNS, MOVIE_COLUMNS
-from .session import scratch_path
+from .session import reliable_checkpoint, scratch_path
 from .sources.tables import (
     read_catalog,
     read_certificates,
@@ -40,8 +41,8 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_movies(spark: SparkSession, root: str) -> DataFrame:
-    """The movie staging table: current films typed, missing metascore and gross as 0."""
-    return star.stage_movies(_current(spark, root))
+    """Replaces the movie staging table (current films, missing metascore and gross as 0); returns it as stored."""
+    return _warehouse(spark).publish("stg_movies", star.stage_movies(_current(spark, root)))
 
 
 def fact_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -84,19 +85,19 @@ def dim_actors(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_movie_performance(spark: SparkSession, root: str) -> DataFrame:
     """The performance fact with resolved film and director keys."""
-    current = _current(spark, root).select("movie_id", "director", "votes", "gross_millions")
+    current = reliable_checkpoint(_current(spark, root).select("movie_id", "director", "votes", "gross_millions"))
     return star.fact_movie_performance(star.keyed_films(current), star.dim_directors(current))
 
 
 def bridge_movie_genre(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (movie_key, genre_key) pairs."""
-    current = _current(spark, root).select("movie_id", "genre")
+    current = reliable_checkpoint(_current(spark, root).select("movie_id", "genre"))
     return star.bridge(star.keyed_films(current), star.dim_tokens(current, "genre"), "genre")
 
 
 def bridge_movie_actor(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (movie_key, actor_key) pairs."""
-    current = _current(spark, root).select("movie_id", "stars")
+    current = reliable_checkpoint(_current(spark, root).select("movie_id", "stars"))
     return star.bridge(star.keyed_films(current), star.dim_tokens(current, "stars"), "stars")
 
 
@@ -241,6 +242,26 @@ def certificate_box_plot(spark: SparkSession, root: str) -> DataFrame:
     return reports.certificate_box_plot(_star(spark, root))
 
 
+def revenue_box_plot(spark: SparkSession, root: str) -> DataFrame:
+    """Gross spread per certificate."""
+    return reports.revenue_box_plot(_star(spark, root))
+
+
+def certificate_mix_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of films per certificate in each decade."""
+    return reports.certificate_mix_by_decade(_star(spark, root))
+
+
+def search_by_director(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose director's name contains 'mar'."""
+    return reports.search_by_director(_star(spark, root), "mar")
+
+
+def trending_films(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films per week that gained the most votes."""
+    return reports.trending_films(read_feed(spark, root))
+
+
 def approx_certificate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate vote quartiles per certificate."""
     return reports.approx_certificate_quantiles(_star(spark, root))
@@ -428,6 +449,21 @@ def load_fact_and_bridges(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_fact_and_bridges(wh)
 
 
+def core_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the feed's new films and names to the dimensions; rows before, appended and after."""
+    wh = _warehouse(spark)
+    wh.publish("dim_movies", read_catalog(spark, root).select("movie_key", *MOVIE_COLUMNS, "created_at", "updated_at"))
+    return jobs.append_to_dimensions(wh, _current(spark, root), RUN_TS)
+
+
+def truncate_core(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the core tables from the feed, then empty them; rows removed and left per table."""
+    wh = _warehouse(spark)
+    jobs.load_staging_and_dims(wh, read_feed(spark, root))
+    jobs.load_fact_and_bridges(wh)
+    return jobs.truncate_core(wh)
+
+
 def load_summary_long(spark: SparkSession, root: str) -> DataFrame:
     """After a full refresh, the stored row count of each core table and view, one per row."""
     wh = _warehouse(spark)

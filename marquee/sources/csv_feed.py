@@ -8,9 +8,10 @@ null; all other text is kept exactly, leading and trailing spaces included.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import null_tokens
@@ -20,51 +21,71 @@ from ..schemas import FEED_COLUMNS, FEED_TYPES
 MISSING_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "None"]
 
 
-def read_feed_csv(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    multi_line: bool = True,
-    missing: Sequence[str] = MISSING_TOKENS,
-    columns: Sequence[str] = FEED_COLUMNS,
-) -> DataFrame:
-    """Feed rows from headed CSV files, typed and bound by header name, with their file path
-    and the file's modification time as received_at.
-
-    Columns outside the feed's thirteen, such as ``key=value`` folder partitions, are kept.
+def typed_value(text: Column, column: str) -> Column:
+    """Text as the declared type of a feed column; null where it does not parse.
 
-    The header names of the files decide which text column feeds which declared column, so a
-    file may list the columns in any order (all files of one read share one header layout).
-    ``multi_line`` allows quoted line breaks; it makes each file one split, so turn it off for
-    very large files known to hold none. Values that do not parse as their type become null.
+    Whole numbers may be written with decimals (``1999.0``), as exports of columns with missing
+    values do, so they are read as decimals first.
     """
+    dtype = FEED_TYPES[column].simpleString()
+    if dtype == "string":
+        return text
+    return text.try_cast("decimal(38,6)").try_cast(dtype) if dtype in ("int", "bigint") else text.try_cast(dtype)
+
+
+def _raw_lines(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """All lines, headers included, as (_values, folder partitions..., file_path, received_at, line_position)."""
     raw = (
-        spark.read.option("header", True)
+        spark.read.option("header", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", multi_line)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path if isinstance(path, str) else list(path))
     )
-    by_name = {c.lower(): c for c in raw.columns}
-    absent = [c for c in columns if c.lower() not in by_name]
-    if absent:
-        raise ValueError(f"feed files lack the columns {absent}")
-    typed = [
-        F.expr(f"try_cast(`{by_name[c.lower()]}` AS {FEED_TYPES[c].simpleString()})").alias(c)
-        if FEED_TYPES[c].simpleString() != "string"
-        else F.col(f"`{by_name[c.lower()]}`").alias(c)
-        for c in columns
-    ]
-    extra = [c for c in raw.columns if c.lower() not in {x.lower() for x in columns}]
-    cleaned = raw.select(
-        *[null_tokens(F.col(f"`{by_name[c.lower()]}`"), list(missing)).alias(by_name[c.lower()]) for c in columns],
-        *extra,
+    fields = [c for c in raw.columns if re.fullmatch(r"_c\d+", c)]
+    folders = [c for c in raw.columns if c not in fields]
+    return raw.select(
+        F.array(*fields).alias("_values"),
+        *folders,
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    )
-    return cleaned.select(*typed, *extra, "file_path", "received_at")
+        F.monotonically_increasing_id().alias("line_position"),
+    ), folders
+
+
+def _with_headers(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Data lines with ``_header``, the lower-case names of their own file's columns."""
+    lines, folders = _raw_lines(spark, path)
+    header = F.min_by(F.transform("_values", lambda h: F.lower(F.trim(h))), "line_position")
+    headers = lines.groupBy("file_path").agg(header.alias("_header"), F.min("line_position").alias("_first"))
+    return lines.join(headers, "file_path").filter(F.col("line_position") != F.col("_first")), folders
+
+
+def _text(column: str, missing: Sequence[str]) -> Column:
+    position = F.array_position("_header", column.lower()).cast("int")
+    return null_tokens(F.when(position > 0, F.try_element_at("_values", position)), list(missing))
+
+
+def read_feed_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    missing: Sequence[str] = MISSING_TOKENS,
+    columns: Sequence[str] = FEED_COLUMNS,
+) -> DataFrame:
+    """Feed rows from headed CSV files, with their file path, modification time and position.
+
+    Each file's own header says which field feeds which column, so files may order their
+    columns differently; a column that a file lacks reads as null. Columns from ``key=value``
+    folders are kept. Files are read whole (quoted line breaks are allowed), so
+    ``line_position`` orders a file's lines as they appear in it. Values that do not parse as
+    their type become null; ``cast_failures`` reports them.
+    """
+    body, folders = _with_headers(spark, path)
+    values = [typed_value(_text(c, missing), c).alias(c) for c in columns]
+    return body.select(*values, *folders, "file_path", "received_at", "line_position")
 
 
 def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -91,70 +112,12 @@ def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def cast_failures(spark: SparkSession, path: str | Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """(file_path, column_name, failures): non-missing text that does not parse as its type.
 
-    These are the values ``read_feed_csv`` turns into null, reported per file and column so a
-    bad delivery can be traced; one aggregation over the text as read.
+    These are the values ``read_feed_csv`` turns into null, counted per file and column so a
+    bad delivery can be traced.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path if isinstance(path, str) else list(path))
-    )
-    by_name = {c.lower(): c for c in raw.columns}
-    typed = [c for c in FEED_COLUMNS if FEED_TYPES[c].simpleString() != "string" and c.lower() in by_name]
-    checks = []
-    for c in typed:
-        text = null_tokens(F.col(f"`{by_name[c.lower()]}`"), list(missing))
-        parsed = F.expr(f"try_cast(`{by_name[c.lower()]}` AS {FEED_TYPES[c].simpleString()})")
-        checks.append(F.count_if(text.isNotNull() & parsed.isNull()).alias(c))
-    wide = raw.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*checks)
+    body, _ = _with_headers(spark, path)
+    typed = [c for c in FEED_COLUMNS if FEED_TYPES[c].simpleString() != "string"]
+    failed = lambda c: _text(c, missing).isNotNull() & typed_value(_text(c, missing), c).isNull()
+    wide = body.groupBy("file_path").agg(*[F.count_if(failed(c)).alias(c) for c in typed])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in typed])
     return wide.select("file_path", F.inline(rows)).filter(F.col("failures") > 0)
-
-
-def read_feed_csv_mixed_headers(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    missing: Sequence[str] = MISSING_TOKENS,
-    columns: Sequence[str] = FEED_COLUMNS,
-) -> DataFrame:
-    """Feed rows from headed CSV files whose column order may differ from file to file.
-
-    One pass reads every line raw with its file and position (files are read whole, so a
-    file's lines keep their order); each file's first line is its header. Joining the headers
-    (one row per file) back to the lines lets each value be picked by its header name. A file
-    holding a large share of all lines is split by the adaptive skew join, not sent to one task.
-    """
-    raw = (
-        spark.read.option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path if isinstance(path, str) else list(path))
-    )
-    fields = raw.columns
-    lines = raw.select(
-        F.array(*[F.col(c) for c in fields]).alias("_values"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    firsts = lines.groupBy("file_path").agg(F.min("_order").alias("_order"))
-    headers = lines.join(firsts, ["file_path", "_order"]).select(
-        "file_path", F.transform("_values", lambda h: F.lower(F.trim(h))).alias("_header"), "_order"
-    ).withColumnRenamed("_order", "_header_order")
-    body = lines.join(headers, "file_path").filter(F.col("_order") != F.col("_header_order"))
-
-    def value(c: str):
-        position = F.array_position("_header", c.lower())
-        text = F.when(position > 0, F.element_at("_values", position.cast("int")))
-        cleaned = null_tokens(text, list(missing))
-        dtype = FEED_TYPES[c].simpleString()
-        return (cleaned if dtype == "string" else cleaned.try_cast(dtype)).alias(c)
-
-    # line_position orders a file's lines as they appear in it (read before any shuffle).
-    return body.select(
-        *[value(c) for c in columns], "file_path", "received_at", F.col("_order").alias("line_position")
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FEED_COLUMNS
-from .csv_feed import read_feed_csv, read_feed_csv_mixed_headers
+from .csv_feed import read_feed_csv
 
 
 def day_rows(feed: DataFrame, day: str | dt.date) -> DataFrame:
@@ -30,43 +30,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def read_landing_day(
-    spark: SparkSession, landing_root: str, day: str | dt.date, mixed_headers: bool = False, **csv_options
-) -> DataFrame | None:
-    """Read one day's landing folder as feed lines; None when the folder does not exist.
+def read_landing_days(spark: SparkSession, landing_root: str, days, **csv_options) -> DataFrame | None:
+    """Feed lines of the given days' landing folders, read together; None if none exists.
 
     A missing folder means no delivery that day, which is not an error. The result has the
     stored feed's shape: load_date from the folder name, source_file as
     ``<landing folder name>/<day>/<file name>``, line_no counting data lines from 1 within
     each file, received_at from the file's modification time, then the thirteen columns.
-    Files are read whole (quoted line breaks allowed), so a file's lines keep their order.
-    With ``mixed_headers`` each file's own header decides its column order.
     """
-    folder = day_folder(landing_root, day)
-    if not _exists(spark, folder):
+    folders = [f for f in (day_folder(landing_root, d) for d in days) if _exists(spark, f)]
+    if not folders:
         return None
-    if mixed_headers:
-        rows = read_feed_csv_mixed_headers(spark, folder, **csv_options).withColumnRenamed("line_position", "_order")
-    else:
-        rows = read_feed_csv(spark, folder, **csv_options).withColumn("_order", F.monotonically_increasing_id())
-    prefix = f"{landing_root.rstrip('/').rsplit('/', 1)[-1]}/{day}/"
-    # One window partition per file: a file is already a single split when read whole.
-    line = F.row_number().over(Window.partitionBy("file_path").orderBy("_order"))
+    rows = read_feed_csv(spark, folders, **csv_options)
+    # One window partition per file: a file is a single split, as it is read whole.
+    line = F.row_number().over(Window.partitionBy("file_path").orderBy("line_position"))
+    place = F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1)
     return rows.select(
-        F.lit(str(day)).cast("date").alias("load_date"),
-        F.concat(F.lit(prefix), F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("source_file"),
+        F.substring_index(place, "/", 1).cast("date").alias("load_date"),
+        F.concat(F.lit(f"{landing_root.rstrip('/').rsplit('/', 1)[-1]}/"), place).alias("source_file"),
         line.cast("bigint").alias("line_no"),
         F.col("received_at"),
         *FEED_COLUMNS,
     )
 
 
-def read_landing_days(spark: SparkSession, landing_root: str, days, **csv_options) -> DataFrame | None:
-    """Feed lines of several delivery days; days without a folder contribute nothing."""
-    frames = [f for f in (read_landing_day(spark, landing_root, d, **csv_options) for d in days) if f is not None]
-    if not frames:
-        return None
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def read_landing_day(spark: SparkSession, landing_root: str, day: str | dt.date, **csv_options) -> DataFrame | None:
+    """One day's landing folder as feed lines; None when the folder does not exist."""
+    return read_landing_days(spark, landing_root, [day], **csv_options)

@@ -9,15 +9,27 @@ they are until an operator removes them.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_lock = threading.Lock()
+_last_label = 0
+
+
 def new_version() -> str:
-    """A sortable, unique version label (starts with a letter so it is read back as text)."""
-    return f"r{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.perf_counter_ns() % 10**9:09d}x{uuid.uuid4().hex[:8]}"
+    """A unique version label that sorts after every label made before it in this process.
+
+    It holds the time in nanoseconds, so labels of later runs sort after those of earlier ones.
+    It starts with a letter so it is read back as text.
+    """
+    global _last_label
+    with _lock:
+        _last_label = max(_last_label + 1, time.time_ns())
+        return f"r{_last_label:020d}x{uuid.uuid4().hex[:8]}"
 
 
 def version_path(root: str, name: str, version: str) -> str:
@@ -36,9 +48,14 @@ def publish(
     Returns the published table as read back from storage, so later steps read the stored
     rows rather than recomputing ``df``.
     """
-    spark = df.sparkSession
-    path = version_path(root, name, version or new_version())
-    df.write.mode("errorifexists").parquet(path)
+    version = version or new_version()
+    df.write.mode("errorifexists").parquet(version_path(root, name, version))
+    return switch_readers(df.sparkSession, root, name, version, database)
+
+
+def switch_readers(spark: SparkSession, root: str, name: str, version: str, database: str | None = None) -> DataFrame:
+    """Point the session's view and, if named, the catalog table at a written version."""
+    path = version_path(root, name, version)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     if database:

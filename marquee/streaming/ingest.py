@@ -2,70 +2,71 @@
 
 The target keeps, per movie_id, the line with the greatest (load_date, received_at,
 source_file, line_no) seen so far. That rule is a maximum, so it is idempotent and order-free:
-a late file with an older load_date never replaces newer values, an exact repeated line
-changes nothing, and a micro-batch replayed after a restart writes the same rows again.
-
-Storage is Parquet partitioned by a hash bucket of movie_id. A micro-batch reads only the
-buckets its films fall in, merges, and rewrites just those buckets with dynamic partition
-overwrite, so the cost of a batch grows with the batch, not with the whole table. Progress
-(which files were read) lives in the streaming checkpoint; state is the target table itself.
+a late file with an older load_date never replaces newer values, and an exact repeated line
+changes nothing.
+
+Every micro-batch writes its films' latest lines to a folder of its own. A batch that is
+replayed after a stop replaces only that folder, so nothing is lost or doubled, and the cost of
+a batch does not depend on the size of the table. Readers take the latest line per film over
+all folders. From time to time the folders are merged into a new base, which readers use once
+it is complete; folders that a base covers can be removed at leisure.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.latest import latest_per_key
 from ..schemas import DELIVERY_ORDER, FEED_COLUMNS
-from ..session import reliable_checkpoint
+from ..sources import store
 
-BUCKET = "bucket"
 TARGET_COLUMNS = ["movie_id", "load_date", "received_at", "source_file", "line_no"] + [
     c for c in FEED_COLUMNS if c != "movie_id"
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def merge_batch(batch: DataFrame, target: str, buckets: int) -> None:
-    """Upsert one batch of feed lines into the target, rewriting only the touched buckets."""
-    spark = batch.sparkSession
-    incoming = latest_per_key(batch.select(*TARGET_COLUMNS), ["movie_id"], DELIVERY_ORDER).withColumn(
-        BUCKET, F.pmod(F.xxhash64("movie_id"), F.lit(buckets)).cast("int")
-    )
-    # The batch is read twice (touched buckets, merge); a lost executor recomputes it from
-    # the micro-batch's own input, which the stream can always re-read.
-    incoming = incoming.persist()
-    try:
-        touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        merged = incoming
-        if _exists(spark, target):
-            stored = spark.read.parquet(target).filter(F.col(BUCKET).isin(touched))
-            merged = stored.select(*TARGET_COLUMNS, BUCKET).unionByName(incoming)
-        # Materialised before writing, since the write replaces buckets the merge reads.
-        merged = reliable_checkpoint(latest_per_key(merged, ["movie_id"], DELIVERY_ORDER))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(target)
-        )
-    finally:
-        incoming.unpersist()
+def _folders(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
+    """The newest complete base and the complete batch folders that it does not cover."""
+    base = store.list_versions(spark, target, "base")[-1:]
+    batches = store.list_versions(spark, target, "batches")
+    if not base:
+        return None, batches
+    covered = spark.read.parquet(store.version_path(target, "covered", base[0]))
+    done = {r["batch"] for r in covered.collect()}
+    return base[0], [b for b in batches if b not in done]
+
+
+def write_batch(batch: DataFrame, target: str, name: str) -> None:
+    """Write the latest line of each film in a batch to the batch's own folder."""
+    latest = latest_per_key(batch.select(*TARGET_COLUMNS), ["movie_id"], DELIVERY_ORDER)
+    latest.write.mode("overwrite").parquet(store.version_path(target, "batches", name))
+
+
+def merge_batches(spark: SparkSession, target: str) -> None:
+    """Merge base and batches into a new base; readers switch once it is complete."""
+    _, batches = _folders(spark, target)
+    if not batches:
+        return
+    version = store.new_version()
+    earlier = store.list_versions(spark, target, "base")[-1:]
+    covered = [spark.read.parquet(store.version_path(target, "covered", v)) for v in earlier]
+    names = spark.createDataFrame([(b,) for b in batches], "batch string")
+    for more in covered:
+        names = names.unionByName(more)
+    # The list of covered batches comes first: a base is used only when it is there too.
+    names.coalesce(1).write.parquet(store.version_path(target, "covered", version))
+    read_target(spark, target).write.parquet(store.version_path(target, "base", version))
 
 
 def ingest(
     stream: DataFrame,
     target: str,
     checkpoint: str,
-    buckets: int = 64,
+    merge_every: int = 20,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -74,11 +75,16 @@ def ingest(
     ``stream`` is any streaming DataFrame of feed lines (files, a message bus). With
     ``available_now`` the query processes what is there and stops; otherwise it runs on a
     processing-time trigger. Restarting with the same ``checkpoint`` resumes without loss or
-    duplicates.
+    duplicates. After every ``merge_every`` batches the target is merged into a new base.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _epoch: merge_batch(batch, target, buckets)
-    )
+    source = sha256(checkpoint.encode()).hexdigest()[:12]  # batches of another checkpoint keep their folders
+
+    def take(batch: DataFrame, number: int) -> None:
+        write_batch(batch, target, f"{source}-{number:012d}")
+        if (number + 1) % merge_every == 0:
+            merge_batches(batch.sparkSession, target)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -88,7 +94,14 @@ def ingest(
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The ingested films: one row per movie_id with its latest delivered line."""
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    base, batches = _folders(spark, target)
+    paths = [store.version_path(target, "batches", b) for b in batches]
+    if base:
+        paths.append(store.version_path(target, "base", base))
+    if not paths:
+        raise LookupError(f"nothing has been ingested to {target} yet")
+    rows = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*TARGET_COLUMNS) for p in paths])
+    return latest_per_key(rows, ["movie_id"], DELIVERY_ORDER).select(*TARGET_COLUMNS)
 
 
 def feed_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 8) -> DataFrame:

@@ -13,7 +13,7 @@ from marquee.plans.snapshot import current_films
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.sources import store
 from marquee.sources.tables import read_catalog, read_feed
-from marquee.streaming.ingest import feed_stream, ingest, read_target
+from marquee.streaming.ingest import feed_stream, ingest, merge_batches, read_target, write_batch
 
 from .builders import feed
 
@@ -103,10 +103,41 @@ def test_stream_survives_restart_and_replay(spark, small_root, scratch):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     # Replaying an already merged batch leaves the target unchanged.
-    from marquee.streaming.ingest import merge_batch
-
-    merge_batch(source.filter(F.col("load_date") < half), target, 8)
+    write_batch(source.filter(F.col("load_date") < half), target, "again")
     assert read_target(spark, target).exceptAll(want).count() == 0
+    merge_batches(spark, target)
+    got = read_target(spark, target)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_batch_stopped_while_writing_loses_nothing(spark, scratch):
+    target = os.path.join(scratch, "target")
+    half_written = os.path.join(store.version_path(target, "batches", "x-0"), "_temporary")
+    os.makedirs(half_written)  # what a first batch leaves when it stops before its commit
+    with pytest.raises(LookupError):
+        read_target(spark, target)
+    write_batch(feed(spark, [{"movie_id": "tt1"}, {"movie_id": "tt2"}]), target, "x-0")
+    os.makedirs(os.path.join(store.version_path(target, "batches", "x-1"), "_temporary"))
+    assert {r["movie_id"] for r in read_target(spark, target).collect()} == {"tt1", "tt2"}
+
+
+def test_quick_publishes_read_back_the_newest():
+    labels = [store.new_version() for _ in range(1000)]
+    assert labels == sorted(set(labels))
+
+
+def test_stopped_refresh_leaves_the_old_star(spark, small_root, scratch, monkeypatch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.load_staging_and_dims(wh, read_feed(spark, small_root))
+    before = _rows(wh.read("dim_movies"))
+
+    def stop(*_):
+        raise RuntimeError("stopped between dimensions and fact")
+
+    monkeypatch.setattr(jobs, "load_fact_and_bridges", stop)
+    with pytest.raises(RuntimeError):
+        jobs.full_refresh(wh, read_feed(spark, small_root).filter(F.col("load_date") > dt.date(2026, 10, 1)))
+    assert _rows(wh.read("dim_movies")) == before
 
 
 def test_append_truncate_and_row_metrics(spark, small_root, scratch):
@@ -187,3 +218,35 @@ def test_declared_tables_reject_other_types(spark, scratch):
     with pytest.raises(TypeError):
         wh.publish("dim_genres", wrong)
     assert not wh.exists("dim_genres")
+
+
+def test_appending_to_dimensions_adds_each_name_once(spark, scratch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    first = current_films(feed(spark, [{"movie_id": "tt1", "director": "A"}, {"movie_id": "tt2", "director": "B"}]))
+    got = {r["table_name"]: r[1:] for r in jobs.append_to_dimensions(wh, first).collect()}
+    assert got["dim_movies"] == (0, 2, 2) and got["dim_directors"] == (0, 2, 2) and got["dim_actors"] == (0, 2, 2)
+    more = current_films(feed(spark, [{"movie_id": "tt2", "director": "B"}, {"movie_id": "tt3", "director": "C"}]))
+    got = {r["table_name"]: r[1:] for r in jobs.append_to_dimensions(wh, more).collect()}
+    assert got["dim_movies"] == (2, 1, 3) and got["dim_directors"] == (2, 1, 3) and got["dim_genres"] == (1, 0, 1)
+    assert _rows(wh.read("dim_directors"), ["director_key", "director_name"]) == [(1, "A"), (2, "B"), (3, "C")]
+
+
+def test_truncating_the_core_leaves_typed_empty_tables(spark, small_root, scratch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.load_staging_and_dims(wh, read_feed(spark, small_root))
+    jobs.load_fact_and_bridges(wh)
+    schema = wh.read("dim_movies").schema
+    rows = jobs.truncate_core(wh).collect()
+    assert len(rows) == 7 and all(r["rows_removed"] > 0 and r["rows_left"] == 0 for r in rows)
+    assert wh.read("dim_movies").schema == schema
+
+
+def test_exported_names_keep_their_spaces(spark, scratch):
+    from marquee.plans import views
+
+    films = current_films(feed(spark, [{"movie_id": "tt1", "director": " A"}, {"movie_id": "tt2", "director": "A "}]))
+    films = films.withColumnRenamed("director", "director_name")
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    jobs.export_views(wh, films, views.film_genres(films), os.path.join(scratch, "out"))
+    back = spark.read.csv(os.path.join(scratch, "out", "agg_director_stats"), header=True)
+    assert {r["director_name"] for r in back.collect()} == {" A", "A "}

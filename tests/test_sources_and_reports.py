@@ -35,7 +35,7 @@ def test_csv_binds_by_header_and_keeps_awkward_text(spark, scratch):
     assert first["description"] == "Line one\nline two"
     assert first["director"] == " Dir "
     assert first["rating"] == Decimal("7.3")
-    assert first["year"] is None  # '1999.0' is not an integer literal
+    assert first["year"] == 1999  # written as 1999.0
     assert first["metascore"] is None and first["votes"] == 12
     assert second["votes"] is None and second["year"] is None and second["runtime_minutes"] is None
     assert second["rating"] is None  # 100 overflows decimal(3,1)
@@ -53,9 +53,7 @@ def test_csv_round_trip_of_feed_lines(spark, small_root, scratch):
         *[(F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c)).alias(c) for c, t in source.select(*cols).dtypes],
     )
     assert back.exceptAll(blanked).count() == 0 and blanked.exceptAll(back).count() == 0
-    from marquee.sources.csv_feed import read_feed_csv_mixed_headers
-
-    mixed = read_feed_csv_mixed_headers(spark, folder).select(*cols)
+    mixed = read_feed_csv(spark, folder).select(*cols)
     plain = back.select(*cols)
     assert mixed.exceptAll(plain).count() == 0 and plain.exceptAll(mixed).count() == 0
 
@@ -183,7 +181,7 @@ def test_landing_day_folder(spark, scratch):
     ]
     assert all(str(r["load_date"]) == "2026-10-15" and r["received_at"] is not None for r in rows)
     assert rows[1]["description"] == "two\nlines"
-    mixed = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15", mixed_headers=True)
+    mixed = read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-15")
     assert sorted(tuple(r) for r in mixed.collect()) == sorted(tuple(r) for r in rows)
     assert read_landing_day(spark, os.path.join(scratch, "landing"), "2026-10-16") is None
 
@@ -199,8 +197,6 @@ def test_catalog_tables_follow_published_versions(spark, scratch):
 
 
 def test_csv_files_with_different_header_orders(spark, scratch):
-    from marquee.sources.csv_feed import read_feed_csv_mixed_headers
-
     folder = os.path.join(scratch, "mixed")
     os.makedirs(folder)
     cols = ["movie_id", "title", "year", "certificate", "runtime_minutes", "genre", "rating", "metascore",
@@ -211,7 +207,7 @@ def test_csv_files_with_different_header_orders(spark, scratch):
     for name, row, order in [("a.csv", first, cols), ("b.csv", second, list(reversed(cols)))]:
         with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
             handle.write(",".join(order) + "\n" + ",".join(row[c] for c in order) + "\n")
-    got = {r["movie_id"]: r for r in read_feed_csv_mixed_headers(spark, folder).collect()}
+    got = {r["movie_id"]: r for r in read_feed_csv(spark, folder).collect()}
     assert got["tt1"]["title"] == "One, two" and got["tt1"]["metascore"] is None and got["tt1"]["year"] == 2001
     assert got["tt2"]["description"] == "x\ny" and got["tt2"]["gross_millions"] is None
     assert got["tt2"]["votes"] == 20 and str(got["tt2"]["rating"]) == "6.0"
