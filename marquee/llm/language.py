@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1000, 4000  # per language; and from a random place of each text
+from ..session import reliable_checkpoint
+
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1250, 4000  # per language; and from a random place of each text
 BUCKETS, DIMENSIONS = 1 << 13, 16
 EPOCHS, BATCH, RATE = 12, 64, 1.0
 FALSE_REJECTION = 0.0025
@@ -122,8 +124,14 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     Rows are drawn by a hash of their doc_id, so reruns draw the same ones. Of each text up to
     ``SAMPLE_CHARS`` characters from a hashed place are used. Rows with a null are left out.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
+    known = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    counts = reliable_checkpoint(known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")))
+    # About twice the sample passes a limit on the hash where the rows are read, so that a
+    # frequent language never meets in one task; the exact sample is ranked from those.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    early = place.cast("double") * F.col("documents") < float(2 * SAMPLE_DOCUMENTS << 40)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    drawn = known.join(counts, "lang").filter(early).withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
     texts = labelled.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
     rows = sorted((row.lang, row.text) for row in texts.filter("lang IS NOT NULL AND text IS NOT NULL").toLocalIterator())
