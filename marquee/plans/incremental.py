@@ -128,6 +128,28 @@ def dimension_scd2(
     return kept.unionByName(opened)
 
 
+def replay_history(versions: DataFrame, feed: DataFrame, tracked: Sequence[str] = HISTORY_TRACKED_COLUMNS) -> DataFrame:
+    """The film history that applying every delivery day in date order leaves.
+
+    After a day a film's current version equals that day's batch row, so a day opens a version
+    exactly when its row differs from the film's previous batch row, or for the first day from
+    the stored current version. Each version ends where the film's next one begins. A stored
+    missing metascore compares as 0. Per film the windows hold at most one row per delivery day.
+    """
+    columns = [*tracked, "valid_from", "valid_to", "is_current"]
+    batches = with_stored_metascore(daily_batches(feed)).select("movie_id", "load_date", F.struct(*tracked).alias("_now"))
+    by_day = Window.partitionBy("movie_id").orderBy("load_date")
+    current = with_stored_metascore(versions.filter("is_current")).select("movie_id", F.struct(*tracked).alias("_stored"))
+    compared = batches.withColumn("_before", F.lag("_now").over(by_day)).join(current, "movie_id", "left")
+    changes = compared.filter(~F.col("_now").eqNullSafe(F.coalesce("_before", "_stored")))
+    at = F.col("load_date").cast("timestamp_ntz")
+    opened = reliable_checkpoint(changes.select("movie_id", "_now.*", at.alias("valid_from"), F.lead(at).over(by_day).alias("valid_to")))
+    closed = opened.groupBy("movie_id").agg(F.min("valid_from").alias("_closed"))
+    closes = F.col("is_current") & F.col("_closed").isNotNull()
+    stored = versions.join(closed, "movie_id", "left").withColumns({"valid_to": F.when(closes, F.col("_closed")).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~closes})
+    return stored.select("movie_id", *columns).unionByName(opened.withColumn("is_current", F.col("valid_to").isNull()).select("movie_id", *columns))
+
+
 def daily_batches(feed: DataFrame) -> DataFrame:
     """Each delivery day's batch: per (movie_id, load_date) the latest landed line."""
     return latest_per_key(feed, ["movie_id", "load_date"], ["received_at", "source_file", "line_no"])

@@ -19,10 +19,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import CORE_TABLES, DIMENSION_TABLES, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
+from ..schemas import CORE_TABLES, DELIVERY_ORDER, DIMENSION_TABLES, FEED_COLUMNS, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
 from ..session import reliable_checkpoint
 from ..sources import store
-from . import incremental, quality, star, views
+from . import incremental, names, quality, star, views
 from .snapshot import current_films
 
 log = logging.getLogger(__name__)
@@ -321,6 +321,33 @@ def export_views(wh: Warehouse, films: DataFrame, genres: DataFrame, out_dir: st
     return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
+def conform_names(wh: Warehouse, films: DataFrame) -> DataFrame:
+    """Store ``films`` under merged names; returns each name with its merged spelling."""
+    found, renamed = names.conform_names(films)
+    wh.publish("conformed_films", renamed)
+    return found
+
+
+def quarantine_load(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """Load each film's latest line that passes all rules, and store every other line once with its reasons.
+
+    Both tables become visible together. A loaded film's ``newer_rejected`` counts its
+    quarantined lines that came after the loaded one. A line landed twice is one line.
+    """
+    lines = quality.judged_lines(feed.select(*DELIVERY_ORDER, *FEED_COLUMNS))
+    with wh.run():
+        bad = wh.publish("quarantined_lines", lines.filter(F.size("reasons") > 0).dropDuplicates(["source_file", "line_no"]))
+        good = reliable_checkpoint(current_films(lines.filter(F.size("reasons") == 0)).drop("reasons"))
+        place = F.struct(*DELIVERY_ORDER)
+        pairs = bad.select("movie_id", place.alias("_bad")).join(good.select("movie_id", place.alias("_loaded")), "movie_id")
+        newer = pairs.filter(F.col("_bad") > F.col("_loaded")).groupBy("movie_id").agg(F.count(F.lit(1)).alias("newer_rejected"))
+        loaded = good.join(newer, "movie_id", "left").withColumns(
+            {c: F.coalesce(c, F.lit(0).cast(good.schema[c].dataType)) for c in ("metascore", "gross_millions")}
+        )
+        columns = ["movie_id", "source_file", "line_no", *FEED_COLUMNS[1:]]
+        return wh.publish("loaded_films", loaded.select(*columns, F.coalesce("newer_rejected", F.lit(0)).cast("bigint").alias("newer_rejected")))
+
+
 def _view_order(name: str):
     if name == "agg_director_stats":
         return [F.col("avg_rating").desc_nulls_first(), F.col("director_name").asc()]
@@ -356,6 +383,11 @@ def dimension_scd2(versions: DataFrame, current: DataFrame, root: str, as_of: st
     return store.publish(incremental.dimension_scd2(versions, current, as_of), root, name)
 
 
+def history_backfill(versions: DataFrame, feed: DataFrame, root: str, name: str = "film_versions") -> DataFrame:
+    """Replay every delivery day onto the stored film history and publish the rebuilt history."""
+    return store.publish(incremental.replay_history(versions, feed), root, name)
+
+
 DONE_DAYS = "loaded_days"
 
 

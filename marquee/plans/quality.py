@@ -66,6 +66,13 @@ def validate_rules(current: DataFrame) -> DataFrame:
     return _as_rows(wide, "rule", list(VALUE_RULES), "failed_rows")
 
 
+def judged_lines(feed: DataFrame) -> DataFrame:
+    """Every feed line with ``reasons``: the required fields it lacks and the value rules it breaks."""
+    missing = [F.when(F.col(c).isNull(), F.lit(f"{c}_missing")) for c in REPORT_NOT_NULL if c != "movie_id"]
+    broken = [F.when(_rule_broken(rule), F.lit(rule)) for rule in VALUE_RULES]
+    return feed.withColumn("reasons", F.array_compact(F.array(*missing, *broken)))
+
+
 def check_unique(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """(load_date, movie_id) pairs delivered on more than one line, with distinct versions.
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import (
+    STANDARD_MEASURES,
     decade,
     digit_count,
     exact_mean_of_decimal,
@@ -320,6 +321,35 @@ def director_timeline(star: DataFrame) -> DataFrame:
     return yearly.withColumn("films_to_date", F.sum("films").over(w).cast("bigint"))
 
 
+def compare_members(star: DataFrame, directors: Sequence[str] = (), genres: Sequence[str] = ()) -> DataFrame:
+    """Two directors and two genres side by side, one row per kind and standard measure.
+
+    Without a choice, the two with the most films are compared, ties by name. A chosen member
+    without films has a null name and null values.
+    """
+
+    def compared(kind: str, groups: DataFrame, chosen: Sequence[str]) -> DataFrame:
+        stats = groups.groupBy("name").agg(*standard_measures())
+        if chosen:
+            place = F.array_position(F.array(*map(F.lit, chosen)), F.col("name"))
+            two = stats.filter(F.col("name").isin(*chosen)).withColumn("_place", place)
+        else:
+            most_films = [F.col("total_movies").desc(), F.col("name")]
+            two = stats.orderBy(*most_films).limit(2).withColumn("_place", F.row_number().over(Window.orderBy(*most_films)))
+        values = [F.coalesce(m, F.lit(0)) if m == "total_votes" else F.col(m) for m in STANDARD_MEASURES]
+        member = F.struct("name", *(v.cast(DEC).alias(m) for v, m in zip(values, STANDARD_MEASURES, strict=True)))
+        sides = two.agg(*(F.max(F.when(F.col("_place") == place, member)).alias(side) for place, side in ((1, "a"), (2, "b"))))
+        rows = [
+            F.struct(F.lit(kind).alias("kind"), F.lit(m).alias("measure"), *(x for s in "ab" for x in (F.col(f"{s}.name").alias(f"name_{s}"), F.col(f"{s}.{m}").alias(f"value_{s}"))))
+            for m in STANDARD_MEASURES
+        ]
+        return sides.select(F.inline(F.array(*rows)))
+
+    by_director = star.select(F.col("director").alias("name"), *FILM_MEASURES)
+    by_genre = film_genres(star).withColumnRenamed("genre_name", "name")
+    return compared("director", by_director, directors).unionByName(compared("genre", by_genre, genres))
+
+
 def compare_decades(star: DataFrame, decades: Sequence[int] = (1990, 2000, 2010)) -> DataFrame:
     """The standard measures for chosen decades side by side, one row per measure.
 

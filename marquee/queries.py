@@ -227,6 +227,11 @@ def director_timeline(spark: SparkSession, root: str) -> DataFrame:
     return reports.director_timeline(_star(spark, root))
 
 
+def compare_directors_and_genres(spark: SparkSession, root: str) -> DataFrame:
+    """The two directors, and the two genres, with the most films side by side on each measure."""
+    return reports.compare_members(_star(spark, root))
+
+
 def compare_groups(spark: SparkSession, root: str) -> DataFrame:
     """The 1990s, 2000s and 2010s side by side on each standard measure."""
     return reports.compare_decades(_star(spark, root), (1990, 2000, 2010))
@@ -494,6 +499,16 @@ def export_views(spark: SparkSession, root: str) -> DataFrame:
     return jobs.export_views(wh, films, genres, scratch_path(spark, "exports"))
 
 
+def conform_names(spark: SparkSession, root: str) -> DataFrame:
+    """Merge differing spellings of directors, actors and genres, and store the films under the merged names."""
+    return jobs.conform_names(_warehouse(spark), _current(spark, root))
+
+
+def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load each film's latest line that passes all rules; quarantine the other lines with their reasons."""
+    return jobs.quarantine_load(_warehouse(spark), read_feed(spark, root))
+
+
 # ---- incremental loads ------------------------------------------------------------------------
 
 # Run time of the incremental loads, fixed so their results repeat.
@@ -532,6 +547,11 @@ def dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
              "valid_from", "valid_to", "is_current")
 
 
+def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The film history after replaying every delivery day in date order, stored as a table."""
+    return jobs.history_backfill(read_versions(spark, root), read_feed(spark, root), scratch_path(spark, "history"))
+
+
 # Point in time read from the stored film history.
 HISTORY_AS_OF = "2025-06-01 00:00:00"
 

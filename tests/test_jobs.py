@@ -12,7 +12,7 @@ from marquee.plans import incremental, jobs
 from marquee.plans.snapshot import current_films
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.sources import store
-from marquee.sources.tables import read_catalog, read_feed
+from marquee.sources.tables import read_catalog, read_feed, read_versions
 from marquee.streaming.ingest import feed_stream, ingest, merge_batches, read_target, write_batch
 
 from .builders import feed
@@ -250,3 +250,54 @@ def test_exported_names_keep_their_spaces(spark, scratch):
     jobs.export_views(wh, films, views.film_genres(films), os.path.join(scratch, "out"))
     back = spark.read.csv(os.path.join(scratch, "out", "agg_director_stats"), header=True)
     assert {r["director_name"] for r in back.collect()} == {" A", "A "}
+
+
+def test_spellings_of_a_name_merge_and_stay_merged(spark, scratch):
+    from marquee.plans.names import conform_names
+
+    rows = [
+        {"movie_id": "tt1", "director": "Ana Li", "stars": "JO\u00a0 B, Jose\u0301,Jo B , Al"},
+        {"movie_id": "tt2", "director": " ana  li", "stars": "Jo B, Jos\u00e9"},
+        {"movie_id": "tt3", "director": "Ana Li ", "stars": "Jose, "},
+        {"movie_id": "tt4", "director": " ", "stars": None, "genre": ""},
+    ]
+    names, films = conform_names(current_films(feed(spark, rows)))
+    got = {(r["kind"], r["name"]): (r["canonical_name"], r["films"]) for r in names.collect()}
+    assert got["director", " ana  li"] == got["director", "Ana Li "] == ("Ana Li", 1)
+    assert got["actor", "JO\u00a0 B"] == ("Jo B", 1) and got["actor", "Jose\u0301"] == ("Jos\u00e9", 1) and got["actor", "Jose"] == ("Jose", 1)
+    assert ("actor", "") not in got and ("director", " ") not in got
+    stored = {r["movie_id"]: (r["director"], r["stars"], r["genre"]) for r in films.collect()}
+    assert stored["tt1"] == ("Ana Li", "Jo B, Jos\u00e9, Al", "Drama") and stored["tt4"] == (None, None, "")
+    again, _ = conform_names(films)
+    assert all(r["name"] == r["canonical_name"] for r in again.collect())
+
+
+def test_quarantine_and_load_share_out_all_lines(spark, small_root, scratch):
+    rows = [
+        {"movie_id": "tt1", "line_no": 1},
+        {"movie_id": "tt1", "line_no": 2, "votes": -1, "title": None},
+        {"movie_id": "tt1", "line_no": 2, "votes": -1, "title": None},
+        {"movie_id": "tt2", "line_no": 3, "genre": None},
+        {"movie_id": "tt3", "line_no": 4, "metascore": None, "runtime_minutes": None, "genre": ""},
+    ]
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    loaded = {r["movie_id"]: (r["line_no"], r["newer_rejected"], r["metascore"]) for r in jobs.quarantine_load(wh, feed(spark, rows)).collect()}
+    assert loaded == {"tt1": (1, 1, 50), "tt3": (4, 0, 0)}
+    bad = {r["line_no"]: r["reasons"] for r in wh.read("quarantined_lines").collect()}
+    assert bad == {2: ["title_missing", "votes_non_negative"], 3: ["genre_missing"]}
+
+
+def test_replayed_history_has_no_gaps(spark, small_root):
+    history = incremental.replay_history(read_versions(spark, small_root), read_feed(spark, small_root))
+    assert history.filter("is_current").count() == history.select("movie_id").distinct().count()
+    following = history.selectExpr("valid_to", "lead(valid_from) OVER (PARTITION BY movie_id ORDER BY valid_from) AS next")
+    assert following.filter("NOT valid_to <=> next").count() == 0
+
+
+def test_comparing_chosen_members(spark):
+    from marquee.plans.reports import compare_members
+
+    films = current_films(feed(spark, [{"director": "B"}, {"director": "B"}, {"director": "A", "votes": None}]))
+    got = {(r["kind"], r["measure"]): r[2:] for r in compare_members(films, directors=["A", "Nobody"]).collect()}
+    assert len(got) == 10 and got["director", "total_votes"] == ("A", 0, None, None)
+    assert got["genre", "total_movies"] == ("Drama", 3, None, None)
