@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import CORE_TABLES, DELIVERY_ORDER, DIMENSION_TABLES, FEED_COLUMNS, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
+from ..schemas import CORE_TABLES, DELIVERY_ORDER, DIMENSION_TABLES, FEED_COLUMNS, MOVIE_COLUMNS, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
 from ..session import reliable_checkpoint
 from ..sources import store
 from . import incremental, names, quality, star, views
@@ -402,10 +402,11 @@ def daily_incremental_load(
 ) -> DataFrame:
     """Apply pending delivery days in date order to the stored dimension.
 
-    Progress lives beside the dimension: a ``loaded_days`` table lists the days done. A rerun
-    reads both back, skips done days and resumes at the next pending day; with nothing pending
-    it changes nothing. ``max_days`` bounds the days applied per pass (1 gives one job per day).
-    Only the pending days' rows are read: the day filter reaches the Parquet scan.
+    Each day's rows are read alone (the day filter reaches the Parquet scan), reduced to one per
+    film and stored as the day's batch. A rerun after a stop goes on with the days that have no
+    batch yet. The batches are then merged into the dimension in one pass, and a ``loaded_days``
+    table beside it lists the merged days; with nothing pending a rerun changes nothing.
+    ``max_days`` bounds the days merged per pass.
     """
     available = [r["load_date"] for r in feed.select("load_date").distinct().collect()]
     return _load_days(
@@ -455,6 +456,22 @@ def daily_load_from_landing(
     )
 
 
+def _day_batches(spark: SparkSession, days: list, rows_of_days, root: str) -> DataFrame:
+    """The latest line per film of each day, every day stored by a job of its own."""
+
+    def stored(day) -> str:
+        table = f"day_batches/{day}"
+        if versions := store.list_versions(spark, root, table):
+            return store.version_path(root, table, versions[-1])
+        path = store.version_path(root, table, store.new_version())
+        batch = incremental.daily_batches(rows_of_days([day]).select(*DELIVERY_ORDER, *MOVIE_COLUMNS))
+        batch.write.parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return spark.read.parquet(*pool.map(stored, days))
+
+
 def _load_days(spark, available, rows_of_days, initial, root, max_days, run_ts, name) -> DataFrame:
     while True:
         current_dim = store.read_latest(spark, root, name)
@@ -466,7 +483,8 @@ def _load_days(spark, available, rows_of_days, initial, root, max_days, run_ts,
         if not pending:
             return current_dim
         batch_days = pending[: max_days or len(pending)]
-        updated = reliable_checkpoint(incremental.apply_days(current_dim, rows_of_days(batch_days), run_ts))
+        batches = _day_batches(spark, batch_days, rows_of_days, root)
+        updated = reliable_checkpoint(incremental.apply_days(current_dim, batches, run_ts))
         store.publish(updated, root, name)
         done_now = spark.createDataFrame([(d,) for d in batch_days], "load_date date")
         store.publish(done_now if done is None else done.unionByName(done_now), root, DONE_DAYS)

@@ -301,3 +301,24 @@ def test_comparing_chosen_members(spark):
     got = {(r["kind"], r["measure"]): r[2:] for r in compare_members(films, directors=["A", "Nobody"]).collect()}
     assert len(got) == 10 and got["director", "total_votes"] == ("A", 0, None, None)
     assert got["genre", "total_movies"] == ("Drama", 3, None, None)
+
+
+def test_daily_load_goes_on_after_a_stop(spark, small_root, scratch):
+    source = read_feed(spark, small_root).filter(F.col("load_date") <= dt.date(2026, 9, 8))
+    days = sorted(r[0] for r in source.select("load_date").distinct().collect())
+    read = []
+
+    def rows_of(wanted):
+        if wanted[0] == days[5] and len(read) < 6:
+            read.append("stop")
+            raise RuntimeError("stopped at the sixth day")
+        read.append(wanted[0])
+        return source.filter(F.col("load_date").isin(wanted))
+
+    root = os.path.join(scratch, "daily")
+    with pytest.raises(RuntimeError):
+        jobs._day_batches(spark, days[:6], rows_of, root)
+    assert set(read) == {*days[:5], "stop"}
+    read[:] = ["again"] * 6
+    jobs._day_batches(spark, days, rows_of, root)
+    assert set(read[6:]) == set(days[5:])
