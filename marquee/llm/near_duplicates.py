@@ -9,9 +9,10 @@ above 0.9998, and more similar pairs almost surely.
 
 Documents that share a key are joined into candidate groups through the smallest id of each
 key, never as pairs. Inside a group every document is compared with all others on its full
-shingle set, by counting common shingles through an inverted index. Large groups are dealt out
-as pairs of bounded blocks, so no task holds a whole large group, and a block returns only the
-links that connect its documents: at most one per document.
+shingle set, by counting common shingles through an inverted index. A large group is cut into
+bounded blocks, which one common document ties together; only what that leaves unlinked is then
+compared across blocks. No task holds a whole large group, and a block returns only the links
+that connect its documents: at most one per document.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -134,6 +135,50 @@ def _confirm(percent: int):
     return run
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(doc_id, component) for the documents of ``links``, a pair of ids in each row."""
+    links = links.toDF("hub", "doc_id")
+    return reliable_checkpoint(connected_components(links.union(links.select("hub", "hub")), "hub", "doc_id").select("doc_id", "component"))
+
+
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """(doc_id, block): every group cut into blocks, and its smallest document in all of them.
+
+    Most documents of a large group of near copies resemble that one, or others that do.
+    """
+    places = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_own_block("blocks")))
+    return groups.select("doc_id", "component", F.explode(places).alias("place")).select("doc_id", F.concat_ws("-", "component", "place").alias("block"))
+
+
+def _other_blocks(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """(doc_id, block): pairs of blocks for all comparisons that the first blocks have left open.
+
+    Documents of a group's largest linked part need no comparison with each other. The rest is
+    compared with itself and with that part, so the work grows with the rest.
+    """
+    parts = groups.join(linked.select("doc_id", F.col("component").alias("part")), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    weights = parts.groupBy("component", "part").agg(F.sum("n_shingles").alias("weight"))
+    largest = weights.groupBy("component").agg(F.max(F.struct("weight", "part")).alias("main"), F.sum("weight").alias("weight"))
+    n_blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("int")
+    largest = largest.select("component", F.col("main.part").alias("main"), n_blocks(F.col("main.weight")).alias("main_blocks"), n_blocks(F.col("weight") - F.col("main.weight")).alias("rest_blocks"))
+    open_parts = parts.join(reliable_checkpoint(largest.filter("rest_blocks > 0")), "component")
+    in_rest = F.col("part") != F.col("main")
+    own = F.when(in_rest, _own_block("rest_blocks")).otherwise(F.col("rest_blocks") + _own_block("main_blocks"))
+    others = F.col("rest_blocks") + F.when(in_rest, F.col("main_blocks")).otherwise(0)
+    paired = open_parts.select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    return paired.select("doc_id", F.concat_ws("-", "component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+
+
+def _confirmed(blocks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar documents within each block."""
+    dealt = blocks.join(texts, "doc_id").select("block", "doc_id", "text").repartition("block").sortWithinPartitions("block")
+    return reliable_checkpoint(dealt.mapInArrow(_confirm(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -152,34 +197,20 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
 
     left, right = F.slice("halves", 1, LEFT_KEYS), F.slice("halves", LEFT_KEYS + 1, RIGHT_KEYS)
     tables = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
-    same_key = Window.partitionBy("key").orderBy("doc_id")
-    near = (
-        known.join(member.filter("doc_id = class_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.explode(tables).alias("key"))
-        .select("doc_id", F.first("doc_id").over(same_key).alias("least"))
-        .filter("doc_id <> least")
-        .distinct()
-    )
-    near = reliable_checkpoint(near)
-    hubs = near.select("least", F.col("least").alias("doc_id"))
-    groups = reliable_checkpoint(connected_components(near.select("least", "doc_id").unionByName(hubs), "least", "doc_id"))
+    keyed = known.join(member.filter("doc_id = class_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(tables).alias("key"))
+    # Stored, so that the join can split a key that very many documents share.
+    shared = reliable_checkpoint(keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").select("key", "least"))
+    near = reliable_checkpoint(keyed.join(shared, "key").filter("doc_id <> least").select("doc_id", "least").distinct())
+    groups = _components(near.select("least", "doc_id"))
 
     sized = groups.join(signed.select("doc_id", "n_shingles"), "doc_id")
-    weights = sized.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    groups = groups.join(weights, "component")
-    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    paired = groups.select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    paired = paired.select("doc_id", F.struct("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"))
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    groups = reliable_checkpoint(sized.join(blocks, "component"))
     texts = docs.join(groups.select("doc_id"), "doc_id", "left_semi")
-    links = reliable_checkpoint(
-        paired.join(texts, "doc_id")
-        .select(F.concat_ws("-", "block.component", "block.i", "block.j").alias("block"), "doc_id", "text")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(_confirm(similarity_percent), "a long, b long")
-    )
-    linked = connected_components(links.select(F.col("b").alias("hub"), F.col("a").alias("doc_id")).union(links.select("b", "b")), "hub", "doc_id")
+    found = _confirmed(_first_blocks(groups), texts, similarity_percent)
+    linked = _components(found)
+    more = _confirmed(_other_blocks(groups.filter("blocks > 1"), linked), texts, similarity_percent)
+    linked = _components(linked.select("component", "doc_id").union(more))
     component = (
         member.join(linked.select(F.col("doc_id").alias("class_id"), "component"), "class_id", "left")
         .groupBy("doc_id")
