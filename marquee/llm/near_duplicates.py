@@ -4,8 +4,8 @@ Every document becomes the set of its 5-word shingles. Documents with equal sets
 class and go on as one. Ordinary banding would need ``tables * rows`` MinHash values; here two
 small collections of half-keys are computed (``left_keys`` of ``left_rows`` values and
 ``right_keys`` of ``right_rows``), and each table's key is one pair of them, so 46 values serve
-80 tables. A pair at the similarity limit of 0.85 shares some table key with probability
-above 0.9998, and more similar pairs almost surely.
+80 tables. A pair with a similarity of 0.85 shares some table key with probability above
+0.9998, one of 0.80 with probability above 0.998, and more similar pairs almost surely.
 
 Documents that share a key are joined into candidate groups through the smallest id of each
 key, never as pairs. Inside a group every document is compared with all others on its full
