@@ -5,7 +5,7 @@ around words); a linear softmax on top gives the languages. Both are trained tog
 stochastic gradient descent in numpy on a bounded sample of labelled texts. A part of the sample
 is kept apart to calibrate the model: one temperature makes scores read as probabilities, and
 one threshold per language rejects texts that score lower than nearly all texts rightly
-found to be in that language.
+found to be in that language. Languages with few texts share a threshold from all of them.
 """
 
 from __future__ import annotations
@@ -102,7 +102,12 @@ def train(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> Lang
 
 
 def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> LanguageModel:
-    """Sets the temperature with the best likelihood and each language's threshold."""
+    """Sets the temperature with the best likelihood and each language's threshold.
+
+    A language with too few texts for a threshold of its own gets that of all languages'
+    texts together, but none that would reject one of its own. If all together are too few
+    (under 399), such a language rejects nothing.
+    """
     if not texts:
         return model
     logits = np.log(np.array([model.scores(t) for t in texts]) + 1e-300)
@@ -110,11 +115,12 @@ def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> Langua
     temperature = min(np.geomspace(0.1, 10, 41), key=loss)
     scores = _softmax(logits / temperature)
     right = scores.argmax(axis=1) == y  # labels have errors, and those would pull thresholds to zero
+    lowest = lambda found: found[rank - 1] if (rank := int(FALSE_REJECTION * (len(found) + 1))) else None
+    common = lowest(np.sort(scores.max(axis=1)[right])) or 0.0
     thresholds = np.zeros(len(model.languages))
     for k in range(len(thresholds)):
         own = np.sort(scores[right & (y == k), k])
-        if rank := int(FALSE_REJECTION * (len(own) + 1)):
-            thresholds[k] = own[rank - 1]
+        thresholds[k] = lowest(own) or min([common, *own[:1]])
     return model._replace(temperature=float(temperature), thresholds=thresholds)
 
 
