@@ -3,7 +3,7 @@
 Each source gets a target in words from its weight. It is cut into blocks of documents by a
 hash. Whole passes over a source take all its blocks; the rest of the target takes blocks in
 random order, and of the last block as many documents as are needed. The document at the very
-end is taken in part, so every source meets its target to the word.
+end is taken if that brings the source nearer to its target. Documents are never cut.
 
 A splitting tree deals the blocks to output shards. Its root holds the number of blocks of
 every source. Each node gives half of its shards a random half of its blocks: how many of each
@@ -99,9 +99,8 @@ def shard_quotas(blocks: DataFrame, levels: int = TREE_LEVELS, seed: int = 0) ->
 def plan_mixture(docs: DataFrame, percent: int = 150, most_passes: int = 2, levels: int = TREE_LEVELS, seed: int = 0) -> DataFrame:
     """(doc_id, size, source_size, target, placements) for every row of ``docs`` (doc_id, source, text).
 
-    ``placements`` has (shard, position, words) for each time the mixture takes the document;
-    ``words`` is less than its size only where a source's target ends. Within a shard, documents
-    are in order of position. A null text has size 0, a null source is a source of its own.
+    ``placements`` has (shard, position, words) for each time the mixture takes the document,
+    always with all its words. Within a shard, documents are in order of position. A null text has size 0, a null source is a source of its own.
     Documents without words are taken with their block and add nothing. Rows that repeat a
     doc_id are taken as separate documents. An empty table gives an empty plan.
     """
@@ -134,7 +133,8 @@ def plan_mixture(docs: DataFrame, percent: int = 150, most_passes: int = 2, leve
     partial = (F.col("wanted") > 0) & (F.col("wanted") < F.col("block_words"))
     in_block = Window.partitionBy("rank", "block").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
     cut = found.filter(partial).withColumn("before", F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    cut = cut.withColumn("extra", F.greatest(F.lit(0), F.least(F.col("wanted") - F.col("before"), F.col("size"))))
+    left = F.col("wanted") - F.col("before")
+    cut = cut.withColumn("extra", F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0).cast("long"))
     full = found.filter(~partial).withColumn("before", F.lit(0).cast("long")).withColumn("extra", F.when(F.col("last"), F.col("size")).otherwise(0).cast("long"))
     position = lambda k: F.xxhash64(F.lit(seed), F.col("doc_id"), k)
     placements = F.transform("shards", lambda s, k: F.struct(s.alias("shard"), position(k).alias("position"), F.when(k < F.col("passes"), F.col("size")).otherwise(F.col("extra")).alias("words")))
@@ -145,13 +145,10 @@ def plan_mixture(docs: DataFrame, percent: int = 150, most_passes: int = 2, leve
 def mix_sources(docs: DataFrame, percent: int = 150, most_passes: int = 2, levels: int = TREE_LEVELS, seed: int = 0) -> DataFrame:
     """The mixture itself: the rows of ``docs``, repeated or left out as planned, all columns unchanged.
 
-    Rows come shard by shard, each shard in its shuffled order. A text that is taken in part
-    keeps its beginning.
+    Rows come shard by shard, each shard in its shuffled order.
     """
     plan = plan_mixture(docs, percent, most_passes, levels, seed).select(F.col("doc_id").alias("_id"), "size", "placements")
     plan = plan.groupBy("_id").agg(F.max_by("placements", F.size("placements")).alias("_placements"))
-    words = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
-    text = F.when(F.col("_taken.words") < F.regexp_count("text", F.lit(WORD)), F.array_join(F.slice(F.regexp_extract_all("text", F.lit(words), F.lit(0)), 1, F.greatest(F.lit(1), F.col("_taken.words").cast("int"))), "")).otherwise(F.col("text"))
     rows = docs.join(plan, docs["doc_id"].cast("long").eqNullSafe(plan["_id"])).withColumn("_taken", F.explode("_placements"))
     shuffled = rows.repartitionByRange("_taken.shard", "_taken.position").sortWithinPartitions("_taken.shard", "_taken.position")
-    return shuffled.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return shuffled.select(*(F.col(f"`{c}`") for c in docs.columns))
