@@ -100,12 +100,18 @@ def plan_mixture(docs: DataFrame, percent: int = 150, most_passes: int = 2, leve
     """(doc_id, size, source_size, target, placements) for every row of ``docs`` (doc_id, source, text).
 
     ``placements`` has (shard, position, words) for each time the mixture takes the document,
-    always with all its words. Within a shard, documents are in order of position. A null text has size 0, a null source is a source of its own.
-    Documents without words are taken with their block and add nothing. Rows that repeat a
-    doc_id are taken as separate documents. An empty table gives an empty plan.
+    always with all its words. Within a shard, documents are in order of position. A null text
+    has size 0, a null source is a source of its own. Documents without words are taken with
+    their block and add nothing. Rows that repeat a doc_id are separate documents; only rows
+    with the same doc_id, source and text are taken alike. An empty table gives an empty plan.
     """
+    return _plan(docs, percent, most_passes, levels, seed).select("doc_id", "size", "source_size", "target", "placements")
+
+
+def _plan(docs: DataFrame, percent: int, most_passes: int, levels: int, seed: int) -> DataFrame:
+    """The plan with each row's ``source`` and ``text_hash``, which with its doc_id tell it apart."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = reliable_checkpoint(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
+    sizes = reliable_checkpoint(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.xxhash64("text").alias("text_hash"), size.alias("size")))
     targets = reliable_checkpoint(source_targets(sizes, percent, most_passes))
 
     n_blocks = F.greatest(F.lit(1), F.least(F.lit(MOST_BLOCKS), F.floor(F.col("documents") / BLOCK_DOCUMENTS)))
@@ -131,15 +137,17 @@ def plan_mixture(docs: DataFrame, percent: int = 150, most_passes: int = 2, leve
     found = placed.drop("passes", "rest", "n_blocks").join(dealt, ["rank", "block"])
     # Only a block that is taken in part needs its documents in order.
     partial = (F.col("wanted") > 0) & (F.col("wanted") < F.col("block_words"))
-    in_block = Window.partitionBy("rank", "block").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
-    cut = found.filter(partial).withColumn("before", F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    in_block = Window.partitionBy("rank", "block").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text_hash")
+    alike = F.sum("size").over(Window.partitionBy("rank", "block", "doc_id", "text_hash"))
+    through = F.sum("size").over(in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = found.filter(partial).withColumn("alike", alike).withColumn("before", through - F.col("alike"))
     left = F.col("wanted") - F.col("before")
-    cut = cut.withColumn("extra", F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0).cast("long"))
+    cut = cut.withColumn("extra", F.when((left > 0) & (2 * left >= F.col("alike")), F.col("size")).otherwise(0).cast("long")).drop("alike")
     full = found.filter(~partial).withColumn("before", F.lit(0).cast("long")).withColumn("extra", F.when(F.col("last"), F.col("size")).otherwise(0).cast("long"))
     position = lambda k: F.xxhash64(F.lit(seed), F.col("doc_id"), k)
     placements = F.transform("shards", lambda s, k: F.struct(s.alias("shard"), position(k).alias("position"), F.when(k < F.col("passes"), F.col("size")).otherwise(F.col("extra")).alias("words")))
     used = F.filter(placements, lambda p: (p["words"] > 0) | (F.col("size") == 0))
-    return full.unionByName(cut).select("doc_id", "size", "source_size", "target", used.alias("placements"))
+    return full.unionByName(cut).select("doc_id", "source", "text_hash", "size", "source_size", "target", used.alias("placements"))
 
 
 def mix_sources(docs: DataFrame, percent: int = 150, most_passes: int = 2, levels: int = TREE_LEVELS, seed: int = 0) -> DataFrame:
@@ -147,8 +155,9 @@ def mix_sources(docs: DataFrame, percent: int = 150, most_passes: int = 2, level
 
     Rows come shard by shard, each shard in its shuffled order.
     """
-    plan = plan_mixture(docs, percent, most_passes, levels, seed).select(F.col("doc_id").alias("_id"), "size", "placements")
-    plan = plan.groupBy("_id").agg(F.max_by("placements", F.size("placements")).alias("_placements"))
-    rows = docs.join(plan, docs["doc_id"].cast("long").eqNullSafe(plan["_id"])).withColumn("_taken", F.explode("_placements"))
+    plan = _plan(docs, percent, most_passes, levels, seed).filter(F.size("placements") > 0)
+    plan = plan.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "text_hash", "placements"))).dropDuplicates(["_doc_id", "_source", "_text_hash"])
+    same = docs["doc_id"].cast("long").eqNullSafe(plan["_doc_id"]) & docs["source"].eqNullSafe(plan["_source"]) & (F.xxhash64(docs["text"]) == plan["_text_hash"])
+    rows = docs.join(plan, same).withColumn("_taken", F.explode("_placements"))
     shuffled = rows.repartitionByRange("_taken.shard", "_taken.position").sortWithinPartitions("_taken.shard", "_taken.position")
     return shuffled.select(*(F.col(f"`{c}`") for c in docs.columns))
