@@ -3,12 +3,15 @@
 A text's pieces are encoded once. The count at the end of each piece is the count at the end
 of the piece before it plus the piece's own, so one pass fills a table that holds the exact
 token count of every prefix: at the end of a piece it is read off, inside a piece only the part
-that is cut off is encoded. Questions about budgets and truncation then need no re-encoding.
+that is cut off is encoded. Where a budget ends inside a piece, counts are found for every
+character of the word that crosses it, so a text is cut at the last character that fits.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,70 @@ from pyspark.sql import functions as F
 from .tokens import Encoder, chunks, encoder
 
 
+_SHORT_WORD = 24
+
+
+class _WordPrefixes:
+    """Token counts of all prefixes of a long word under byte pair merges, in one pass.
+
+    The last token of a prefix is the one that merges leave apart from the last token of the
+    prefix before it, so each count is one more than an earlier one.
+    """
+
+    def __init__(self, tokenizer: Encoder) -> None:
+        from tokenizers.models import BPE
+
+        model = json.loads(tokenizer.tokenizer.to_str())["model"]
+        self.end = model.get("end_of_word_suffix") or ""
+        self.vocabulary = model["vocab"]
+        self.longest = max(map(len, self.vocabulary))
+        inner = BPE(self.vocabulary, [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
+        split = lambda of: lru_cache(1 << 16)(lambda a, b: [t.value for t in of.tokenize(a + b)])
+        self.inner, self.final = split(inner), split(tokenizer.model)
+
+    def counts(self, symbols: str, limit: int) -> list[int] | None:
+        """Counts of the prefixes as whole words, up to where no longer one has at most ``limit``.
+
+        None if the vocabulary lacks a symbol.
+        """
+        last, inside, whole = [""], [0], [0]
+        for i in range(1, len(symbols) + 1):
+            if min(inside[-self.longest :]) >= limit:
+                break
+            for split, end, found in ((self.final, self.end, whole), (self.inner, "", inside)):
+                for start in range(i - 1, max(-1, i - 1 - self.longest), -1):
+                    token, before = symbols[start:i], last[start]
+                    if token + end in self.vocabulary and split(before, token) == [*([before] if before else []), token + end]:
+                        found.append(inside[start] + 1)
+                        break
+                else:
+                    return None
+            last.append(token)
+        return whole
+
+
+@cache
+def _word_prefixes(tokenizer: Encoder) -> _WordPrefixes:
+    return _WordPrefixes(tokenizer)
+
+
+def _fitting_characters(tokenizer: Encoder, piece: str, limit: int) -> int:
+    """Characters of the longest prefix of ``piece``, which has more than ``limit`` tokens, that fits."""
+    found = tokenizer.tokenizer.encode(piece, add_special_tokens=False)
+    words = found.word_ids
+    first = words.index(words[limit])  # the tokens of the words before are the same in every longer prefix
+    start, end = found.offsets[first][0], found.offsets[len(words) - 1 - words[::-1].index(words[limit])][1]
+    word, limit = piece[start:end], limit - first
+    if len(word) > _SHORT_WORD and type(tokenizer.model).__name__ == "BPE":
+        normal = tokenizer.tokenizer.normalizer.normalize_str if tokenizer.tokenizer.normalizer else str
+        symbols = lambda text: "".join(s for s, _ in tokenizer.tokenizer.pre_tokenizer.pre_tokenize_str(normal(text)))
+        own = [symbols(c) for c in word]
+        if "".join(own) == symbols(word) and (counts := _word_prefixes(tokenizer).counts("".join(own), limit)):
+            ends = np.cumsum([0, *map(len, own)])
+            return start + max(i for i, at in enumerate(ends) if at < len(counts) and counts[at] <= limit)
+    return start + next(i for i in range(len(word), -1, -1) if len(tokenizer.whole(word[:i])) <= limit)
+
+
 class PrefixCounts:
     """The exact token count of every prefix of one text (null counts as empty)."""
 
@@ -45,11 +112,12 @@ class PrefixCounts:
         return int(self.counts[i]) + len(self.tokenizer.whole(self.data[self.starts[i] : n_bytes].decode()))
 
     def fitting(self, limit: int) -> int:
-        """Bytes of the longest prefix of whole pieces that has at most ``limit`` tokens."""
+        """Bytes of the longest prefix of whole characters that has at most ``limit`` tokens."""
         if self.total <= limit:
             return len(self.data)
         i = int(np.searchsorted(self.counts, limit, "right")) - 1
-        return int(self.ends[i - 1]) if i else 0
+        piece = self.data[self.starts[i] : self.ends[i]].decode()
+        return int(self.starts[i]) + len(piece[: _fitting_characters(self.tokenizer, piece, limit - int(self.counts[i]))].encode())
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
