@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import credentials, decontamination, language, mixing, near_duplicates, quality, repeated_lines, token_counts, token_files, web_archive
+from . import credentials, decontamination, language, mixing, near_duplicates, packing, quality, repeated_lines, token_counts, token_files, web_archive
 from .shipping import share_package
 from .tokens import tokenizer_path
 
@@ -89,3 +89,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items."""
     found = decontamination.contamination(_documents(spark, root), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2,048 tokens, with a checksum of each."""
+    pieces = packing.pack_documents(_documents(spark, root), tokenizer_path(TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
