@@ -195,16 +195,18 @@ def spelling_variants(docs: DataFrame, least_letters: int = 7, least_count: int
         raise ValueError("ratio must be at least 2, or forms could lead back to their words")
     frequent = count_words(docs, least_letters).filter(F.col("n") >= least_count)
     vocabulary = reliable_checkpoint(frequent.mapInArrow(_keyed, "word string, n long, shard int, key long, place long"))
-    made = vocabulary.select(F.col("key").alias("edit"), F.struct("word", "n").alias("a"))
-    own = vocabulary.select("key", F.struct("word", "n").alias("b"))
-    # Equal keys of different words are possible, so pairs are compared by letter and kept once.
-    pairs = _admitted(vocabulary).join(made, "edit").join(own, "key").filter(F.levenshtein("a.word", "b.word") == 1).select("a", "b").distinct()
-    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.a.word", "p.a.n", F.col("p.b").alias("near"))
-    best = F.min(F.struct((-F.col("near.n")).alias("less"), F.col("near.word").alias("word")))
-    near = both.groupBy("word", "n").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
-    is_form = -F.col("best.less") >= ratio * F.col("n")
-    near = reliable_checkpoint(near.select("word", "n_near", F.when(is_form, F.col("best.word")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n")))
-    roots = _last_forms(near.filter("form IS NOT NULL"))
+    # Different words can have equal keys. A pair of keys must then be there once, and its words are compared.
+    admitted = _admitted(vocabulary).repartition("edit").distinct()
+    made = vocabulary.select(F.col("key").alias("edit"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = admitted.join(made, "edit").join(vocabulary.select("key", "word", "n"), "key").filter(F.levenshtein("word", "near") == 1)
+    pairs = reliable_checkpoint(pairs.select("word", "n", "near", "near_n"))
+    pairs = pairs.union(pairs.select("near", "near_n", "word", "n"))
+    near = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"))
+    # Of the near words, few are frequent enough to be a form.
+    first = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("first")
+    forms = pairs.filter(F.col("near_n") >= ratio * F.col("n")).groupBy("word").agg(first)
+    forms = reliable_checkpoint(forms.select("word", F.col("first.near").alias("form"), (-F.col("first.less")).alias("form_n")))
+    roots = forms.join(_last_forms(forms), "word")
     return (
         vocabulary.select("word", "n")
         .join(near, "word", "left")
