@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -492,11 +493,15 @@ def _load_days(spark, available, rows_of_days, initial, root, max_days, run_ts,
 
 # ---- one-day refresh of the whole star ------------------------------------------------------
 
-NATURAL_KEYS = {
-    "dim_movies": ("movie_key", "movie_id"),
-    "dim_directors": ("director_key", "director_name"),
-    "dim_genres": ("genre_key", "genre_name"),
-    "dim_actors": ("actor_key", "actor_name"),
+# What a row stands for. Surrogate keys never change, so in links they stand for their names.
+ROW_IDENTITIES = {
+    "dim_movies": ["movie_id"],
+    "dim_directors": ["director_name"],
+    "dim_genres": ["genre_name"],
+    "dim_actors": ["actor_name"],
+    "fact_movie_performance": ["movie_key"],
+    "bridge_movie_genre": ["movie_key", "genre_key"],
+    "bridge_movie_actor": ["movie_key", "actor_key"],
 }
 NAME_DIMENSIONS = ["dim_directors", "dim_genres", "dim_actors"]
 
@@ -514,37 +519,23 @@ def core_before_day(catalog: DataFrame, feed: DataFrame, day, run_ts: str | None
     return core
 
 
-def refresh_summary(
-    spark: SparkSession,
-    before: dict[str, DataFrame],
-    after: dict[str, DataFrame],
-    counts_before: dict[str, int] | None = None,
-    counts_after: dict[str, int] | None = None,
-) -> DataFrame:
-    """(table_name, rows_before, rows_after, keys_changed) for the seven core tables.
-
-    Known row counts (observed while writing) are used as given; keys_changed joins each
-    dimension's old and new keys on the natural key and should always be 0.
-    """
-    counts_before, counts_after = counts_before or {}, counts_after or {}
-    rows = []
-    for table in CORE_TABLES:
-        moved = 0
-        if table in NATURAL_KEYS:
-            key, name = NATURAL_KEYS[table]
-            old = before[table].select(name, F.col(key).alias("_old"))
-            moved = after[table].join(old, name).filter(F.col(key) != F.col("_old")).count()
-        n_before = counts_before.get(table)
-        n_after = counts_after.get(table)
-        rows.append(
-            (
-                table,
-                before[table].count() if n_before is None else n_before,
-                after[table].count() if n_after is None else n_after,
-                moved,
-            )
+def refresh_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_before, rows_added, rows_removed, rows_after) for the seven core tables."""
+
+    def compared(table: str) -> DataFrame:
+        identity = ROW_IDENTITIES[table]
+        sides = before[table].select(*identity, F.lit(1).alias("old"), F.lit(0).alias("new"))
+        sides = sides.union(after[table].select(*identity, F.lit(0), F.lit(1)))
+        both = sides.groupBy(*identity).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        return both.agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("old"), F.lit(0)).alias("rows_before"),
+            F.count_if(F.col("old") == 0).alias("rows_added"),
+            F.count_if(F.col("new") == 0).alias("rows_removed"),
+            F.coalesce(F.sum("new"), F.lit(0)).alias("rows_after"),
         )
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, keys_changed bigint")
+
+    return reliable_checkpoint(reduce(DataFrame.unionByName, [compared(table) for table in CORE_TABLES]))
 
 
 def refresh_warehouse_from_day(wh: Warehouse, day_rows: DataFrame, run_ts: str | None = None) -> DataFrame:
@@ -554,8 +545,5 @@ def refresh_warehouse_from_day(wh: Warehouse, day_rows: DataFrame, run_ts: str |
     seven are written. Returns the per-table summary of rows before and after.
     """
     before = {t: wh.read(t) for t in CORE_TABLES}
-    counts_before = {t: wh.written[t] for t in CORE_TABLES if t in wh.written}
     wh.publish_all(incremental.refresh_star_from_day(before, day_rows, run_ts))
-    counts_after = {t: wh.written[t] for t in CORE_TABLES}
-    after = {t: wh.read(t) for t in CORE_TABLES}
-    return refresh_summary(wh.spark, before, after, counts_before, counts_after)
+    return refresh_summary(before, {t: wh.read(t) for t in CORE_TABLES})

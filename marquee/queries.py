@@ -69,8 +69,8 @@ def dim_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_directors(spark: SparkSession, root: str) -> DataFrame:
-    """The director dimension, keyed by first appearance."""
-    return star.dim_directors(_current(spark, root))
+    """The director dimension, keyed by first appearance and stamped with the run time."""
+    return star.dim_directors(_current(spark, root)).withColumn("created_at", star.run_timestamp(None))
 
 
 def dim_genres(spark: SparkSession, root: str) -> DataFrame:
@@ -593,5 +593,5 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted rating of every rated film, with its training or held-out split."""
-    return prediction.rating_predictions(_star(spark, root))
+    """Predicted rating of every current film, and whether its own rating was held out."""
+    return prediction.rating_predictions(_current(spark, root))

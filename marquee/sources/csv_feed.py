@@ -8,7 +8,6 @@ null; all other text is kept exactly, leading and trailing spaces included.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import null_tokens
 from ..schemas import FEED_COLUMNS, FEED_TYPES
+from ..session import reliable_checkpoint
 
 # Field values read as missing, besides the empty field.
 MISSING_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "None"]
@@ -24,44 +24,56 @@ MISSING_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "None"]
 def typed_value(text: Column, column: str) -> Column:
     """Text as the declared type of a feed column; null where it does not parse.
 
-    Whole numbers may be written with decimals (``1999.0``), as exports of columns with missing
-    values do, so they are read as decimals first.
+    Numbers are rounded to the declared scale. Whole numbers may be written with decimals
+    (``1999.0``), as exports of columns with missing values do.
     """
     dtype = FEED_TYPES[column].simpleString()
     if dtype == "string":
         return text
-    return text.try_cast("decimal(38,6)").try_cast(dtype) if dtype in ("int", "bigint") else text.try_cast(dtype)
+    return F.round(text.try_cast("decimal(38,6)"), 0).try_cast(dtype) if dtype in ("int", "bigint") else text.try_cast(dtype)
 
 
-def _raw_lines(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """All lines, headers included, as (_values, folder partitions..., file_path, received_at, line_position)."""
+def _headers(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, int]:
+    """(file_path, _header) of each file, its column names in lower case; and the largest number of columns."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("line"))
+    first = reliable_checkpoint(lines.groupBy("file_path").agg(F.min_by("value", "line").alias("value")))
+    width = first.select(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
+    parsed = F.from_csv("value", ", ".join(f"{c} string" for c in fields), {"quote": '"', "escape": '"'})
+    names = F.array(*(F.lower(F.trim(F.regexp_replace(parsed[c], "^\ufeff", ""))) for c in fields))
+    return first.select("file_path", names.alias("_header")), width
+
+
+def _with_headers(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Data lines with ``_header``, the names of their own file's columns, and the names of folder columns.
+
+    Only first lines are looked at to learn the headers; the files are then parsed once, with
+    room for the widest of them.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    headers, width = _headers(spark, paths)
+    fields = [f"_c{i}" for i in range(width)]
     raw = (
-        spark.read.option("header", False)
+        spark.read.schema(", ".join(f"{c} string" for c in fields))
+        .option("header", True)  # leaves each file's first line out; its names aren't used
+        .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(path if isinstance(path, str) else list(path))
+        .csv(paths)
     )
-    fields = [c for c in raw.columns if re.fullmatch(r"_c\d+", c)]
     folders = [c for c in raw.columns if c not in fields]
-    return raw.select(
+    lines = raw.select(
         F.array(*fields).alias("_values"),
         *folders,
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.monotonically_increasing_id().alias("line_position"),
-    ), folders
-
-
-def _with_headers(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Data lines with ``_header``, the lower-case names of their own file's columns."""
-    lines, folders = _raw_lines(spark, path)
-    header = F.min_by(F.transform("_values", lambda h: F.lower(F.trim(h))), "line_position")
-    headers = lines.groupBy("file_path").agg(header.alias("_header"), F.min("line_position").alias("_first"))
-    return lines.join(headers, "file_path").filter(F.col("line_position") != F.col("_first")), folders
+    )
+    return lines.join(headers, "file_path"), folders
 
 
 def _text(column: str, missing: Sequence[str]) -> Column:
@@ -110,14 +122,21 @@ def write_feed_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def cast_failures(spark: SparkSession, path: str | Sequence[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """(file_path, column_name, failures): non-missing text that does not parse as its type.
+    """(file_path, column_name, failures, rounded): values that ``read_feed_csv`` had to change.
 
-    These are the values ``read_feed_csv`` turns into null, counted per file and column so a
-    bad delivery can be traced.
+    ``failures`` counts text that doesn't parse as its column's type and was read as null,
+    ``rounded`` numbers with more decimals than the column keeps. Counted per file and column,
+    so a bad delivery can be traced; columns without either have no row.
     """
     body, _ = _with_headers(spark, path)
     typed = [c for c in FEED_COLUMNS if FEED_TYPES[c].simpleString() != "string"]
-    failed = lambda c: _text(c, missing).isNotNull() & typed_value(_text(c, missing), c).isNull()
-    wide = body.groupBy("file_path").agg(*[F.count_if(failed(c)).alias(c) for c in typed])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in typed])
-    return wide.select("file_path", F.inline(rows)).filter(F.col("failures") > 0)
+
+    def counts(column: str) -> Column:
+        text = _text(column, missing)
+        value = typed_value(text, column)
+        exact = text.try_cast("decimal(38,6)") == value.cast("decimal(38,6)")
+        return F.struct(F.count_if(text.isNotNull() & value.isNull()).alias("failures"), F.count_if(~exact).alias("rounded")).alias(column)
+
+    wide = body.groupBy("file_path").agg(*map(counts, typed))
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), f"{c}.failures", f"{c}.rounded") for c in typed])
+    return wide.select("file_path", F.inline(rows)).filter("failures > 0 OR rounded > 0")

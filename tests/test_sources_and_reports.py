@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,15 +125,34 @@ def test_rating_prediction_learns_a_planted_signal(spark):
                       "rating": f"{rating:.1f}", "director": f"Dir {i % 40}"})
     scored = prediction.rating_predictions(star_films(current_films(feed(spark, films))))
     model, baseline = prediction.holdout_rmse(scored)
-    assert scored.filter(F.col("split") == "test").count() > 60
+    assert scored.filter("held_out").count() > 60
     assert model < 0.3 * baseline
 
 
 def test_rating_prediction_is_no_worse_than_the_mean_on_stored_films(spark, medium_root):
-    scored = prediction.rating_predictions(star_films(current_films(read_feed(spark, medium_root))))
+    films = current_films(read_feed(spark, medium_root))
+    scored = prediction.rating_predictions(films).cache()
     model, baseline = prediction.holdout_rmse(scored)
-    assert scored.filter(F.col("split") == "test").count() > 100
+    assert scored.filter("held_out").count() > 100
     assert model <= 1.05 * baseline
+    assert scored.count() == films.count() == scored.filter("predicted_rating BETWEEN 0 AND 10").count()
+    assert dict(scored.dtypes) == {"movie_id": "string", "rating": "decimal(3,1)", "predicted_rating": "double", "held_out": "boolean"}
+    assert scored.filter("held_out AND NOT coalesce(rating BETWEEN 0 AND 10, false)").isEmpty()
+
+
+@pytest.mark.parametrize("step", [0.1, 2.0])
+def test_rating_prediction_finds_what_the_certificate_decides(spark, step):
+    # Made-up films without other attributes; ratings may differ by little or much.
+    films = [{"movie_id": f"tt{i:05d}", "certificate": "ABC"[i % 3], "rating": f"{3 + step * (i % 3):.1f}", "year": None, "runtime_minutes": None, "genre": None, "director": None} for i in range(330)]
+    films += [{"movie_id": "ttnone", "rating": None}, {"movie_id": "tthigh", "rating": "11.0"}]
+    scored = prediction.rating_predictions(current_films(feed(spark, films)))
+    model, baseline = prediction.holdout_rmse(scored)
+    assert scored.count() == 332 and model <= 0.5 * baseline
+
+
+def test_rating_prediction_without_any_rating(spark):
+    scored = prediction.rating_predictions(current_films(feed(spark, [{"movie_id": "tt1", "rating": None}])))
+    assert [tuple(r) for r in scored.collect()] == [("tt1", None, 5.0, False)]
 
 
 def test_related_movies_share_cast_or_director(spark):
@@ -159,8 +179,22 @@ def test_cast_failures_per_file_and_column(spark, scratch):
         handle.write(header + "\n")
         handle.write("tt1,T,1999.0,PG,90,Drama,7.1,50,d,D,A,10,1.00\n")
         handle.write("tt2,T,abc,PG,ninety,Drama,100,NA,d,D,A,,1.00\n")
-    got = {(r["column_name"], r["failures"]) for r in cast_failures(spark, path).collect()}
-    assert got == {("year", 2), ("runtime_minutes", 1), ("rating", 1)}
+        handle.write("tt3,T,1999.7,PG,90.5,Drama,7.04,50,d,D,A,10,1.00\n")
+    got = {(r["column_name"], r["failures"], r["rounded"]) for r in cast_failures(spark, path).collect()}
+    assert got == {("year", 1, 1), ("runtime_minutes", 1, 1), ("rating", 1, 1)}
+    rows = {r["movie_id"]: (r["year"], r["runtime_minutes"], str(r["rating"])) for r in read_feed_csv(spark, path).collect()}
+    assert rows["tt1"][0] == 1999 and rows["tt3"] == (2000, 91, "7.0")
+
+
+@pytest.mark.parametrize("narrow", ["a.csv", "z.csv"])
+def test_files_with_fewer_columns_cost_others_nothing(spark, scratch, narrow):
+    # Made-up files; whichever Spark opens first, the complete one keeps all its values.
+    with open(os.path.join(scratch, "m.csv"), "w", encoding="utf-8") as handle:
+        handle.write('title,movie_id,votes,"gross_millions"\n"One, ""two""\nlines",tt1,7,1.50\ntitle,movie_id,votes,gross_millions\n')
+    with open(os.path.join(scratch, narrow), "w", encoding="utf-8") as handle:
+        handle.write("movie_id\ntt2\n")
+    rows = {r["movie_id"]: (r["title"], r["votes"], str(r["gross_millions"])) for r in read_feed_csv(spark, scratch).collect()}
+    assert rows == {"tt1": ('One, "two"\nlines', 7, "1.50"), "tt2": (None, None, "None"), "movie_id": ("title", None, "None")}
 
 
 def test_landing_day_folder(spark, scratch):
