@@ -84,9 +84,10 @@ def dim_actors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_movie_performance(spark: SparkSession, root: str) -> DataFrame:
-    """The performance fact with resolved film and director keys."""
+    """The performance fact with resolved film and director keys, stamped with the run time."""
     current = reliable_checkpoint(_current(spark, root).select("movie_id", "director", "votes", "gross_millions"))
-    return star.fact_movie_performance(star.keyed_films(current), star.dim_directors(current))
+    fact = star.fact_movie_performance(star.keyed_films(current), star.dim_directors(current))
+    return fact.withColumn("created_at", star.run_timestamp(None))
 
 
 def bridge_movie_genre(spark: SparkSession, root: str) -> DataFrame:
