@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import incremental, jobs, prediction, quality, reports, star, views
+from .plans import incremental, jobs, prediction, quality, reports, star, timeline, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
 from .schemas import HISTORY_TRACKED_COLUMNS, MOVIE_COLUMNS
@@ -596,3 +596,13 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating of every current film, and whether its own rating was held out."""
     return prediction.rating_predictions(_current(spark, root))
+
+
+def version_at_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """For every delivered line, the film version the catalogue held when it arrived."""
+    return timeline.version_at_arrival(read_feed(spark, root), read_versions(spark, root))
+
+
+def ambiguous_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Different films that carried the same title and release year at the same time."""
+    return timeline.ambiguous_titles(read_versions(spark, root))
