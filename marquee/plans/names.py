@@ -63,3 +63,41 @@ def conform_names(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     joined = lambda column, names: F.when(F.col(column).isNotNull(), F.coalesce(F.array_join(names, ", "), F.lit("")))
     renamed = {"director": F.get("_director", F.lit(0)), "stars": joined("stars", "_actor"), "genre": joined("genre", "_genre")}
     return names, films.join(lists, "movie_id", "left").withColumns(renamed).select(films.columns)
+
+
+@F.arrow_udf("string")
+def _trimmed(names: pa.Array) -> pa.Array:
+    known = names.dictionary_encode()
+    return pa.array([normalize("NFC", name).strip() for name in known.dictionary.to_pylist()], pa.string()).take(known.indices)
+
+
+def director_names(films: DataFrame) -> DataFrame:
+    """(movie_id, name): each film's director in composed Unicode without outer white space, blank ones left out."""
+    return films.filter("director IS NOT NULL").select("movie_id", _trimmed("director").alias("name")).filter("name <> ''")
+
+
+def _shortened(name: Column) -> Column:
+    """A hash of every text that deleting up to two characters leaves of a name."""
+    without = lambda text, i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
+    once = lambda text: F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: without(text, i))).otherwise(F.array().cast("array<string>"))
+    ones = F.array_distinct(once(name))
+    return F.transform(F.array_distinct(F.concat(F.array(name), ones, F.flatten(F.transform(ones, once)))), lambda text: F.xxhash64(text))
+
+
+def misspelt_names(names: DataFrame) -> DataFrame:
+    """(name_a, name_b, edits, films_a, films_b): pairs of different names at most two edits apart.
+
+    ``names`` has a row per film with its ``name``. Two names that close leave a common text when up
+    to two characters are deleted from each, so only names that share one are compared. Such texts
+    are as rare as the names, unlike shared first names, which very many people have. A name of n
+    characters has about n * n / 2 of them.
+    """
+    counted = reliable_checkpoint(names.groupBy("name").agg(F.count(F.lit(1)).alias("films")))
+    keyed = reliable_checkpoint(counted.select("name", F.explode(_shortened(F.col("name"))).alias("key")))
+    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most")).filter("least < most").select("key")
+    keyed = reliable_checkpoint(keyed.join(shared, "key"))
+    pairs = keyed.select("key", F.col("name").alias("name_a")).join(keyed.select("key", F.col("name").alias("name_b")), "key")
+    pairs = pairs.filter("name_a < name_b").select("name_a", "name_b").distinct()
+    near = pairs.select("*", F.levenshtein("name_a", "name_b", 2).alias("edits")).filter("edits BETWEEN 1 AND 2")
+    films = lambda side: counted.select(F.col("name").alias(f"name_{side}"), F.col("films").alias(f"films_{side}"))
+    return near.join(films("a"), "name_a").join(films("b"), "name_b").select("name_a", "name_b", "edits", "films_a", "films_b")

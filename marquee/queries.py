@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import incremental, jobs, prediction, quality, reports, star, timeline, views
+from .plans import audience, drilldown, incremental, jobs, prediction, quality, reports, star, timeline, views
 from .plans import snapshot as snap
 from .plans.snapshot import current_films, star_films
 from .schemas import HISTORY_TRACKED_COLUMNS, MOVIE_COLUMNS
@@ -606,3 +606,13 @@ def version_at_arrival(spark: SparkSession, root: str) -> DataFrame:
 def ambiguous_titles(spark: SparkSession, root: str) -> DataFrame:
     """Different films that carried the same title and release year at the same time."""
     return timeline.ambiguous_titles(read_versions(spark, root))
+
+
+def measures_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Film measures by decade, certificate and genre, with every subtotal and the grand total."""
+    return drilldown.measures_with_subtotals(_star(spark, root))
+
+
+def distinct_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct films and actors per day, week, month and in all, from stored day summaries."""
+    return audience.distinct_by_period(audience.store_new_days(read_feed(spark, root), scratch_path(spark, "audience")))
