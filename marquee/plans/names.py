@@ -65,15 +65,15 @@ def conform_names(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names, films.join(lists, "movie_id", "left").withColumns(renamed).select(films.columns)
 
 
-@F.arrow_udf("string")
-def _trimmed(names: pa.Array) -> pa.Array:
-    known = names.dictionary_encode()
-    return pa.array([normalize("NFC", name).strip() for name in known.dictionary.to_pylist()], pa.string()).take(known.indices)
-
-
 def director_names(films: DataFrame) -> DataFrame:
     """(movie_id, name): each film's director in composed Unicode without outer white space, blank ones left out."""
-    return films.filter("director IS NOT NULL").select("movie_id", _trimmed("director").alias("name")).filter("name <> ''")
+
+    @F.arrow_udf("string")
+    def trimmed(names: pa.Array) -> pa.Array:
+        known = names.dictionary_encode()
+        return pa.array([normalize("NFC", name).strip() for name in known.dictionary.to_pylist()], pa.string()).take(known.indices)
+
+    return films.filter("director IS NOT NULL").select("movie_id", trimmed("director").alias("name")).filter("name <> ''")
 
 
 def _shortened(name: Column) -> Column:
