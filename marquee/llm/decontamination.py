@@ -100,25 +100,34 @@ def _scan(shared):
     return scan
 
 
-def benchmark_hits(benchmark: DataFrame, text: str = "text") -> Column:
-    """A struct (n_words, spans, items) for each whole text.
+def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a further column, and its name: a struct (n_words, spans, items) for each whole text.
 
     ``spans`` lists the half-open ranges of words that lie in a benchmark window, ``items`` the
     sorted ids (as strings) of the items of ``benchmark`` (item_id, text) with such windows.
     Texts that are null or have no words have neither; nor has any text when the benchmark is
     empty. An item without words has no windows; a null item_id reads as "null".
+
+    Tasks hold ``PART_WINDOWS`` windows at a time. A larger benchmark is scanned for in several
+    passes, and what one has found is stored before the next part is sent.
     """
+    name = "hits"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text")
     windows = reliable_checkpoint(items.mapInArrow(_item_windows, _WINDOWS).distinct())
     n_parts = -(-windows.count() // PART_WINDOWS) or 1
-    hits = F.from_json(F.lit(None).cast("string"), _HITS)
+    found: Column = F.from_json(F.lit(None).cast("string"), _HITS)
     for part in range(n_parts):
         by_length: dict[int, list] = {}
         for row in windows.filter(F.pmod("hash", F.lit(n_parts)) == part).toLocalIterator():
             by_length.setdefault(row.n_words, []).append(row)
         shared = benchmark.sparkSession.sparkContext.broadcast({n: _Windows(rows) for n, rows in by_length.items()})
-        hits = _scan(shared)(text, hits)
-    return hits
+        docs, found = docs.withColumn(name, _scan(shared)("text", found)), F.col(name)
+        if part < n_parts - 1:
+            docs = reliable_checkpoint(docs)
+            shared.destroy()
+    return docs, name
 
 
 def _n_hit(hits: str) -> Column:
@@ -135,15 +144,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5) -
     A document is contaminated when at least ``min_percent`` of its words, and at least one,
     lie in benchmark windows.
     """
-    hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), benchmark_hits(benchmark).alias("hits"))
+    hits, _ = with_benchmark_hits(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark)
     counted = hits.select("doc_id", "hits.n_words", _n_hit("hits").alias("n_hit"), "hits.items")
     return counted.withColumn("contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5) -> DataFrame:
     """``docs`` without contaminated documents, all columns unchanged."""
-    hits = docs.withColumn("_benchmark_hits", benchmark_hits(benchmark))
-    bad = _is_contaminated(_n_hit("_benchmark_hits"), F.col("_benchmark_hits.n_words"), min_percent)
+    hits, name = with_benchmark_hits(docs, benchmark)
+    bad = _is_contaminated(_n_hit(name), F.col(f"{name}.n_words"), min_percent)
     return hits.filter(~bad).select(docs.columns)
 
 
@@ -168,5 +177,5 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rest.append(text)
         return pa.array(rest, pa.string())
 
-    hits = docs.withColumn("_benchmark_hits", benchmark_hits(benchmark))
-    return hits.withColumn("text", cut("text", F.col("_benchmark_hits.spans"))).select(docs.columns)
+    hits, name = with_benchmark_hits(docs, benchmark)
+    return hits.withColumn("text", cut("text", F.col(f"{name}.spans"))).select(docs.columns)

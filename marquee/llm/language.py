@@ -128,9 +128,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Trains on up to ``SAMPLE_DOCUMENTS`` texts of each language of ``labelled`` (doc_id, text, lang).
 
     Rows are drawn by a hash of their doc_id, so reruns draw the same ones. Of each text up to
-    ``SAMPLE_CHARS`` characters from a hashed place are used. Rows with a null are left out.
+    ``SAMPLE_CHARS`` characters from a hashed place are used. Rows with a null are left out, and rows that share
+    doc_id and lang give one text.
     """
-    known = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    known = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").distinct()
     counts = reliable_checkpoint(known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")))
     # About twice the sample passes a limit on the hash where the rows are read, so that a
     # frequent language never meets in one task; the exact sample is ranked from those.
@@ -139,8 +140,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
     drawn = known.join(counts, "lang").filter(early).withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
-    texts = labelled.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-    rows = sorted((row.lang, row.text) for row in texts.filter("lang IS NOT NULL AND text IS NOT NULL").toLocalIterator())
+    texts = labelled.filter("text IS NOT NULL").join(F.broadcast(drawn.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
+    texts = texts.groupBy("doc_id", "lang").agg(F.min(F.substring("text", start, F.lit(SAMPLE_CHARS))).alias("text"))
+    rows = sorted((row.lang, row.text) for row in texts.toLocalIterator())
     return train([text for _, text in rows], [lang for lang, _ in rows])
 
 

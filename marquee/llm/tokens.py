@@ -68,7 +68,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         probe = "Ab's, it'll (cd) e-f.\n\n1a b2 'tis \t#x&& y..."
-        cut = [probe.encode()[a:b].decode() for a, b in zip(*pieces(probe.encode()), strict=True)]
+        # Pieces are looked up in small letters, which a tokenizer that keeps capitals doesn't allow.
+        cut = [probe.encode()[a:b].lower().decode() for a, b in zip(*pieces(probe.encode()), strict=True)]
         self.by_piece = self.whole(probe).tolist() == [i for piece in cut for i in self.whole(piece).tolist()]
         letters = [chr(c) for c in range(256) if _WORD.fullmatch(chr(c))]
         self.by_letter = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters} if self.by_piece else {}
