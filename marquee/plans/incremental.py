@@ -67,6 +67,16 @@ def new_films(stored: DataFrame, current: DataFrame) -> DataFrame:
     return keyed.select("movie_key", *MOVIE_COLUMNS)
 
 
+def _stored_join(batch: DataFrame, old: DataFrame) -> DataFrame:
+    """The films of ``batch`` (alias n) and ``old`` (alias o) side by side, as structs ``n`` and ``o``.
+
+    Joined and stored once: matched rows give the merged films, the others the new ones.
+    """
+    joined = batch.join(old, F.col("n.movie_id") == F.col("o.movie_id"), "full_outer")
+    side = lambda name, columns: F.when(F.col(f"{name}.movie_id").isNotNull(), F.struct(*(f"{name}.{c}" for c in columns))).alias(name)
+    return reliable_checkpoint(joined.select(side("n", batch.columns), side("o", old.columns)))
+
+
 def upsert_scd1(
     stored: DataFrame, current: DataFrame, run_ts: str | None = None, tracked: Sequence[str] = TRACKED_COLUMNS
 ) -> DataFrame:
@@ -78,8 +88,7 @@ def upsert_scd1(
     ts = run_timestamp(run_ts)
     batch = with_stored_metascore(current).select(*MOVIE_COLUMNS).alias("n")
     old = stored.select("movie_key", *MOVIE_COLUMNS, "created_at", "updated_at").alias("o")
-    # Stored once: its matched rows give the merged films, the others the new ones.
-    joined = batch.join(old, F.col("n.movie_id") == F.col("o.movie_id"), "full_outer")
+    joined = _stored_join(batch, old)
     kept = joined.filter(F.col("o.movie_id").isNotNull())
     unseen = joined.filter(F.col("o.movie_id").isNull()).select(*[F.col(f"n.{c}").alias(c) for c in MOVIE_COLUMNS])
     changed = F.col("n.movie_id").isNotNull() & ~same_values("n", "o", tracked)
@@ -205,7 +214,7 @@ def apply_days(stored: DataFrame, day_rows: DataFrame, run_ts: str | None = None
     first_day = day_rows.groupBy("movie_id").agg(F.min("load_date").alias("_first_day"))
     batch = latest.join(first_day, "movie_id").select(*MOVIE_COLUMNS, "_first_day").alias("n")
     old = stored.select("movie_key", *MOVIE_COLUMNS, "created_at", "updated_at").alias("o")
-    joined = batch.join(old, F.col("n.movie_id") == F.col("o.movie_id"), "full_outer")
+    joined = _stored_join(batch, old)
     delivered = F.col("n.movie_id").isNotNull()
     changed = delivered & ~same_values("n", "o", TRACKED_COLUMNS)
     kept = joined.filter(F.col("o.movie_id").isNotNull()).select(

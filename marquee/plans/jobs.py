@@ -55,8 +55,7 @@ class Warehouse:
         try:
             yield
             if self._depth == 1 and self._new:
-                versions = self._visible() | self._new
-                rows = self.spark.createDataFrame(sorted(versions.items()), "table_name string, version string")
+                rows = self.spark.createDataFrame(sorted(self._new.items()), "table_name string, version string")
                 store.publish(rows.coalesce(1), self.root.rstrip("/"), VISIBLE_TABLE)
                 for table, version in self._new.items():
                     store.switch_readers(self.spark, self._layer_root(table), table, version, self._database(table))
@@ -66,9 +65,14 @@ class Warehouse:
                 self._new = {}
 
     def _visible(self) -> dict[str, str]:
-        """The version of each table that readers see."""
-        stored = store.read_latest(self.spark, self.root.rstrip("/"), VISIBLE_TABLE)
-        return {r["table_name"]: r["version"] for r in stored.collect()} if stored is not None else {}
+        """The version of each table that readers see: the newest that a finished run has listed.
+
+        Every run lists only its own tables, so runs at the same time don't undo each other.
+        """
+        root = self.root.rstrip("/")
+        lists = [store.version_path(root, VISIBLE_TABLE, v) for v in store.list_versions(self.spark, root, VISIBLE_TABLE)]
+        rows = self.spark.read.parquet(*lists).collect() if lists else []
+        return dict(sorted((r["table_name"], r["version"]) for r in rows))
 
     def _version(self, table: str) -> str | None:
         return self._new.get(table) or self._visible().get(table)
@@ -485,8 +489,7 @@ def _load_days(spark, available, rows_of_days, initial, root, max_days, run_ts,
             return current_dim
         batch_days = pending[: max_days or len(pending)]
         batches = _day_batches(spark, batch_days, rows_of_days, root)
-        updated = reliable_checkpoint(incremental.apply_days(current_dim, batches, run_ts))
-        store.publish(updated, root, name)
+        store.publish(incremental.apply_days(current_dim, batches, run_ts), root, name)
         done_now = spark.createDataFrame([(d,) for d in batch_days], "load_date date")
         store.publish(done_now if done is None else done.unionByName(done_now), root, DONE_DAYS)
 

@@ -105,8 +105,31 @@ def certificate_box_plot(star: DataFrame, value: str | Column = "rating", name:
 
 
 def revenue_box_plot(star: DataFrame) -> DataFrame:
-    """The spread of gross per certificate, a missing gross as 0."""
-    return certificate_box_plot(star, _gross(), "gross")
+    """The spread of gross per certificate, a missing gross as 0: minimum, quartiles and maximum.
+
+    Gross has too many distinct values for a certificate's to meet in one task. Films are counted
+    per value, the counts added up over slices of a million, and then within each slice; that gives
+    the positions at which each value stands in order, and with them the exact quartiles.
+    """
+    slice_ = F.floor("gross")
+    counts = star.groupBy("certificate", _gross().alias("gross")).agg(F.count(F.lit(1)).alias("n"))
+    counts = reliable_checkpoint(counts.withColumns({"slice": slice_, "code": F.coalesce(F.concat(F.lit("="), "certificate"), F.lit(""))}))
+    slices = counts.groupBy("code", "slice").agg(F.sum("n").alias("slice_n"))
+    whole = Window.partitionBy("code")
+    slices = slices.select("code", "slice", F.sum("slice_n").over(whole.orderBy("slice")).alias("up_to"), "slice_n", F.sum("slice_n").over(whole).alias("films"))
+    within = Window.partitionBy("code", "slice").orderBy("gross")
+    places = counts.join(slices, ["code", "slice"]).withColumn("end", F.col("up_to") - F.col("slice_n") + F.sum("n").over(within))
+
+    def quantile(share: float) -> Column:
+        place = F.lit(share) * (F.col("films") - 1)
+        at = lambda i: F.max(F.when((i < F.col("end")) & (i >= F.col("end") - F.col("n")), F.col("gross").cast("double")))
+        part = F.max(place - F.floor(place))
+        return at(F.floor(place)) * (1 - part) + at(F.ceil(place)) * part
+
+    value = F.col("gross").cast("double")
+    return places.groupBy("certificate").agg(
+        F.min(value).alias("min_gross"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"), F.max(value).alias("max_gross")
+    )
 
 
 def certificate_mix_by_decade(star: DataFrame) -> DataFrame:

@@ -322,3 +322,15 @@ def test_daily_load_goes_on_after_a_stop(spark, small_root, scratch):
     read[:] = ["again"] * 6
     jobs._day_batches(spark, days, rows_of, root)
     assert set(read[6:]) == set(days[5:])
+
+
+def test_runs_at_the_same_time_keep_each_others_tables(spark, scratch):
+    first, second = jobs.Warehouse(spark, scratch), jobs.Warehouse(spark, scratch)
+    names = lambda n: spark.createDataFrame([(n,)], "n int")
+    with first.run():
+        first.publish("conformed_films", names(1))
+        second.publish("load_violations", names(2))
+        assert not second.exists("conformed_films")
+    second.publish("load_violations", names(3))
+    later = jobs.Warehouse(spark, scratch)
+    assert later.read("conformed_films").first()[0] == 1 and later.read("load_violations").first()[0] == 3
