@@ -277,7 +277,7 @@ def append_to_dimensions(wh: Warehouse, current: DataFrame, run_ts: str | None =
             if table == "dim_movies":
                 added = incremental.new_films(stored, current).withColumn("created_at", ts).withColumn("updated_at", ts)
             else:
-                known = stored.select(NATURAL_KEYS[table][1])
+                known = stored.select(ROW_IDENTITIES[table][0])
                 added = incremental.append_names(stored, current, table, run_ts).join(known, known.columns[0], "left_anti")
             before = stored.count()
             wh.append(table, reliable_checkpoint(added.select(*stored.columns)))
