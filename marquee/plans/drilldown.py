@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import decade
 from .views import film_genres
 
-_SUMS = {
-    "total_movies": F.count(F.lit(1)),
-    "rating": F.sum("rating"),
-    "rated": F.count("rating"),
-    "metascore": F.sum(F.coalesce("metascore", F.lit(0).cast("decimal(5,2)"))),
-    "votes": F.sum(F.col("votes").cast("bigint")),
-    "gross": F.sum(F.coalesce("gross_millions", F.lit(0).cast("decimal(10,2)"))),
-}
+def _sums() -> dict[str, Column]:
+    return {
+        "total_movies": F.count(F.lit(1)),
+        "rating": F.sum("rating"),
+        "rated": F.count("rating"),
+        "metascore": F.sum(F.coalesce("metascore", F.lit(0).cast("decimal(5,2)"))),
+        "votes": F.sum(F.col("votes").cast("bigint")),
+        "gross": F.sum(F.coalesce("gross_millions", F.lit(0).cast("decimal(10,2)"))),
+    }
 
 
 def _subtotals(films: DataFrame, fixed: list[str]) -> DataFrame:
@@ -24,11 +25,11 @@ def _subtotals(films: DataFrame, fixed: list[str]) -> DataFrame:
     All measures are sums, so films are reduced to one row per finest group before any subtotal
     is made; only those rows are then repeated for each subset.
     """
-    finest = films.groupBy("decade", "certificate", *fixed).agg(*(total.alias(name) for name, total in _SUMS.items()))
+    finest = films.groupBy("decade", "certificate", *fixed).agg(*(total.alias(name) for name, total in _sums().items()))
     subsets = [[], ["decade"], ["certificate"], ["decade", "certificate"]]
     totals = finest.groupingSets([[*subset, *fixed] for subset in subsets], "decade", "certificate", *fixed)
     label = F.concat_ws("+", *(F.when(F.grouping(c) == 0, c) for c in ("decade", "certificate")), *map(F.lit, fixed))
-    return totals.agg(label.alias("grouped_by"), *(F.sum(name).alias(name) for name in _SUMS))
+    return totals.agg(label.alias("grouped_by"), *(F.sum(name).alias(name) for name in _sums()))
 
 
 def measures_with_subtotals(films: DataFrame) -> DataFrame:
