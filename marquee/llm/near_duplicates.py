@@ -7,9 +7,14 @@ small collections of half-keys are computed (``left_keys`` of ``left_rows`` valu
 80 tables. A pair with a similarity of 0.85 shares some table key with probability above
 0.9998, one of 0.80 with probability above 0.998, and more similar pairs almost surely.
 
-Documents that share a key are joined into candidate groups through the smallest id of each
-key, never as pairs. Inside a group every document is compared with all others on its full
-shingle set, by counting common shingles through an inverted index. A large group is cut into
+Documents that share a key meet through the smallest id of the key, its hub, never as pairs.
+Each is compared with its hubs on a sketch of 256 bytes. Those that resemble a hub form a
+candidate group with it. The others, which may share no more than a passage that is found all
+over the corpus, are compared with each other on their sketches, in bounded blocks, so common
+passages don't tie unlike documents together.
+
+Inside a group every document is compared with all others on its full shingle set, by counting
+common shingles through an inverted index. A large group is cut into
 bounded blocks, which one common document ties together; only what that leaves unlinked is then
 compared across blocks. No task holds a whole large group, and a block returns only the links
 that connect its documents: at most one per document.
@@ -17,7 +22,8 @@ that connect its documents: at most one per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -33,10 +39,17 @@ SHINGLE_WORDS = 5
 LEFT_KEYS, LEFT_ROWS = 10, 3
 RIGHT_KEYS, RIGHT_ROWS = 8, 2
 BLOCK_SHINGLES = 500_000
+BLOCK_SKETCHES = 2048
+
+#: Documents at least this much alike by their sketches join the group of their hub.
+HUB_LIKENESS = 0.5
+#: How far the likeness of two sketches may fall below the similarity of the texts: four
+#: standard deviations.
+SKETCH_ERROR = 0.1
 
 _N_LEFT = LEFT_KEYS * LEFT_ROWS
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _N_LEFT + RIGHT_KEYS * RIGHT_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("halves", pa.list_(pa.int64()))])
+_SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("halves", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
 
 def _text_shingles(text: str | None) -> np.ndarray:
@@ -53,15 +66,34 @@ def _half_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([fold(left), fold(right)]).view(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A byte of the smallest shingle in each of 256 bins; 0 for an empty bin."""
+    sketch = np.zeros(256, np.uint8)
+    bins, smallest = np.unique(shingles.astype(np.uint8), return_index=True)
+    sketch[bins] = (shingles[smallest] >> np.uint64(8)) % np.uint64(255) + np.uint64(1)
+    return sketch.tobytes()
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sketches, row by row: equal bins among those that either fills."""
+    return ((a == b) & (a > 0)).sum(axis=-1) / ((a | b) > 0).sum(axis=-1)
+
+
+def _read_sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 256)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, contents, halves = [], [], []
+        sizes, contents, halves, sketches = [], [], [], []
         for text in batch.column("text"):
             shingles = _text_shingles(text.as_py())
             sizes.append(len(shingles))
             contents.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             halves.append(_half_keys(shingles) if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(halves, pa.list_(pa.int64()))], schema=_SIGNATURES)
+            sketches.append(_sketch(shingles) if len(shingles) else None)
+        columns = [batch.column("doc_id"), *map(pa.array, (sizes, contents, halves, sketches), _SIGNATURES.types[1:])]
+        yield pa.RecordBatch.from_arrays(columns, schema=_SIGNATURES)
 
 
 class _Forest:
@@ -114,23 +146,43 @@ def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _confirm(percent: int):
-    """Confirms links in rows sorted by block; a block's rows are all in one task."""
+def sketch_links(sketches: list[bytes], least: float) -> list[tuple[int, int]]:
+    """Links that connect all sketches with a likeness of ``least`` or more: a spanning forest."""
+    rows = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, 256)
+    forest, links = _Forest(len(rows)), []
+    for i in range(1, len(rows)):
+        for j in np.flatnonzero(_likeness(rows[:i], rows[i]) >= least):
+            if forest.join(i, int(j)):
+                links.append((i, int(j)))
+    return links
+
 
-    def links_of(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        links = block_links(sets, percent) if len(sets) > 1 else []
+def _compare_with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        likeness = _likeness(_read_sketches(batch.column("sketch")), _read_sketches(batch.column("hub_sketch")))
+        yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("doc_id"), pa.array(likeness)], names=["hub", "doc_id", "likeness"])
+
+
+def _links_in_blocks(column: str, read: Callable, find: Callable):
+    """Finds links in rows sorted by block; a block's rows are all in one task.
+
+    ``read`` turns a value of ``column`` into what ``find`` compares.
+    """
+
+    def links_of(ids: list[int], values: list) -> pa.RecordBatch:
+        links = find(values) if len(values) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in links], pa.int64()), pa.array([ids[j] for _, j in links], pa.int64())], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, sets = None, [], []
+        block, ids, values = None, [], []
         for batch in batches:
-            for at, doc_id, text in zip(*(batch.column(c) for c in ("block", "doc_id", "text")), strict=True):
+            for at, doc_id, value in zip(*(batch.column(c) for c in ("block", "doc_id", column)), strict=True):
                 if (at := at.as_py()) != block:
-                    yield links_of(ids, sets)
-                    block, ids, sets = at, [], []
+                    yield links_of(ids, values)
+                    block, ids, values = at, [], []
                 ids.append(doc_id.as_py())
-                sets.append(_text_shingles(text.as_py()))
-        yield links_of(ids, sets)
+                values.append(read(value.as_py()))
+        yield links_of(ids, values)
 
     return run
 
@@ -176,7 +228,33 @@ def _other_blocks(groups: DataFrame, linked: DataFrame) -> DataFrame:
 def _confirmed(blocks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar documents within each block."""
     dealt = blocks.join(texts, "doc_id").select("block", "doc_id", "text").repartition("block").sortWithinPartitions("block")
-    return reliable_checkpoint(dealt.mapInArrow(_confirm(percent), "a long, b long"))
+    find = _links_in_blocks("text", _text_shingles, partial(block_links, percent=percent))
+    return reliable_checkpoint(dealt.mapInArrow(find, "a long, b long"))
+
+
+def candidate_links(near: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that tie together all documents that may be similar.
+
+    ``near`` holds (hub, doc_id): documents and the hubs of their keys; ``sketches`` holds
+    (doc_id, sketch). Two similar documents differ in few bins, so their likeness to a common
+    hub is nearly the same: if one stays outside the hub's group, the other is at most
+    ``1 - least`` above the limit. Only documents below that sum are compared with each other.
+    """
+    least = percent / 100 - SKETCH_ERROR
+    hubs = sketches.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    compared = near.join(sketches, "doc_id").join(hubs, "hub").select("hub", "doc_id", "sketch", "hub_sketch")
+    compared = reliable_checkpoint(compared.mapInArrow(_compare_with_hubs, "hub long, doc_id long, likeness double"))
+
+    apart = compared.filter(F.col("likeness") < HUB_LIKENESS + 1 - least)
+    counts = apart.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.min("likeness").alias("lowest"))
+    counts = counts.filter((F.col("n") > 1) & (F.col("lowest") < HUB_LIKENESS))
+    blocks = F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int")
+    apart = apart.join(reliable_checkpoint(counts.select("hub", blocks.alias("blocks"))), "hub")
+    paired = apart.select("hub", "doc_id", _own_block("blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = paired.select("doc_id", F.concat_ws("-", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+    dealt = paired.join(sketches, "doc_id").select("block", "doc_id", "sketch").repartition("block").sortWithinPartitions("block")
+    found = dealt.mapInArrow(_links_in_blocks("sketch", bytes, partial(sketch_links, least=least)), "a long, b long")
+    return compared.filter(F.col("likeness") >= HUB_LIKENESS).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).union(found)
 
 
 def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
@@ -189,7 +267,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
     row has a null component and is kept. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = reliable_checkpoint(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, halves array<long>"))
+    signed = reliable_checkpoint(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, content binary, halves array<long>, sketch binary"))
     known = signed.filter("content IS NOT NULL AND doc_id IS NOT NULL")
     # Stored, so that the join can split a large class.
     classes = reliable_checkpoint(known.groupBy("content").agg(F.min("doc_id").alias("class_id")))
@@ -199,9 +277,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
     tables = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
     keyed = known.join(member.filter("doc_id = class_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(tables).alias("key"))
     # Stored, so that the join can split a key that very many documents share.
-    shared = reliable_checkpoint(keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").select("key", "least"))
-    near = reliable_checkpoint(keyed.join(shared, "key").filter("doc_id <> least").select("doc_id", "least").distinct())
-    groups = _components(near.select("least", "doc_id"))
+    shared = reliable_checkpoint(keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("key", "hub"))
+    near = reliable_checkpoint(keyed.join(shared, "key").filter("doc_id <> hub").select("hub", "doc_id").distinct())
+    sketches = known.select("doc_id", "sketch").distinct()  # several where texts share an id
+    groups = _components(candidate_links(near, sketches, similarity_percent))
 
     sized = groups.join(signed.select("doc_id", "n_shingles"), "doc_id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
