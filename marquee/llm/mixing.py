@@ -157,7 +157,7 @@ def mix_sources(docs: DataFrame, percent: int = 150, most_passes: int = 2, level
     """
     plan = _plan(docs, percent, most_passes, levels, seed).filter(F.size("placements") > 0)
     plan = plan.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "text_hash", "placements"))).dropDuplicates(["_doc_id", "_source", "_text_hash"])
-    same = docs["doc_id"].cast("long").eqNullSafe(plan["_doc_id"]) & docs["source"].eqNullSafe(plan["_source"]) & (F.xxhash64(docs["text"]) == plan["_text_hash"])
-    rows = docs.join(plan, same).withColumn("_taken", F.explode("_placements"))
-    shuffled = rows.repartitionByRange("_taken.shard", "_taken.position").sortWithinPartitions("_taken.shard", "_taken.position")
-    return shuffled.select(*(F.col(f"`{c}`") for c in docs.columns))
+    whole = docs.select(F.struct("*").alias("row"))  # keeps the columns apart from the plan's
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & F.col("row.source").eqNullSafe(F.col("_source")) & (F.xxhash64("row.text") == F.col("_text_hash"))
+    taken = whole.join(plan, same).select("row", F.explode("_placements").alias("taken"))
+    return taken.repartitionByRange("taken.shard", "taken.position").sortWithinPartitions("taken.shard", "taken.position").select("row.*")
