@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, group: str, item: str) -> DataFrame:
     links = reliable_checkpoint(edges.select(group, item).distinct())
     labels = reliable_checkpoint(links.select(item).distinct().withColumn("label", F.col(item)))
     while True:
-        group_labels = links.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
+        # Stored, so that the next join can split a group that holds very many items.
+        group_labels = reliable_checkpoint(links.join(labels, item).groupBy(group).agg(F.min("label").alias("label")))
         proposed = links.join(group_labels, group).groupBy(item).agg(F.min("label").alias("next"))
         hopped = labels.join(proposed, item, "left").select(
             item, F.least("label", F.coalesce("next", "label")).alias("label"), (F.col("next") < F.col("label")).alias("_moved")

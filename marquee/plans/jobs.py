@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import CORE_TABLES, DELIVERY_ORDER, DIMENSION_TABLES, FEED_COLUMNS, MOVIE_COLUMNS, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
-from ..session import reliable_checkpoint
+from ..session import checkpoint_dir, reliable_checkpoint
 from ..sources import store
 from . import incremental, names, quality, star, views
 from .snapshot import current_films
@@ -318,8 +318,10 @@ def export_views(wh: Warehouse, films: DataFrame, genres: DataFrame, out_dir: st
     for name, view in views.all_views(films, genres, director="director_name").items():
         stored = wh.publish(name, view)
         path = f"{out_dir.rstrip('/')}/{name}"
-        order = _view_order(name)
-        stored.orderBy(*order).coalesce(1).write.mode("overwrite").csv(
+        # Checkpointed, so that many tasks sort and the last one only writes the file. Unlike a
+        # table read back, a checkpoint keeps its partitions in order.
+        checkpoint_dir(wh.spark)
+        stored.orderBy(*_view_order(name)).checkpoint().coalesce(1).write.mode("overwrite").csv(
             path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
         counts.append((name, wh.spark.read.csv(path, header=True, escape='"', multiLine=True).count()))

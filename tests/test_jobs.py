@@ -252,6 +252,24 @@ def test_exported_names_keep_their_spaces(spark, scratch):
     assert {r["director_name"] for r in back.collect()} == {" A", "A "}
 
 
+def test_exports_sorted_by_many_tasks_are_one_file_in_order(spark, small_root, scratch):
+    from marquee.plans import views
+
+    films = current_films(read_feed(spark, small_root)).withColumnRenamed("director", "director_name")
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.export_views(wh, films, views.film_genres(films), os.path.join(scratch, "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = os.path.join(scratch, "out", "agg_year_stats")
+    (name,) = [n for n in os.listdir(folder) if n.endswith(".csv")]
+    with open(os.path.join(folder, name), encoding="utf-8") as lines:
+        header, *rows = [line.rstrip("\n").split(",") for line in lines]
+    years = [int(row[header.index("year")]) for row in rows if row[header.index("year")].isdigit()]
+    assert len(years) > 10 and years == sorted(years)
+
+
 def test_spellings_of_a_name_merge_and_stay_merged(spark, scratch):
     from marquee.plans.names import conform_names
 
