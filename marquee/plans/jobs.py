@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ..schemas import CORE_TABLES, DELIVERY_ORDER, DIMENSION_TABLES, FEED_COLUMNS, MOVIE_COLUMNS, STAGING_TABLES, VIEW_NAMES, WAREHOUSE_SCHEMAS, layer_of, table_schema
 from ..session import checkpoint_dir, reliable_checkpoint
 from ..sources import store
-from . import incremental, names, quality, star, views
-from .snapshot import current_films
+from . import incremental, names, quality, star, track_record, view_refresh, views, withdrawal
+from .snapshot import current_films, star_films
 
 log = logging.getLogger(__name__)
 
@@ -552,3 +552,38 @@ def refresh_warehouse_from_day(wh: Warehouse, day_rows: DataFrame, run_ts: str |
     before = {t: wh.read(t) for t in CORE_TABLES}
     wh.publish_all(incremental.refresh_star_from_day(before, day_rows, run_ts))
     return refresh_summary(before, {t: wh.read(t) for t in CORE_TABLES})
+
+
+# ---- views, withdrawals and training data ---------------------------------------------------
+
+
+def refresh_views(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Bring the four stored views up to date with delivered ``rows``; returns the groups that changed.
+
+    The first call builds the views. The warehouse keeps each film's latest figures beside them,
+    so rows that it already holds, or older ones, change nothing. All tables switch together.
+    """
+    batch = reliable_checkpoint(current_films(rows.select(*view_refresh.FILM_STATE)))
+    stored = wh.read("viewed_films") if wh.exists("viewed_films") else wh.spark.createDataFrame([], batch.schema)
+    totals = wh.read("view_totals") if wh.exists("view_totals") else wh.spark.createDataFrame([], view_refresh.TOTALS_SCHEMA)
+    old = reliable_checkpoint(stored.join(batch.select("movie_id"), "movie_id", "left_semi"))
+    new = reliable_checkpoint(current_films(old.unionByName(batch)))
+    changes = view_refresh.group_totals(star_films(old), -1).unionByName(view_refresh.group_totals(star_films(new)))
+    after = reliable_checkpoint(view_refresh.changed_totals(totals, changes))
+    filled = after.filter("films > 0").select(*totals.columns)
+    untouched = stored.join(batch.select("movie_id"), "movie_id", "left_anti")
+    wh.publish_all({"viewed_films": untouched.unionByName(new), "view_totals": filled, **view_refresh.views_of(filled)})
+    return view_refresh.changed_groups(after)
+
+
+def withdraw_incomplete_files(wh: Warehouse, feed: DataFrame, landing_files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Store all films as they stand without incomplete landing files; returns those that this touches."""
+    films = reliable_checkpoint(withdrawal.films_without_incomplete_files(feed, landing_files, catalog))
+    wh.publish("films_after_withdrawal", films.filter("outcome <> 'removed'").select(*MOVIE_COLUMNS))
+    touched = films.filter("withdrawn_file IS NOT NULL")
+    return touched.select("movie_id", "withdrawn_file", "outcome", "source_file", "line_no", "title", "year", "rating")
+
+
+def rating_training_table(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """Store the training table for rating prediction; returns it as stored."""
+    return wh.publish("rating_training", track_record.rating_training_table(feed))

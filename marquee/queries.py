@@ -593,6 +593,25 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.refresh_warehouse_from_day(wh, feed.filter(F.col("load_date") == last_day), RUN_TS)
 
 
+def incremental_view_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the four stored views up to date with the last delivery day; returns the groups that changed."""
+    feed = read_feed(spark, root)
+    last_day = F.lit(feed.select(F.max("load_date")).first()[0]).cast("date")
+    wh = _warehouse(spark)
+    jobs.refresh_views(wh, feed.filter(F.col("load_date") < last_day))
+    return jobs.refresh_views(wh, feed.filter(F.col("load_date") == last_day))
+
+
+def withdraw_incomplete_files(spark: SparkSession, root: str) -> DataFrame:
+    """Put films back to their last sound state where a landing file was incomplete; returns those films."""
+    return jobs.withdraw_incomplete_files(_warehouse(spark), read_feed(spark, root), read_landing_files(spark, root), read_catalog(spark, root))
+
+
+def rating_training_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each film's rating with the record that its director and cast had before it first appeared."""
+    return jobs.rating_training_table(_warehouse(spark), read_feed(spark, root))
+
+
 def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating of every current film, and whether its own rating was held out."""
     return prediction.rating_predictions(_current(spark, root))
