@@ -1,44 +1,52 @@
 """Watching deliveries as a stream: lines landed per hour, and vote counts that fall.
 
 Both keep state across restarts. Every micro-batch writes its rows to a folder of its own, which a
-replay of the batch replaces, so a stop neither loses nor doubles anything.
+replay of the batch replaces, so a stop neither loses nor doubles anything. What is known of each
+film's votes lies in these folders too, beside the drops found.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from hashlib import sha256
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources import store
 
 _HOURS = "hour timestamp_ntz, on_time_lines bigint, late_lines bigint"
-_ALERTS = "source_file string, line_no bigint, movie_id string, received_at timestamp_ntz, votes int, highest_before int"
-_HISTORY = "last_micros bigint, last_file string, last_line bigint, days array<int>, votes array<int>"
+_PLACE = "struct<received_at: timestamp_ntz, source_file: string, line_no: bigint>"
+_HIGHEST = "array<struct<votes: int, load_date: date>>"
+_DROPS = "array<struct<source_file: string, line_no: bigint, received_at: timestamp_ntz, votes: int, highest_before: int>>"
+_FILMS = f"movie_id string, last {_PLACE}, highest {_HIGHEST}, drops {_DROPS}"
+_KEEP_ALL_EVERY = 20
 
 
-def _write_batches(rows: DataFrame, target: str, checkpoint: str, reduced: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-    """Runs a streaming frame over all that has landed; each micro-batch, reduced, gets its own folder."""
+def _batch_path(target: str, checkpoint: str, number: int) -> str:
     source = sha256(checkpoint.encode()).hexdigest()[:12]  # batches of another checkpoint keep their folders
+    return store.version_path(target, "batches", f"{source}-{number:012d}")
+
+
+def _write_batches(rows: DataFrame, target: str, checkpoint: str, reduced: Callable[[DataFrame, int], DataFrame]) -> StreamingQuery:
+    """Runs a streaming frame over all that has landed; each micro-batch, reduced, gets its own folder."""
 
     def write(batch: DataFrame, number: int) -> None:
-        reduced(batch).write.mode("overwrite").parquet(store.version_path(target, "batches", f"{source}-{number:012d}"))
+        reduced(batch, number).write.mode("overwrite").parquet(_batch_path(target, checkpoint, number))
 
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(write).start()
 
 
-def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    paths = [store.version_path(target, "batches", name) for name in store.list_versions(spark, target, "batches")]
+def _read_paths(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(spark.read.schema(schema).parquet, paths), spark.createDataFrame([], schema))
 
 
+def _read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    return _read_paths(spark, [store.version_path(target, "batches", name) for name in store.list_versions(spark, target, "batches")], schema)
+
+
 def _hourly(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour").agg(F.sum("on_time_lines").alias("on_time_lines"), F.sum("late_lines").alias("late_lines"))
 
@@ -53,7 +61,7 @@ def count_landings(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     hour = F.date_trunc("hour", F.col("received_at").cast("timestamp")).cast("timestamp_ntz")
     late = F.to_date("received_at") > F.col("load_date")
     lines = once.select(hour.alias("hour"), (~late).cast("bigint").alias("on_time_lines"), late.cast("bigint").alias("late_lines"))
-    return _write_batches(lines, target, checkpoint, _hourly)
+    return _write_batches(lines, target, checkpoint, lambda counts, _: _hourly(counts))
 
 
 def landings_by_hour(spark: SparkSession, target: str) -> DataFrame:
@@ -61,34 +69,45 @@ def landings_by_hour(spark: SparkSession, target: str) -> DataFrame:
     return _hourly(_read_batches(spark, target, _HOURS))
 
 
-def _falling_votes(movie_id: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A film's lines whose votes are below what it had by their delivery day.
+def _after_line(film: Column, line: Column) -> Column:
+    """A film's greatest votes and the drops found, after one more line.
+
+    ``highest`` holds the greatest votes up to each delivery day that raised them, so it is at most
+    one entry a day.
+    """
+    highest, drops, votes, day = film["highest"], film["drops"], line["votes"], line["load_date"]
+    before = F.array_max(F.filter(highest, lambda h: h["load_date"] <= day))["votes"]
+    # Later days that had no more votes than this are covered by it now.
+    left = F.filter(highest, lambda h: (h["load_date"] < day) | (h["votes"] > votes))
+    raised = F.concat(left, F.array(F.struct(votes.alias("votes"), day.alias("load_date"))))
+    drop = F.struct(*(line[c].alias(c) for c in ("source_file", "line_no", "received_at", "votes")), before.alias("highest_before"))
+    return F.struct(
+        F.when(before >= votes, highest).otherwise(raised).alias("highest"),
+        F.when(before > votes, F.concat(drops, F.array(drop))).otherwise(drops).alias("drops"),
+    )
+
 
-    The state holds the greatest votes up to each delivery day that raised them, so it is at most
-    one entry a day, and the last line seen: lines up to it are repeats.
+def _watched(lines: DataFrame, known: DataFrame, keep_all: bool) -> DataFrame:
+    """The films of new lines, or all known ones, with their greatest votes and the drops among the new lines.
+
+    ``last`` is the last line seen of a film: lines up to it are repeats. It only grows, so the
+    greatest of a film's known rows is the newest.
     """
-    micros, file, line, days, highest = state.get if state.exists else (-(2**63), "", -1, [], [])
-    last, days, highest = (micros, file, line), list(days), list(highest)
-    lines = pd.concat(batches).sort_values(["micros", "source_file", "line_no"])
-    found = []
-    for row in lines.itertuples(index=False):
-        if (row.micros, row.source_file, row.line_no) <= last:
-            continue
-        last = (row.micros, row.source_file, row.line_no)
-        if pd.isna(row.votes):
-            continue
-        at = bisect_right(days, row.day)
-        before = highest[at - 1] if at else None
-        if before is not None and row.votes < before:
-            found.append((row.source_file, row.line_no, movie_id[0], row.received_at, int(row.votes), before))
-        elif before is None or row.votes > before:
-            end = at  # later days that had no more votes than this are covered by it now
-            while end < len(days) and highest[end] <= row.votes:
-                end += 1
-            days[at:end], highest[at:end] = [int(row.day)], [int(row.votes)]
-    state.update((*last, days, highest))
-    if found:
-        yield pd.DataFrame(found, columns=["source_file", "line_no", "movie_id", "received_at", "votes", "highest_before"])
+    place = ["received_at", "source_file", "line_no"]
+    new = lines.filter("votes IS NOT NULL").select("movie_id", F.struct(*place, "load_date", "votes").alias("line"))
+    rows = new.unionByName(known.select("movie_id", F.struct("last", "highest").alias("known")), allowMissingColumns=True)
+    films = rows.groupBy("movie_id").agg(F.array_sort(F.collect_set("line")).alias("lines"), F.max("known").alias("known"))
+    if not keep_all:
+        films = films.filter(F.size("lines") > 0)
+
+    def at(line: Column) -> Column:
+        return F.struct(*(line[c].alias(c) for c in place))
+
+    last, none = F.col("known.last"), F.array()
+    unseen = F.filter("lines", lambda line: last.isNull() | (at(line) > last))
+    start = F.struct(F.coalesce("known.highest", none.cast(_HIGHEST)).alias("highest"), none.cast(_DROPS).alias("drops"))
+    now = films.select("movie_id", F.greatest(last, at(F.array_max("lines"))).alias("last"), F.aggregate(unseen, start, _after_line).alias("now"))
+    return now.select("movie_id", "last", "now.highest", "now.drops")
 
 
 def watch_votes(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -96,12 +115,17 @@ def watch_votes(stream: DataFrame, target: str, checkpoint: str) -> StreamingQue
 
     Lines must land in the order in which they were received, as they do in a landing folder;
     within a micro-batch any order will do. Repeated lines and lines without votes raise nothing.
+    A micro-batch keeps what is known of its own films; now and then one keeps all films, so that
+    later ones need no folder before it.
     """
-    lines = stream.select(
-        "movie_id", "source_file", "line_no", "received_at", "votes", F.unix_micros(F.col("received_at").cast("timestamp")).alias("micros"), F.unix_date("load_date").alias("day")
-    )
-    drops = lines.groupBy("movie_id").applyInPandasWithState(_falling_votes, _ALERTS, _HISTORY, "append", GroupStateTimeout.NoTimeout)
-    return _write_batches(drops, target, checkpoint, lambda found: found)
+
+    def watched(lines: DataFrame, number: int) -> DataFrame:
+        since = max(number - 1, 0) // _KEEP_ALL_EVERY * _KEEP_ALL_EVERY
+        earlier = [_batch_path(target, checkpoint, i) for i in range(since, number)]
+        return _watched(lines, _read_paths(lines.sparkSession, earlier, _FILMS), number % _KEEP_ALL_EVERY == 0)
+
+    lines = stream.select("movie_id", "source_file", "line_no", "received_at", "load_date", "votes")
+    return _write_batches(lines, target, checkpoint, watched)
 
 
 def vote_drops(spark: SparkSession, target: str) -> DataFrame:
@@ -110,4 +134,5 @@ def vote_drops(spark: SparkSession, target: str) -> DataFrame:
     Only earlier lines of the same or an earlier delivery day count, so a late file is never
     measured against newer deliveries.
     """
-    return _read_batches(spark, target, _ALERTS)
+    drops = _read_batches(spark, target, _FILMS).select("movie_id", F.explode("drops").alias("drop"))
+    return drops.select("drop.source_file", "drop.line_no", "movie_id", "drop.received_at", "drop.votes", "drop.highest_before")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from marquee.streaming import monitor
 from marquee.streaming.ingest import feed_stream
 from marquee.streaming.monitor import count_landings, landings_by_hour, vote_drops, watch_votes
 
@@ -37,6 +38,33 @@ def test_vote_drops_survive_restarts_and_repeats(spark, scratch):
     assert got == [("2026-09-01", 2, 59, 60), ("2026-09-02", 3, 40, 50), ("2026-09-02", 5, 89, 90)]
 
 
+def test_votes_are_remembered_over_many_batches_and_replays(spark, scratch, monkeypatch):
+    monkeypatch.setattr(monitor, "_KEEP_ALL_EVERY", 2)
+    landing, target, checkpoint = (os.path.join(scratch, name) for name in ("landing", "target", "checkpoint"))
+    # tt1 comes in the first and the last batch only; tt2 loses a vote in each between.
+    between = [line(n, n, 100 - n) | {"movie_id": "tt2"} for n in (2, 3, 4)]
+    for i, row in enumerate([line(1, 0, 50), *between, line(5, 5, 49)]):
+        feed(spark, [row]).coalesce(1).write.parquet(f"{landing}/part={i}")
+    for _ in range(2):
+        query = watch_votes(feed_stream(spark, f"{landing}/*", FEED_SCHEMA, 1), target, checkpoint)
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] == 4
+        got = sorted((r["movie_id"], r["line_no"], r["votes"], r["highest_before"]) for r in vote_drops(spark, target).collect())
+        assert got == [("tt1", 5, 49, 50), ("tt2", 3, 97, 98), ("tt2", 4, 96, 98)]
+        for name in ("4", ".4.crc"):  # as after a stop before the last batch was noted as done: the next start repeats it
+            os.remove(os.path.join(checkpoint, "commits", name))
+
+
+def test_films_are_watched_without_a_python_call_each(spark, scratch, monkeypatch):
+    started = []
+    monkeypatch.setattr(monitor, "_write_batches", lambda *how: started.append(how))
+    feed(spark, FIRST).write.parquet(f"{scratch}/landing/part=0")
+    watch_votes(feed_stream(spark, f"{scratch}/landing/*", FEED_SCHEMA, 1), f"{scratch}/target", f"{scratch}/checkpoint")
+    lines, _, _, reduced = started[0]
+    assert "Pandas" not in lines._jdf.queryExecution().logical().toString()
+    assert "Pandas" not in reduced(feed(spark, FIRST), 0)._jdf.queryExecution().logical().toString()
+
+
 def test_each_line_counts_once_in_its_hour(spark, scratch):
     run(spark, scratch, count_landings)
     got = {r["hour"].hour: (r["on_time_lines"], r["late_lines"]) for r in landings_by_hour(spark, os.path.join(scratch, "target")).collect()}
