@@ -79,7 +79,8 @@ def train(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> Lang
         examples.append((texts[i][start : start + int(rng.integers(10, 120))], y[i]))
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = rng.normal(0, 0.1, (DIMENSIONS, len(names))).astype(np.float32), np.zeros(len(names), np.float32)
-    counted = [(np.flatnonzero(c), c[c > 0] / max(1, c.sum()), k) for c, k in ((_subword_counts(t), k) for t, k in examples)]
+    # Thousands of texts are held at once, so each takes the smallest types that lose nothing below.
+    counted = [(np.flatnonzero(c).astype(np.uint16), (c[c > 0] / max(1, c.sum())).astype(np.float32), k) for c, k in ((_subword_counts(t), k) for t, k in examples)]
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         order = rng.permutation(len(counted))

@@ -41,13 +41,19 @@ def _serialize(ids: np.ndarray) -> tuple[bytes, int]:
 def _train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from the first tokens of up to ``SAMPLE_DOCUMENTS`` documents.
 
-    The dictionary only affects the size of the files. Too few samples give an empty one.
+    The dictionary only affects the size of the files. Too few samples give an empty one. Tasks
+    encode the samples, so the driver never holds the tokenizer and its table of pieces.
     """
-    drawn = docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text")).filter("text <> ''").limit(SAMPLE_DOCUMENTS)
-    texts = [row.text for row in drawn.collect()]  # reads only as many partitions as it needs
-    samples = []
-    for ids, counts in encoder(tokenizer).batches(texts):
-        samples += [_serialize(x[:SAMPLE_TOKENS])[0] for x in np.split(ids, np.cumsum(counts)[:-1])]
+
+    def first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, counts in encoder(tokenizer).batches(text.as_py() for text in batch.column("text")):
+                samples = [_serialize(x[:SAMPLE_TOKENS])[0] for x in np.split(ids, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], names=["ids"])
+
+    texts = docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text")).filter("text <> ''")
+    drawn = texts.mapInArrow(first_ids, "ids binary").limit(SAMPLE_DOCUMENTS)
+    samples = [bytes(row.ids) for row in drawn.collect()]  # reads only as many partitions as it needs
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
