incremental_star_refresh: compute shared films once, store tables once

Symptom: incremental_star_refresh read 23.57 million rows to refresh a warehouse from 0.59 million feed lines.
Evidence: each name dimension, the fact and both bridges ran the latest-version window over the feed again, and the day refresh wrote every table twice.
Fix: the name dimensions and the links store the few film columns they need once, and the day refresh writes each table straight to the warehouse and goes on from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 986 s, shuffle 5.06 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.27 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3950 -> 2790 s, shuffle 32.05 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 41.21 -> 37.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1184 -> 942 s, shuffle 5.01 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -13,7 +13,7 @@ and aggregations; per-film windows only ever see one row per delivery day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
@@ -258,8 +258,15 @@ def append_names(dim: DataFrame, batch: DataFrame, table: str, run_ts: str | Non
     return dim.select(key, name, "created_at").unionByName(added)
 
 
+def _checkpointed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {t: reliable_checkpoint(df) for t, df in tables.items()}
+
+
 def refresh_star_from_day(
-    core: dict[str, DataFrame], day_rows: DataFrame, run_ts: str | None = None
+    core: dict[str, DataFrame],
+    day_rows: DataFrame,
+    run_ts: str | None = None,
+    store: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = _checkpointed,
 ) -> dict[str, DataFrame]:
     """The seven core tables after one delivery day, every existing surrogate key kept.
 
@@ -267,22 +274,22 @@ def refresh_star_from_day(
     actors are appended to their dimensions; the fact and bridge rows of the day's films are
     replaced and all other rows kept. Only the day's films are re-resolved, so the work grows
     with the delivery, not with the warehouse.
+
+    ``store`` writes tables by name and returns them as stored. Every table passes through it
+    once, the dimensions first, and later steps read the stored rows.
     """
     batch = reliable_checkpoint(latest_per_key(day_rows, ["movie_id"], ["received_at", "source_file", "line_no"]))
-    movies = reliable_checkpoint(upsert_scd1(core["dim_movies"], batch, run_ts))
+    movies = upsert_scd1(core["dim_movies"], batch, run_ts)
     # The three name dimensions are independent: their key numbering runs as concurrent jobs.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = {t: pool.submit(lambda t=t: reliable_checkpoint(append_names(core[t], batch, t, run_ts)))
-                   for t in _NAME_DIMENSIONS}
-        dims = {t: f.result() for t, f in futures.items()}
-    keyed = batch.join(movies.select("movie_key", "movie_id"), "movie_id")
-    links = star_plan.build_links(keyed, {t: d.drop("created_at") for t, d in dims.items()}, run_ts)
+        futures = {t: pool.submit(append_names, core[t], batch, t, run_ts) for t in _NAME_DIMENSIONS}
+        dims = store({"dim_movies": movies, **{t: f.result() for t, f in futures.items()}})
+    keys = dims["dim_movies"].select("movie_key", "movie_id")
+    keyed = reliable_checkpoint(batch.join(keys, "movie_id").select(*star_plan.LINK_COLUMNS))
+    links = star_plan.build_links(keyed, {t: dims[t].drop("created_at") for t in _NAME_DIMENSIONS}, run_ts)
     touched = keyed.select("movie_key")
-    out = {"dim_movies": movies, **dims}
-    for table in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]:
-        kept = core[table].join(touched, "movie_key", "left_anti").select(*core[table].columns)
-        out[table] = reliable_checkpoint(kept.unionByName(links[table].select(*core[table].columns)))
-    return out
+    kept = {t: core[t].join(touched, "movie_key", "left_anti").select(*core[t].columns) for t in links}
+    return {**dims, **store({t: kept[t].unionByName(links[t].select(*core[t].columns)) for t in links})}
 
 
 def history_as_of(versions: DataFrame, as_of: str) -> DataFrame:

@@ -84,10 +84,15 @@ class Warehouse:
         return f"{self.database_prefix}{layer_of(table)}" if self.database_prefix else None
 
     def read(self, table: str) -> DataFrame:
-        version = self._version(table)
-        if version is None:
-            raise LookupError(f"table {table} has not been written under {self.root}")
-        return self.spark.read.parquet(store.version_path(self._layer_root(table), table, version))
+        return self.read_all([table])[table]
+
+    def read_all(self, tables: list[str]) -> dict[str, DataFrame]:
+        """Tables that belong together, all as they stand at one moment."""
+        known = self._new if set(tables) <= self._new.keys() else self._visible() | self._new
+        for table in tables:
+            if table not in known:
+                raise LookupError(f"table {table} has not been written under {self.root}")
+        return {t: self.spark.read.parquet(store.version_path(self._layer_root(t), t, known[t])) for t in tables}
 
     def exists(self, table: str) -> bool:
         return self._version(table) is not None
@@ -212,16 +217,10 @@ def load_fact_and_bridges(wh: Warehouse, run_ts: str | None = None) -> DataFrame
 
     Each table is replaced by a new version, so a rerun leaves the same rows, never duplicates.
     """
-    # Three writers read the keyed films; cached, the join of two stored tables runs once
-    # (a lost executor recomputes its share from storage).
-    keyed = keyed_from_warehouse(wh).persist()
     dims = {t: wh.read(t) for t in ["dim_directors", "dim_genres", "dim_actors"]}
     films = wh.written.get("stg_movies") or wh.read("stg_movies").count()
     wh.read_counts.update({t: films for t in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]})
-    try:
-        wh.publish_all(star.build_links(keyed, dims, run_ts))
-    finally:
-        keyed.unpersist()
+    wh.publish_all(star.build_links(keyed_from_warehouse(wh), dims, run_ts))
     return wh.counts(["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"])
 
 
@@ -549,9 +548,10 @@ def refresh_warehouse_from_day(wh: Warehouse, day_rows: DataFrame, run_ts: str |
     Existing surrogate keys never change; readers switch to the new versions only once all
     seven are written. Returns the per-table summary of rows before and after.
     """
-    before = {t: wh.read(t) for t in CORE_TABLES}
-    wh.publish_all(incremental.refresh_star_from_day(before, day_rows, run_ts))
-    return refresh_summary(before, {t: wh.read(t) for t in CORE_TABLES})
+    before = wh.read_all(CORE_TABLES)
+    with wh.run():
+        after = incremental.refresh_star_from_day(before, day_rows, run_ts, store=wh.publish_all)
+    return refresh_summary(before, after)
 
 
 # ---- views, withdrawals and training data ---------------------------------------------------

@@ -27,6 +27,10 @@ from ..schemas import FEED_COLUMNS, MOVIE_COLUMNS
 # Dimension layout for the two list-valued feed fields: feed column -> (key, name).
 TOKEN_DIMENSIONS = {"genre": ("genre_key", "genre_name"), "stars": ("actor_key", "actor_name")}
 
+# What the name dimensions, and the fact and bridges, read of each film.
+NAME_COLUMNS = ["movie_id", "director", "genre", "stars"]
+LINK_COLUMNS = ["movie_key", "director", "genre", "stars", "votes", "gross_millions"]
+
 
 def run_timestamp(run_ts: str | None = None) -> Column:
     """The audit timestamp of a run: a fixed value when given, else the time the query starts."""
@@ -169,9 +173,12 @@ def build_dimensions_concurrently(
     """The four dimensions, their key numbering run as concurrent Spark jobs.
 
     Each numbering materialises a checkpoint, so the four run side by side instead of one
-    after another; the returned frames read those checkpoints.
+    after another; the returned frames read those checkpoints. Without the film dimension,
+    ``current`` is computed once and stored with the few columns that the names come from.
     """
     ts = run_timestamp(run_ts)
+    if not with_movies:
+        current = reliable_checkpoint(current.select(*NAME_COLUMNS))
     builders = {
         "dim_movies": lambda: dim_movies(keyed_films(current), run_ts),
         "dim_directors": lambda: dim_directors(current).withColumn("created_at", ts),
@@ -188,7 +195,11 @@ def build_dimensions_concurrently(
 def build_links(
     keyed: DataFrame, dims: dict[str, DataFrame], run_ts: str | None = None
 ) -> dict[str, DataFrame]:
-    """The fact and both bridges, resolved against the given dimensions."""
+    """The fact and both bridges, resolved against the given dimensions.
+
+    ``keyed`` is computed once and stored with the few columns that the three tables read.
+    """
+    keyed = reliable_checkpoint(keyed.select(*LINK_COLUMNS))
     return {
         "fact_movie_performance": fact_movie_performance(keyed, dims["dim_directors"].drop("created_at")).withColumn(
             "created_at", run_timestamp(run_ts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import incremental, jobs
 from marquee.plans.snapshot import current_films
-from marquee.schemas import MOVIE_COLUMNS
+from marquee.schemas import CORE_TABLES, MOVIE_COLUMNS
 from marquee.sources import store
 from marquee.sources.tables import read_catalog, read_feed, read_versions
 from marquee.streaming.ingest import feed_stream, ingest, merge_batches, read_target, write_batch
@@ -186,6 +186,62 @@ def test_one_day_refresh_keeps_keys_and_matches_a_rebuild(spark, small_root):
         rebuilt, "bridge_movie_actor", "dim_actors", "actor_key", "actor_name")
 
 
+def _core_of(wh, films):
+    from marquee.plans import star
+
+    keyed, dims = star.build_dimensions(films, "2026-12-01")
+    wh.publish_all({**dims, **star.build_links(keyed, dims, "2026-12-01")})
+
+
+def test_day_refresh_with_nulls_and_repeats(spark, scratch):
+    # Made-up deliveries: a film without id, null lists and names, repeated tokens and a line landed twice.
+    old = feed(spark, [{}, {"director": None}, {"genre": None, "stars": "A, A"}])
+    day = feed(spark, [{"genre": "Drama, Drama, New"}, {"stars": None}, {"movie_id": None}, {"movie_id": "tt9", "director": None}], day="2026-09-02")
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    _core_of(wh, old)
+    summary = {r[0]: r[1:] for r in jobs.refresh_warehouse_from_day(wh, day.union(day.limit(1)), "2026-12-02").collect()}
+    assert summary == {
+        "dim_movies": (3, 2, 0, 5),
+        "dim_directors": (1, 0, 0, 1),
+        "dim_genres": (1, 1, 0, 2),
+        "dim_actors": (3, 0, 0, 3),
+        "fact_movie_performance": (2, 1, 0, 3),
+        "bridge_movie_genre": (2, 2, 0, 4),
+        "bridge_movie_actor": (5, 2, 2, 5),
+    }
+    again = jobs.refresh_warehouse_from_day(wh, day.filter("movie_id IS NOT NULL"), "2026-12-03").collect()
+    assert all(r["rows_removed"] == 0 for r in again)
+
+
+def test_day_refresh_stores_each_table_once_and_shows_all_or_none(spark, scratch, monkeypatch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    _core_of(wh, feed(spark, [{}, {}]))
+    before, stored = {t: wh.read(t).inputFiles() for t in CORE_TABLES}, []
+
+    def store(tables):
+        stored.extend(tables)
+        return wh.publish_all(tables)
+
+    day = feed(spark, [{"movie_id": "tt9", "director": "New"}], day="2026-09-02")
+    with pytest.raises(RuntimeError), wh.run():
+        after = incremental.refresh_star_from_day(wh.read_all(CORE_TABLES), day, store=store)
+        raise RuntimeError("stopped before the tables are shown")
+    assert sorted(stored) == sorted(CORE_TABLES)
+    assert all("/wh/core/" in f for df in after.values() for f in df.inputFiles())  # no other copies are read
+    assert {t: wh.read(t).inputFiles() for t in CORE_TABLES} == before
+
+
+def test_derived_films_are_computed_once_for_all_names_and_links(spark):
+    from marquee.plans import star
+
+    films = current_films(feed(spark, [{}, {}]))
+    dims = star.build_dimensions_concurrently(films, with_movies=False)
+    links = star.build_links(films.withColumn("movie_key", F.lit(1).cast("bigint")), dims)
+    assert len(links) == 3
+    for table, df in links.items():
+        assert "row_number" not in df._jdf.queryExecution().optimizedPlan().toString(), table
+
+
 def test_daily_load_from_landing_folders_matches_the_table(spark, small_root, scratch):
     from marquee.sources.csv_feed import write_feed_csv
     from marquee.schemas import FEED_COLUMNS
