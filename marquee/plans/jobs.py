full_refresh: join, cache and check only the columns that are used

Symptom: full_refresh shuffled 644 MB and read 8.65 million rows to load 0.59 million feed lines.
Evidence: the search for repeated deliveries read the feed twice and shuffled every line with all its text; the joins behind the links and the views carried and cached titles and descriptions that no table there uses.
Fix: the repeated (day, film) pairs are counted and stored first, so the load checks don't read the lines again; the keyed films and the view inputs are cut to the columns used before they are cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 748 s, shuffle 6.09 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 5.92 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 354 -> 319 MB; at 6 GB of input CPU 3088 -> 2601 s, shuffle 36.52 -> 18.12 GB, spill 0.00 -> 0.00 GB, read 109.06 -> 35.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 912 -> 956 s, shuffle 6.04 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 5.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 354 -> 319 MB.

@@ -217,24 +217,35 @@ def load_fact_and_bridges(wh: Warehouse, run_ts: str | None = None) -> DataFrame
 
     Each table is replaced by a new version, so a rerun leaves the same rows, never duplicates.
     """
+    # Three writers read the keyed films; cached, the join of two stored tables runs once
+    # (a lost executor recomputes its share from storage).
+    keyed = keyed_from_warehouse(wh).select(*star.LINK_COLUMNS).persist()
     dims = {t: wh.read(t) for t in ["dim_directors", "dim_genres", "dim_actors"]}
     films = wh.written.get("stg_movies") or wh.read("stg_movies").count()
     wh.read_counts.update({t: films for t in ["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"]})
-    wh.publish_all(star.build_links(keyed_from_warehouse(wh), dims, run_ts))
+    try:
+        wh.publish_all(star.build_links(keyed, dims, run_ts))
+    finally:
+        keyed.unpersist()
     return wh.counts(["fact_movie_performance", "bridge_movie_genre", "bridge_movie_actor"])
 
 
 def star_frames(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Film rows (fact joined to film and director dimensions) and film-genre rows from storage."""
+    """Film rows (fact joined to film and director dimensions) and film-genre rows from storage.
+
+    They hold only what the views read, so caching them keeps no titles or descriptions.
+    """
     fact = wh.read("fact_movie_performance")
     films = (
         fact.join(wh.read("dim_movies").drop("created_at", "updated_at"), "movie_key")
         .join(wh.read("dim_directors").drop("created_at"), "director_key")
+        .select("movie_key", "director_name", "year", *views.FILM_MEASURES)
     )
     genres = (
         wh.read("bridge_movie_genre")
         .join(wh.read("dim_genres").drop("created_at"), "genre_key")
         .join(films.select("movie_key", *views.FILM_MEASURES), "movie_key")
+        .select("genre_name", *views.FILM_MEASURES)
     )
     return films, genres
 

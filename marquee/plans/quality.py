@@ -76,23 +76,18 @@ def judged_lines(feed: DataFrame) -> DataFrame:
 def check_unique(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """(load_date, movie_id) pairs delivered on more than one line, with distinct versions.
 
-    A narrow aggregation over (load_date, movie_id) finds the repeated pairs first; only the
-    lines of those pairs (a small share of the feed) are then grouped by all thirteen
-    columns, so wide text is never shuffled for films delivered once a day. Nulls compare
-    equal, as grouping does.
+    A narrow aggregation over (load_date, movie_id) finds and stores the repeated pairs first.
+    Their size is then known, so while they are few, only their lines (a small share of the
+    feed) are shuffled to be grouped by all thirteen columns. Nulls compare equal, as grouping
+    does; a line without day or film belongs to no pair. Callers that leave out
+    ``distinct_versions`` don't read the lines again.
     """
-    repeated = (
-        feed.groupBy("load_date", "movie_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("load_date", "movie_id")
-    )
-    lines = feed.join(repeated, ["load_date", "movie_id"], "left_semi")
-    versions = lines.groupBy("load_date", *columns).agg(F.count(F.lit(1)).alias("_rows"))
-    per_pair = versions.groupBy("load_date", "movie_id").agg(
-        F.sum("_rows").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions")
-    )
-    return per_pair.filter(F.col("row_count") > 1)
+    pair = ["load_date", "movie_id"]
+    per_pair = feed.dropna(subset=pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("row_count"))
+    repeated = reliable_checkpoint(per_pair.filter(F.col("row_count") > 1))
+    lines = feed.join(repeated, pair, "left_semi")
+    versions = lines.select("load_date", *columns).distinct().groupBy(*pair).agg(F.count(F.lit(1)).alias("distinct_versions"))
+    return repeated.join(versions, pair, "left")
 
 
 def check_foreign_keys(versions: DataFrame, catalog: DataFrame, feed: DataFrame, landing: DataFrame) -> DataFrame:

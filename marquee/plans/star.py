@@ -197,9 +197,11 @@ def build_links(
 ) -> dict[str, DataFrame]:
     """The fact and both bridges, resolved against the given dimensions.
 
-    ``keyed`` is computed once and stored with the few columns that the three tables read.
+    Unless ``keyed`` is cached, it is computed once and stored with the few columns that the
+    three tables read.
     """
-    keyed = reliable_checkpoint(keyed.select(*LINK_COLUMNS))
+    if not keyed.is_cached:
+        keyed = reliable_checkpoint(keyed.select(*LINK_COLUMNS))
     return {
         "fact_movie_performance": fact_movie_performance(keyed, dims["dim_directors"].drop("created_at")).withColumn(
             "created_at", run_timestamp(run_ts)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import incremental, jobs
+from marquee.plans import incremental, jobs, quality
 from marquee.plans.snapshot import current_films
 from marquee.schemas import CORE_TABLES, MOVIE_COLUMNS
 from marquee.sources import store
@@ -242,6 +242,31 @@ def test_derived_films_are_computed_once_for_all_names_and_links(spark):
         assert "row_number" not in df._jdf.queryExecution().optimizedPlan().toString(), table
 
 
+def test_repeated_deliveries_with_nulls_and_copies(spark):
+    # Made-up lines: a copy, another version, a null field in both copies, and lines without a film id.
+    films = [{"movie_id": "a"}, {"movie_id": "a"}, {"movie_id": "a", "year": 1999}, {"movie_id": "b", "year": None},
+             {"movie_id": "b", "year": None}, {"movie_id": "c"}, {"movie_id": None}, {"movie_id": None}]
+    rows = feed(spark, films).union(feed(spark, [{"movie_id": "c"}], day="2026-09-02"))
+    day = dt.date(2026, 9, 1)
+    assert _rows(quality.check_unique(rows)) == [(day, "a", 3, 2), (day, "b", 2, 1)]
+    found = _rows(quality.violations(current_films(rows), rows).filter("check = 'unique'"), ["movie_id", "detail"])
+    assert found == [("a", 3), ("b", 2)]
+
+
+def test_load_checks_count_repeats_without_reading_the_lines_again(spark):
+    rows = feed(spark, [{}, {}])
+    plan = quality.violations(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_view_inputs_hold_only_what_the_views_read(spark, scratch):
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"))
+    _core_of(wh, feed(spark, [{}, {"director": None}, {"genre": None, "year": None}]))
+    films, genres = jobs.star_frames(wh)
+    assert not {"title", "description", "certificate"} & {*films.columns, *genres.columns}
+    assert jobs.build_views(wh).collect() == [("agg_director_stats", 1), ("agg_genre_stats", 1), ("agg_year_stats", 2), ("agg_decade_stats", 2)]
+
+
 def test_daily_load_from_landing_folders_matches_the_table(spark, small_root, scratch):
     from marquee.sources.csv_feed import write_feed_csv
     from marquee.schemas import FEED_COLUMNS
