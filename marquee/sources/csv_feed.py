csv_scan: find each file's columns once, not on every line

Symptom: reading 0.59 million lines back from CSV took most of csv_scan's CPU time: 39 of 57 s on the executors.
Evidence: every column of every line searched its file's header again, up to six times, to find where its value stands.
Fix: the place of each column is worked out once per file, next to its header, and lines take their values from there.
Effect: at 1 GB of input CPU 1343 -> 853 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6022 -> 3094 s, shuffle 10.90 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 37.22 -> 37.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1352 -> 874 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -44,14 +44,16 @@ def _headers(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, int]:
     return first.select("file_path", names.alias("_header")), width
 
 
-def _with_headers(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Data lines with ``_header``, the names of their own file's columns, and the names of folder columns.
+def _with_headers(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Data lines with ``_places``, where their own file holds each of ``columns``, and the names of folder columns.
 
     Only first lines are looked at to learn the headers; the files are then parsed once, with
-    room for the widest of them.
+    room for the widest of them. Columns are looked up once per file, not on every line.
     """
     paths = [path] if isinstance(path, str) else list(path)
     headers, width = _headers(spark, paths)
+    places = (F.nullif(F.array_position("_header", c.lower()).cast("int"), F.lit(0)).alias(c) for c in columns)
+    headers = headers.select("file_path", F.struct(*places).alias("_places"))
     fields = [f"_c{i}" for i in range(width)]
     raw = (
         spark.read.schema(", ".join(f"{c} string" for c in fields))
@@ -77,8 +79,7 @@ def _with_headers(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataF
 
 
 def _text(column: str, missing: Sequence[str]) -> Column:
-    position = F.array_position("_header", column.lower()).cast("int")
-    return null_tokens(F.when(position > 0, F.try_element_at("_values", position)), list(missing))
+    return null_tokens(F.try_element_at("_values", F.col("_places")[column]), list(missing))
 
 
 def read_feed_csv(
@@ -95,7 +96,7 @@ def read_feed_csv(
     ``line_position`` orders a file's lines as they appear in it. Values that do not parse as
     their type become null; ``cast_failures`` reports them.
     """
-    body, folders = _with_headers(spark, path)
+    body, folders = _with_headers(spark, path, columns)
     values = [typed_value(_text(c, missing), c).alias(c) for c in columns]
     return body.select(*values, *folders, "file_path", "received_at", "line_position")
 
@@ -128,8 +129,8 @@ def cast_failures(spark: SparkSession, path: str | Sequence[str], missing: Seque
     ``rounded`` numbers with more decimals than the column keeps. Counted per file and column,
     so a bad delivery can be traced; columns without either have no row.
     """
-    body, _ = _with_headers(spark, path)
     typed = [c for c in FEED_COLUMNS if FEED_TYPES[c].simpleString() != "string"]
+    body, _ = _with_headers(spark, path, typed)
 
     def counts(column: str) -> Column:
         text = _text(column, missing)

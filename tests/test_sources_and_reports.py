@@ -42,6 +42,18 @@ def test_csv_binds_by_header_and_keeps_awkward_text(spark, scratch):
     assert second["rating"] is None  # 100 overflows decimal(3,1)
 
 
+def test_csv_columns_are_looked_up_once_per_file(spark, scratch):
+    # Made-up files: other orders and capitals, a missing column, a repeated name, a short line and blank fields.
+    for name, text in {"a": "movie_id,YEAR,title,title\na1,1999,First,Second\na2\n,,,\n", "b": "title, votes ,movie_id\nNA,7,b1\nb,None,b2\n"}.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    films = read_feed_csv(spark, scratch)
+    rows = sorted((tuple(r) for r in films.select("movie_id", "title", "year", "votes").collect()), key=str)
+    assert rows == [("a1", "First", 1999, None), ("a2", None, None, None), ("b1", None, None, 7), ("b2", "b", None, None), (None, None, None, None)]
+    above_join = films._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "element_at" in above_join and "array_position" not in above_join
+
+
 def test_csv_round_trip_of_feed_lines(spark, small_root, scratch):
     source = read_feed(spark, small_root)
     folder = os.path.join(scratch, "feed")
